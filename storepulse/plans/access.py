@@ -101,3 +101,47 @@ def grant_coverage_matrix(users: DataFrame, grants: DataFrame) -> DataFrame:
         F.count(F.when(F.col("admin"), F.lit(1))).alias("admins"),
         F.count(F.when(F.col("known").isNull(), F.lit(1))).alias("unknown_users"),
     )
+
+
+# Independent DuckDB statements.  Placeholders: {menu_item}, {store_id}, {user_id}.
+ENTITLED_USERS_SQL = """
+SELECT u.user_id, u.user_name FROM app_users u
+WHERE u.is_admin = 'S'
+  AND EXISTS (SELECT 1 FROM user_grants g
+              WHERE g.user_id = u.user_id AND g.menu_item = '{menu_item}' AND g.store_id = {store_id})
+ORDER BY u.user_id
+"""
+
+LOGIN_ENTITLEMENT_SQL = """
+SELECT CAST({user_id} AS BIGINT) AS user_id,
+       (SELECT user_name FROM app_users WHERE user_id = {user_id}) AS user_name,
+       coalesce((SELECT is_admin = 'S' FROM app_users WHERE user_id = {user_id}), false)
+       AND EXISTS (SELECT 1 FROM user_grants WHERE user_id = {user_id} AND menu_item = '{menu_item}'
+                   AND store_id = {store_id}) AS allowed
+"""
+
+USER_ACCESS_SNAPSHOT_SQL = """
+SELECT g.user_id, g.menu_item, g.store_id, min(g.granted_at) AS granted_at, u.user_name, u.is_admin,
+       u.user_id IS NOT NULL AS known_user
+FROM user_grants g LEFT JOIN app_users u ON u.user_id = g.user_id
+GROUP BY g.user_id, g.menu_item, g.store_id, u.user_name, u.is_admin, u.user_id
+"""
+
+DANGLING_GRANTS_SQL = """
+SELECT user_id, menu_item, store_id, count(*) AS copies FROM user_grants
+WHERE user_id NOT IN (SELECT user_id FROM app_users)
+GROUP BY user_id, menu_item, store_id
+"""
+
+USERS_WITHOUT_GRANTS_SQL = """
+SELECT user_id, user_name, is_admin FROM app_users
+WHERE user_id NOT IN (SELECT user_id FROM user_grants)
+"""
+
+GRANT_COVERAGE_MATRIX_SQL = """
+SELECT g.menu_item, g.store_id, count(DISTINCT g.user_id) AS users,
+       count(DISTINCT g.user_id) FILTER (WHERE u.is_admin = 'S') AS admins,
+       count(DISTINCT g.user_id) FILTER (WHERE u.user_id IS NULL) AS unknown_users
+FROM user_grants g LEFT JOIN app_users u ON u.user_id = g.user_id
+GROUP BY g.menu_item, g.store_id
+"""

@@ -117,3 +117,72 @@ def status_mix(current: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
+
+
+# Independent DuckDB statements.  Placeholder: {lag_days}.
+_LATEST = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY store_id, order_id ORDER BY loaded_at DESC) AS rn
+                FROM {table}) WHERE rn = 1)"""
+
+ORDER_OVERLAP_AUDIT_SQL = """
+SELECT CAST(c.store_id AS INTEGER) AS store_id, c.order_id, c.amount AS current_amount, a.amount AS archive_amount,
+       (c.issued_at IS NOT DISTINCT FROM a.issued_at AND c.amount IS NOT DISTINCT FROM a.amount
+        AND c.status IS NOT DISTINCT FROM a.status AND c.nature IS NOT DISTINCT FROM a.nature) AS same_values,
+       c.loaded_at AS current_loaded_at, a.loaded_at AS archive_loaded_at
+FROM """ + _LATEST.format(table="order_current") + """ c
+JOIN """ + _LATEST.format(table="order_archive") + """ a ON a.store_id = c.store_id AND a.order_id = c.order_id
+"""
+
+REPEATED_ROW_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS total_rows,"
+    f" (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows,"
+    f" (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated_rows"
+    for t in ["order_current", "order_archive", "stock_movements", "user_grants", "finance_ledger"]
+)
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT source, CAST(store_id AS INTEGER) AS store_id, CAST(date_trunc('month', issued_at) AS DATE) AS issue_month,
+       count(*) AS rows, count(*) FILTER (WHERE delay > {lag_days}) AS late_rows, max(delay) AS max_delay_days
+FROM (SELECT source, store_id, issued_at,
+             CAST(epoch_us(loaded_at) - epoch_us(issued_at) AS DOUBLE) / 86400000000.0 AS delay
+      FROM (SELECT 'current' AS source, * FROM order_current UNION ALL SELECT 'archive' AS source, * FROM order_archive)
+      WHERE issued_at IS NOT NULL)
+GROUP BY ALL
+"""
+
+_BOTH_LATEST = "(SELECT * FROM " + _LATEST.format(table="order_current") + " UNION ALL SELECT * FROM " + _LATEST.format(table="order_archive") + ")"
+
+ORPHAN_STORE_SALES_SQL = """
+SELECT CAST(store_id AS INTEGER) AS store_id, count(*) AS orders,
+       count(*) FILTER (WHERE status = 'MA' AND nature = 'VM') AS sales,
+       CAST(coalesce(sum(amount) FILTER (WHERE status = 'MA' AND nature = 'VM'), 0) AS DECIMAL(28,2)) AS gross_sales,
+       min(issued_at) AS first_issued, max(issued_at) AS last_issued
+FROM """ + _BOTH_LATEST + """
+WHERE store_id NOT IN (SELECT store_id FROM store_units)
+GROUP BY store_id
+"""
+
+REVERSED_SALES_SQL = """
+WITH rows AS (
+  SELECT 'current' AS source, * FROM order_current UNION ALL SELECT 'archive' AS source, * FROM order_archive
+), latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source, store_id, order_id ORDER BY loaded_at DESC) AS rn
+                 FROM rows) WHERE rn = 1
+), earlier_sale AS (
+  SELECT r.source, r.store_id, r.order_id, r.amount,
+         row_number() OVER (PARTITION BY r.source, r.store_id, r.order_id ORDER BY r.loaded_at DESC) AS rn
+  FROM rows r JOIN latest l ON l.source = r.source AND l.store_id = r.store_id AND l.order_id = r.order_id
+  WHERE r.loaded_at < l.loaded_at AND r.status = 'MA' AND r.nature = 'VM'
+)
+SELECT l.source, CAST(l.store_id AS INTEGER) AS store_id, l.order_id, e.amount AS sold_amount,
+       l.status AS final_status, l.amount AS final_amount, l.loaded_at AS reversed_at
+FROM latest l JOIN earlier_sale e ON e.source = l.source AND e.store_id = l.store_id AND e.order_id = l.order_id AND e.rn = 1
+WHERE NOT coalesce(l.status = 'MA' AND l.nature = 'VM', false)
+"""
+
+STATUS_MIX_SQL = """
+SELECT CAST(store_id AS INTEGER) AS store_id, CAST(date_trunc('month', issued_at) AS DATE) AS month, status, nature,
+       count(*) AS orders, CAST(sum(amount) AS DECIMAL(28,2)) AS amount
+FROM """ + _BOTH_LATEST + """
+WHERE issued_at IS NOT NULL
+GROUP BY ALL
+"""

@@ -88,3 +88,51 @@ def goal_normalization(goals: DataFrame) -> DataFrame:
         (F.col("value_sets") > 1).alias("conflicting"),
         F.coalesce(stretch < target, F.lit(False)).alias("stretch_below_target"),
     )
+
+
+# Independent DuckDB statements.
+_ORDER_REASON = """CASE WHEN issued_at IS NULL THEN 'null_issued_at' WHEN amount IS NULL THEN 'null_amount'
+       WHEN status IS NULL THEN 'null_status' WHEN nature IS NULL THEN 'null_nature'
+       WHEN status NOT IN ('MA', 'AB', 'CA', 'PE') THEN 'unknown_status'
+       WHEN nature NOT IN ('VM', 'TR', 'BO', 'CS') THEN 'unknown_nature' END"""
+
+ORDER_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT source, CAST(store_id AS INTEGER) AS store_id, order_id, loaded_at, status, nature, """ + _ORDER_REASON + """ AS reason
+  FROM (SELECT 'current' AS source, * FROM order_current UNION ALL SELECT 'archive' AS source, * FROM order_archive)
+) WHERE reason IS NOT NULL
+"""
+
+INGEST_ORDERS_SQL = """
+SELECT source, CAST(store_id AS INTEGER) AS store_id, order_id, issued_at, amount, status, nature, remarks, loaded_at,
+       status = 'MA' AND nature = 'VM' AS is_sale
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY source, store_id, order_id ORDER BY loaded_at DESC) AS rn
+  FROM (SELECT 'current' AS source, * FROM order_current UNION ALL SELECT 'archive' AS source, * FROM order_archive)
+) WHERE rn = 1 AND (""" + _ORDER_REASON + """) IS NULL
+"""
+
+MOVEMENT_CURRENT_STATE_SQL = """
+SELECT movement_id, CAST(store_id AS INTEGER) AS store_id, documented_at, amount, nature, state, print_only, updated_at,
+       coalesce(nature = 'DC' AND state = 'CL' AND print_only = 'N', false) AS is_return
+FROM (SELECT *, row_number() OVER (PARTITION BY movement_id ORDER BY updated_at DESC) AS rn FROM stock_movements)
+WHERE rn = 1
+"""
+
+GOAL_NORMALIZATION_SQL = """
+WITH sets AS (
+  SELECT DISTINCT store_id, CAST(date_trunc('month', goal_month) AS DATE) AS month, target, stretch_target, ticket_target
+  FROM store_goals
+), g AS (
+  SELECT store_id, month, count(*) AS value_sets, any_value(target) AS t, any_value(stretch_target) AS s,
+         any_value(ticket_target) AS k
+  FROM sets GROUP BY store_id, month
+)
+SELECT CAST(store_id AS INTEGER) AS store_id, month,
+       CASE WHEN value_sets = 1 THEN t END AS target,
+       CASE WHEN value_sets = 1 THEN s END AS stretch_target,
+       CASE WHEN value_sets = 1 THEN k END AS ticket_target,
+       CAST(value_sets AS INTEGER) AS value_sets, value_sets > 1 AS conflicting,
+       coalesce(value_sets = 1 AND s < t, false) AS stretch_below_target
+FROM g
+"""

@@ -86,3 +86,46 @@ def target_gauges(scorecard: DataFrame) -> DataFrame:
         F.col("target").asc_nulls_last(),
         F.col("stretch_target").asc_nulls_last(),
     )
+
+
+# Independent DuckDB statements of the three views over a scorecard
+# statement substituted for {scorecard}.  Labels are built with DuckDB's
+# format(): '{:,.2f}' groups thousands with ',' and translate() swaps the
+# separators for the Brazilian style.
+COMPANY_HEADLINE_SQL = """
+WITH sc AS ({scorecard}), t AS (
+  SELECT CAST(coalesce(sum(net_sales), 0) AS DECIMAL(38,2)) AS total_net,
+         CAST(coalesce(sum(target), 0) AS DECIMAL(38,2)) AS total_target,
+         CAST(coalesce(sum(stretch_target), 0) AS DECIMAL(38,2)) AS total_stretch
+  FROM sc)
+SELECT total_net, total_target, total_stretch,
+       'R$ ' || translate(format('{{:,.2f}}', CAST(total_net AS DOUBLE)), ',.', '.,') AS net_label,
+       'Meta: R$ ' || translate(format('{{:,.2f}}', CAST(total_target AS DOUBLE)), ',.', '.,')
+       || ' - BigMeta: R$ ' || translate(format('{{:,.2f}}', CAST(total_stretch AS DOUBLE)), ',.', '.,') AS caption
+FROM t
+"""
+
+STORE_LEADERBOARD_SQL = """
+WITH sc AS ({scorecard})
+SELECT CAST(row_number() OVER (ORDER BY net_sales DESC NULLS LAST, store_id ASC) AS INTEGER) AS position,
+       store_id, store_name, order_count, net_sales,
+       'R$ ' || translate(format('{{:,.2f}}', CAST(net_sales AS DOUBLE)), ',.', '.,') AS net_label,
+       CASE WHEN max(order_count) OVER () > 0
+            THEN CAST(order_count AS DOUBLE) / CAST(max(order_count) OVER () AS DOUBLE) END AS count_share,
+       CASE WHEN max(net_sales) OVER () > 0
+            THEN CAST(net_sales AS DOUBLE) / CAST(max(net_sales) OVER () AS DOUBLE) END AS sales_share
+FROM sc ORDER BY position
+"""
+
+TARGET_GAUGES_SQL = """
+WITH sc AS ({scorecard})
+SELECT store_id, store_name, net_sales, target, stretch_target,
+       CAST(stretch_target * 1.05 AS DECIMAL(22,4)) AS axis_max,
+       CASE WHEN net_sales >= stretch_target THEN 'stretch_met'
+            WHEN net_sales >= target THEN 'target_met'
+            WHEN net_sales < target THEN 'below_target' END AS band,
+       'R$' || format('{{:,.2f}}', CAST(net_sales AS DOUBLE)) AS value_label,
+       'Meta: R$ ' || translate(format('{{:,.2f}}', CAST(target AS DOUBLE)), ',.', '.,') AS target_caption,
+       'Big Meta: R$ ' || translate(format('{{:,.2f}}', CAST(stretch_target AS DOUBLE)), ',.', '.,') AS stretch_caption
+FROM sc ORDER BY store_id
+"""

@@ -286,3 +286,184 @@ def missing_goals(current: DataFrame, archive: DataFrame, goals: DataFrame) -> D
     return joined.select("store_id", "month", issue.alias("issue"), F.col("order_count").cast("bigint").alias("order_count")).where(
         F.col("issue").isNotNull()
     )
+
+
+# Independent DuckDB statements.
+_SALES = """(SELECT * FROM (
+  SELECT 'current' AS source, *, row_number() OVER (PARTITION BY store_id, order_id ORDER BY loaded_at DESC) AS rn
+  FROM order_current
+  UNION ALL
+  SELECT 'archive' AS source, *, row_number() OVER (PARTITION BY store_id, order_id ORDER BY loaded_at DESC) AS rn
+  FROM order_archive) WHERE rn = 1 AND status = 'MA' AND nature = 'VM')"""
+
+_RETURNS = """(SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY movement_id ORDER BY updated_at DESC) AS rn FROM stock_movements)
+  WHERE rn = 1 AND nature = 'DC' AND state = 'CL' AND print_only = 'N' AND documented_at IS NOT NULL)"""
+
+_GOALS = """(SELECT store_id, month, count(*) AS value_sets, any_value(target) AS target,
+         any_value(stretch_target) AS stretch_target, any_value(ticket_target) AS ticket_target
+  FROM (SELECT DISTINCT store_id, CAST(date_trunc('month', goal_month) AS DATE) AS month,
+               target, stretch_target, ticket_target FROM store_goals)
+  GROUP BY store_id, month)"""
+
+DAILY_STORE_SALES_SQL = """
+SELECT CAST(store_id AS INTEGER) AS store_id, CAST(issued_at AS DATE) AS sale_date, count(*) AS order_count,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS gross_sales
+FROM """ + _SALES + """ WHERE issued_at IS NOT NULL GROUP BY ALL
+"""
+
+COMPANY_DAILY_TOTALS_SQL = """
+WITH s AS (SELECT CAST(issued_at AS DATE) AS day, count(*) AS n, sum(amount) AS gross
+           FROM """ + _SALES + """ WHERE issued_at IS NOT NULL GROUP BY ALL),
+r AS (SELECT CAST(documented_at AS DATE) AS day, sum(amount) AS returned FROM """ + _RETURNS + """ GROUP BY ALL)
+SELECT coalesce(s.day, r.day) AS day, CAST(coalesce(s.n, 0) AS BIGINT) AS order_count,
+       CAST(coalesce(s.gross, 0) AS DECIMAL(28,2)) AS gross_sales,
+       CAST(coalesce(r.returned, 0) AS DECIMAL(28,2)) AS returned_amount,
+       CAST(coalesce(s.gross, 0) - coalesce(r.returned, 0) AS DECIMAL(29,2)) AS net_sales
+FROM s FULL OUTER JOIN r ON r.day = s.day
+"""
+
+MONTHLY_SCORECARD_HISTORY_SQL = """
+WITH s AS (SELECT store_id, CAST(date_trunc('month', issued_at) AS DATE) AS month, count(*) AS n, sum(amount) AS gross
+           FROM """ + _SALES + """ WHERE issued_at IS NOT NULL GROUP BY ALL),
+r AS (SELECT store_id, CAST(date_trunc('month', documented_at) AS DATE) AS month, sum(amount) AS returned
+      FROM """ + _RETURNS + """ GROUP BY ALL),
+k AS (SELECT coalesce(s.store_id, r.store_id) AS store_id, coalesce(s.month, r.month) AS month,
+             CAST(coalesce(s.n, 0) AS BIGINT) AS order_count,
+             CAST(coalesce(s.gross, 0) AS DECIMAL(28,2)) AS gross_sales,
+             CAST(coalesce(r.returned, 0) AS DECIMAL(28,2)) AS returned_amount
+      FROM s FULL OUTER JOIN r ON r.store_id = s.store_id AND r.month = s.month),
+h AS (SELECT k.*, CAST(gross_sales - returned_amount AS DECIMAL(29,2)) AS net_sales,
+             CASE WHEN g.value_sets = 1 THEN g.target END AS target,
+             CASE WHEN g.value_sets = 1 THEN g.stretch_target END AS stretch_target
+      FROM k LEFT JOIN """ + _GOALS + """ g ON g.store_id = k.store_id AND g.month = k.month)
+SELECT CAST(store_id AS INTEGER) AS store_id, month, order_count, gross_sales, returned_amount, net_sales,
+       target, stretch_target,
+       CASE WHEN target > 0 THEN CAST(net_sales AS DOUBLE) / CAST(target AS DOUBLE) END AS attainment,
+       CASE WHEN net_sales >= stretch_target THEN 'stretch_met' WHEN net_sales >= target THEN 'target_met'
+            WHEN target IS NOT NULL THEN 'below_target' END AS band
+FROM h
+"""
+
+TARGET_STREAKS_SQL = """
+WITH h AS (""" + MONTHLY_SCORECARD_HISTORY_SQL + """),
+m AS (SELECT store_id, month, year(month) * 12 + month(month) AS mi,
+             coalesce(band IN ('target_met', 'stretch_met'), false) AS met FROM h),
+islands AS (SELECT store_id, month, mi, mi - row_number() OVER (PARTITION BY store_id ORDER BY mi) AS grp
+            FROM m WHERE met),
+runs AS (SELECT store_id, grp, count(*) AS len, max(month) AS end_month FROM islands GROUP BY ALL),
+last AS (SELECT store_id, max(month) AS last_month FROM m GROUP BY store_id),
+best AS (SELECT store_id, len, end_month,
+                row_number() OVER (PARTITION BY store_id ORDER BY len DESC, end_month DESC) AS rk FROM runs)
+SELECT l.store_id, CAST(coalesce(b.len, 0) AS INTEGER) AS longest_run, b.end_month AS longest_run_end,
+       l.last_month, CAST(coalesce(c.len, 0) AS INTEGER) AS current_run
+FROM last l
+LEFT JOIN best b ON b.store_id = l.store_id AND b.rk = 1
+LEFT JOIN runs c ON c.store_id = l.store_id AND c.end_month = l.last_month
+"""
+
+AVERAGE_TICKET_VS_TARGET_SQL = """
+WITH s AS (SELECT store_id, CAST(date_trunc('month', issued_at) AS DATE) AS month, count(amount) AS priced,
+                  sum(amount) AS gross
+           FROM """ + _SALES + """ WHERE issued_at IS NOT NULL GROUP BY ALL),
+j AS (SELECT s.*, CASE WHEN priced > 0 THEN CAST(gross AS DOUBLE) / priced END AS average_ticket,
+             CASE WHEN g.value_sets = 1 THEN g.ticket_target END AS ticket_target
+      FROM s LEFT JOIN """ + _GOALS + """ g ON g.store_id = s.store_id AND g.month = s.month)
+SELECT CAST(store_id AS INTEGER) AS store_id, month, CAST(priced AS BIGINT) AS priced_orders, average_ticket, ticket_target,
+       CASE WHEN ticket_target > 0 THEN average_ticket / CAST(ticket_target AS DOUBLE) END AS ticket_ratio
+FROM j
+"""
+
+STORE_MONTH_RANK_SQL = """
+WITH h AS (""" + MONTHLY_SCORECARD_HISTORY_SQL + """)
+SELECT a.store_id, a.month, a.net_sales,
+       CAST(1 + (SELECT count(*) FROM h b WHERE b.month = a.month AND b.net_sales > a.net_sales) AS INTEGER) AS rank,
+       CAST((SELECT count(*) FROM h b WHERE b.month = a.month) AS INTEGER) AS stores_in_month
+FROM h a
+"""
+
+MONTH_OVER_MONTH_GROWTH_SQL = """
+WITH h AS (""" + MONTHLY_SCORECARD_HISTORY_SQL + """)
+SELECT a.store_id, a.month, a.net_sales, b.net_sales AS previous_net,
+       CASE WHEN b.net_sales > 0 THEN CAST(a.net_sales - b.net_sales AS DOUBLE) / CAST(b.net_sales AS DOUBLE) END AS growth
+FROM h a LEFT JOIN h b ON b.store_id = a.store_id AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+YEAR_OVER_YEAR_GROWTH_SQL = """
+WITH h AS (""" + MONTHLY_SCORECARD_HISTORY_SQL + """)
+SELECT a.store_id, a.month, a.net_sales, b.net_sales AS prior_year_net,
+       CASE WHEN b.net_sales > 0 THEN CAST(a.net_sales - b.net_sales AS DOUBLE) / CAST(b.net_sales AS DOUBLE) END AS growth
+FROM h a LEFT JOIN h b ON b.store_id = a.store_id AND b.month = CAST(a.month - INTERVAL 12 MONTH AS DATE)
+"""
+
+MONTH_TO_DATE_RUNNING_SQL = """
+WITH s AS (SELECT store_id, CAST(issued_at AS DATE) AS day, count(*) AS n, sum(amount) AS gross
+           FROM """ + _SALES + """ WHERE issued_at IS NOT NULL GROUP BY ALL),
+r AS (SELECT store_id, CAST(documented_at AS DATE) AS day, sum(amount) AS returned FROM """ + _RETURNS + """ GROUP BY ALL),
+d AS (SELECT coalesce(s.store_id, r.store_id) AS store_id, coalesce(s.day, r.day) AS day, coalesce(s.n, 0) AS n,
+             CAST(coalesce(s.gross, 0) - coalesce(r.returned, 0) AS DECIMAL(29,2)) AS day_net
+      FROM s FULL OUTER JOIN r ON r.store_id = s.store_id AND r.day = s.day)
+SELECT CAST(a.store_id AS INTEGER) AS store_id, a.day, a.day_net,
+       CAST(sum(b.day_net) AS DECIMAL(38,2)) AS mtd_net, CAST(sum(b.n) AS BIGINT) AS mtd_orders
+FROM d a JOIN d b ON b.store_id = a.store_id AND date_trunc('month', b.day) = date_trunc('month', a.day) AND b.day <= a.day
+GROUP BY a.store_id, a.day, a.day_net
+"""
+
+TRAILING_28_DAY_SALES_SQL = """
+WITH d AS (""" + DAILY_STORE_SALES_SQL + """)
+SELECT a.store_id, a.sale_date, CAST(sum(b.gross_sales) AS DECIMAL(38,2)) AS trailing_gross,
+       CAST(sum(b.order_count) AS BIGINT) AS trailing_orders, CAST(count(*) AS INTEGER) AS active_days
+FROM d a JOIN d b ON b.store_id = a.store_id AND b.sale_date BETWEEN a.sale_date - 27 AND a.sale_date
+GROUP BY a.store_id, a.sale_date
+"""
+
+RETURNS_RATE_BY_MONTH_SQL = """
+WITH h AS (""" + MONTHLY_SCORECARD_HISTORY_SQL + """)
+SELECT store_id, month, gross_sales, returned_amount,
+       CASE WHEN gross_sales > 0 THEN CAST(returned_amount AS DOUBLE) / CAST(gross_sales AS DOUBLE) END AS return_rate
+FROM h
+"""
+
+STORE_SALES_SHARE_SQL = """
+WITH h AS (""" + MONTHLY_SCORECARD_HISTORY_SQL + """),
+c AS (SELECT month, sum(net_sales) AS company_net FROM h GROUP BY month)
+SELECT h.store_id, h.month, h.net_sales, CAST(c.company_net AS DECIMAL(38,2)) AS company_net,
+       CASE WHEN c.company_net > 0 THEN CAST(h.net_sales AS DOUBLE) / CAST(c.company_net AS DOUBLE) END AS share
+FROM h JOIN c ON c.month = h.month
+"""
+
+WEEKDAY_HOUR_PROFILE_SQL = """
+SELECT CAST(store_id AS INTEGER) AS store_id, CAST(isodow(issued_at) AS INTEGER) AS weekday,
+       CAST(CASE WHEN issued_at <> date_trunc('day', issued_at) THEN hour(issued_at) END AS INTEGER) AS hour,
+       count(*) AS orders, CAST(sum(amount) AS DECIMAL(28,2)) AS gross_sales
+FROM """ + _SALES + """ WHERE issued_at IS NOT NULL GROUP BY ALL
+"""
+
+LARGE_ORDER_OUTLIERS_SQL = """
+WITH s AS (SELECT * FROM """ + _SALES + """ WHERE amount IS NOT NULL),
+ranked AS (SELECT store_id, amount, row_number() OVER (PARTITION BY store_id ORDER BY amount) AS pos,
+                  count(*) OVER (PARTITION BY store_id) AS n FROM s),
+p AS (SELECT store_id, amount AS p99 FROM ranked WHERE pos = CAST(ceil(n * 0.99) AS BIGINT))
+SELECT s.source, CAST(s.store_id AS INTEGER) AS store_id, s.order_id, s.issued_at, s.amount, p.p99
+FROM s JOIN p ON p.store_id = s.store_id WHERE s.amount > 10 * p.p99
+"""
+
+DAILY_ANOMALIES_SQL = """
+WITH d AS (SELECT * FROM (""" + DAILY_STORE_SALES_SQL + """) WHERE gross_sales IS NOT NULL),
+m AS (SELECT store_id, median(CAST(gross_sales AS DOUBLE)) AS median FROM d GROUP BY store_id),
+a AS (SELECT d.store_id, median(abs(CAST(d.gross_sales AS DOUBLE) - m.median)) AS mad
+      FROM d JOIN m ON m.store_id = d.store_id GROUP BY d.store_id),
+z AS (SELECT d.store_id, d.sale_date, d.gross_sales, m.median, a.mad,
+             (CAST(d.gross_sales AS DOUBLE) - m.median) / (1.4826 * a.mad) AS score
+      FROM d JOIN m ON m.store_id = d.store_id JOIN a ON a.store_id = d.store_id WHERE a.mad > 0)
+SELECT * FROM z WHERE abs(score) > 3.5
+"""
+
+MISSING_GOALS_SQL = """
+WITH s AS (SELECT store_id, CAST(date_trunc('month', issued_at) AS DATE) AS month, count(*) AS n
+           FROM """ + _SALES + """ WHERE issued_at IS NOT NULL GROUP BY ALL)
+SELECT CAST(s.store_id AS INTEGER) AS store_id, s.month,
+       CASE WHEN g.value_sets IS NULL THEN 'missing' ELSE 'conflicting' END AS issue, CAST(s.n AS BIGINT) AS order_count
+FROM s LEFT JOIN """ + _GOALS + """ g ON g.store_id = s.store_id AND g.month = s.month
+WHERE g.value_sets IS NULL OR g.value_sets > 1
+"""

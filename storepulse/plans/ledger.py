@@ -161,3 +161,128 @@ def ledger_account_share(ledger: DataFrame) -> DataFrame:
         "share",
         F.when(F.col("unit_volume") != 0, F.col("account_volume").cast("double") / F.col("unit_volume").cast("double")),
     )
+
+
+# Independent DuckDB statements.  DuckDB's UNPIVOT drops null cells, which
+# is the ledger_long rule.  Placeholders: {fiscal_year}, {business_unit}.
+LEDGER_LONG_SQL = """
+SELECT fiscal_year, scenario, business_unit, account, cost_center, month,
+       CAST(substr(month, 2, 2) AS INTEGER) AS month_number, CAST(amount AS DECIMAL(18,2)) AS amount
+FROM (UNPIVOT (SELECT fiscal_year, scenario, business_unit, account, cost_center,
+                      m01, m02, m03, m04, m05, m06, m07, m08, m09, m10, m11, m12 FROM finance_ledger)
+      ON m01, m02, m03, m04, m05, m06, m07, m08, m09, m10, m11, m12 INTO NAME month VALUE amount)
+"""
+
+SCENARIO_SALES_SQL = """
+SELECT scenario, business_unit, CAST(sum(amount) AS DECIMAL(38,2)) AS amount
+FROM (""" + LEDGER_LONG_SQL + """)
+WHERE fiscal_year = '{fiscal_year}' AND account = 'Sales'
+GROUP BY scenario, business_unit
+"""
+
+MONTHLY_SCENARIO_SERIES_SQL = """
+SELECT scenario, month, amount FROM (""" + LEDGER_LONG_SQL + """)
+WHERE fiscal_year = '{fiscal_year}' AND account = 'Sales' AND business_unit = '{business_unit}'
+"""
+
+YEARLY_ACCOUNT_ACTUALS_SQL = """
+SELECT account, fiscal_year, CAST(sum(abs(amount)) AS DECIMAL(38,2)) AS amount
+FROM (""" + LEDGER_LONG_SQL + """)
+WHERE scenario = 'Actuals' AND account <> 'Sales'
+GROUP BY account, fiscal_year
+"""
+
+LEDGER_INGEST_SQL = """
+SELECT * FROM finance_ledger
+WHERE regexp_full_match(fiscal_year, '[0-9]{{4}}') AND scenario IN ('Actuals', 'Budget', 'Forecast')
+  AND business_unit IS NOT NULL
+"""
+
+LEDGER_SCENARIO_PIVOT_SQL = """
+WITH rows AS (
+  SELECT fiscal_year, business_unit, account, scenario,
+         CASE WHEN coalesce(m01, m02, m03, m04, m05, m06, m07, m08, m09, m10, m11, m12) IS NOT NULL THEN
+           coalesce(m01,0)+coalesce(m02,0)+coalesce(m03,0)+coalesce(m04,0)+coalesce(m05,0)+coalesce(m06,0)
+           +coalesce(m07,0)+coalesce(m08,0)+coalesce(m09,0)+coalesce(m10,0)+coalesce(m11,0)+coalesce(m12,0) END AS total
+  FROM finance_ledger WHERE scenario IN ('Actuals', 'Budget', 'Forecast')
+), p AS (
+  SELECT fiscal_year, business_unit, account,
+         CAST(sum(total) FILTER (WHERE scenario = 'Actuals') AS DECIMAL(38,2)) AS actuals,
+         CAST(sum(total) FILTER (WHERE scenario = 'Budget') AS DECIMAL(38,2)) AS budget,
+         CAST(sum(total) FILTER (WHERE scenario = 'Forecast') AS DECIMAL(38,2)) AS forecast
+  FROM rows GROUP BY fiscal_year, business_unit, account
+)
+SELECT *, CAST(actuals - budget AS DECIMAL(38,2)) AS budget_variance,
+       CAST(actuals - forecast AS DECIMAL(38,2)) AS forecast_variance FROM p
+"""
+
+LEDGER_QUARTERLY_TOTALS_SQL = """
+SELECT fiscal_year, scenario, business_unit, account, CAST((month_number + 2) // 3 AS INTEGER) AS quarter,
+       CAST(sum(amount) AS DECIMAL(38,2)) AS amount, count(*) AS cells
+FROM (""" + LEDGER_LONG_SQL + """)
+GROUP BY ALL
+"""
+
+LEDGER_MONTHLY_TOTALS_SQL = """
+SELECT fiscal_year, scenario, account, month_number, CAST(sum(amount) AS DECIMAL(38,2)) AS amount, count(*) AS cells
+FROM (""" + LEDGER_LONG_SQL + """)
+GROUP BY ALL
+"""
+
+LEDGER_YTD_CUMULATIVE_SQL = """
+WITH m AS (
+  SELECT fiscal_year, scenario, business_unit, account, month_number, sum(amount) AS month_amount
+  FROM (""" + LEDGER_LONG_SQL + """) GROUP BY ALL
+)
+SELECT a.fiscal_year, a.scenario, a.business_unit, a.account, a.month_number,
+       CAST(a.month_amount AS DECIMAL(38,2)) AS month_amount,
+       CAST(sum(b.month_amount) AS DECIMAL(38,2)) AS ytd_amount
+FROM m a JOIN m b
+  ON a.fiscal_year = b.fiscal_year AND a.scenario = b.scenario
+ AND a.business_unit IS NOT DISTINCT FROM b.business_unit AND a.account = b.account
+ AND b.month_number <= a.month_number
+GROUP BY a.fiscal_year, a.scenario, a.business_unit, a.account, a.month_number, a.month_amount
+"""
+
+LEDGER_MISSING_CELLS_SQL = """
+WITH cells AS (
+  SELECT fiscal_year, scenario, business_unit, account, cost_center, r, month, amount
+  FROM (SELECT row_number() OVER () AS r, * FROM finance_ledger)
+  UNPIVOT INCLUDE NULLS (amount FOR month IN (m01, m02, m03, m04, m05, m06, m07, m08, m09, m10, m11, m12))
+), per_row AS (
+  SELECT fiscal_year, scenario, business_unit, account, cost_center, r,
+         count(*) FILTER (WHERE amount IS NULL) AS nulls,
+         min(CAST(substr(month, 2, 2) AS INTEGER)) FILTER (WHERE amount IS NULL) AS first_null
+  FROM cells GROUP BY ALL
+)
+SELECT fiscal_year, scenario, business_unit, account, cost_center, count(*) AS rows,
+       CAST(sum(nulls) AS BIGINT) AS null_cells, count(*) FILTER (WHERE nulls = 12) AS empty_rows,
+       CAST(min(first_null) AS INTEGER) AS first_null_month
+FROM per_row GROUP BY fiscal_year, scenario, business_unit, account, cost_center
+"""
+
+LEDGER_DUPLICATE_KEYS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM finance_ledger)
+SELECT l.fiscal_year, l.scenario, l.business_unit, l.account, l.cost_center, l.rows, d.distinct_rows,
+       l.rows - d.distinct_rows AS exact_repeats
+FROM (SELECT fiscal_year, scenario, business_unit, account, cost_center, count(*) AS rows
+      FROM finance_ledger GROUP BY ALL HAVING count(*) > 1) l
+JOIN (SELECT fiscal_year, scenario, business_unit, account, cost_center, count(*) AS distinct_rows
+      FROM d GROUP BY ALL) d
+  ON l.fiscal_year = d.fiscal_year AND l.scenario = d.scenario
+ AND l.business_unit IS NOT DISTINCT FROM d.business_unit AND l.account = d.account
+ AND l.cost_center = d.cost_center
+"""
+
+LEDGER_ACCOUNT_SHARE_SQL = """
+WITH v AS (
+  SELECT fiscal_year, scenario, business_unit, account, sum(abs(amount)) AS account_volume
+  FROM (""" + LEDGER_LONG_SQL + """) GROUP BY ALL
+)
+SELECT fiscal_year, scenario, business_unit, account, CAST(account_volume AS DECIMAL(38,2)) AS account_volume,
+       CAST(sum(account_volume) OVER (PARTITION BY fiscal_year, scenario, business_unit) AS DECIMAL(38,2)) AS unit_volume,
+       CASE WHEN sum(account_volume) OVER (PARTITION BY fiscal_year, scenario, business_unit) <> 0
+            THEN CAST(account_volume AS DOUBLE)
+                 / CAST(sum(account_volume) OVER (PARTITION BY fiscal_year, scenario, business_unit) AS DOUBLE) END AS share
+FROM v
+"""

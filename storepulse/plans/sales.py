@@ -237,3 +237,102 @@ def scorecard_restatement(early: DataFrame, late: DataFrame) -> DataFrame:
         late_net.cast("decimal(29,2)").alias("late_net"),
         (F.coalesce(late_net, zero) - F.coalesce(early_net, zero)).cast("decimal(30,2)").alias("net_change"),
     )
+
+
+# Independent DuckDB statement of the scorecard, written the way the
+# dashboard's database query groups: per store and issue time, then joined
+# to names and goal rows and grouped again.  Placeholders: {start}, {end}
+# (ISO dates), {month} (first day of start's month) and the three fact
+# sources {oc}, {oa}, {sm} (table names or filtered subqueries).
+STORE_SCORECARD_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY store_id, order_id ORDER BY loaded_at DESC) AS rn
+                 FROM {oc}) WHERE rn = 1
+), arc AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY store_id, order_id ORDER BY loaded_at DESC) AS rn
+                 FROM {oa}) WHERE rn = 1
+), sold AS (
+  SELECT store_id, issued_at, count(order_id) AS qty, sum(amount) AS gross FROM cur
+  WHERE status = 'MA' AND nature = 'VM'
+    AND issued_at BETWEEN TIMESTAMP '{start} 00:00:00' AND TIMESTAMP '{end} 00:00:00'
+  GROUP BY store_id, issued_at
+  UNION ALL
+  SELECT store_id, issued_at, count(order_id) AS qty, sum(amount) AS gross FROM arc
+  WHERE status = 'MA' AND nature = 'VM'
+    AND issued_at BETWEEN TIMESTAMP '{start} 00:00:00' AND TIMESTAMP '{end} 00:00:00'
+  GROUP BY store_id, issued_at
+), mov AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY movement_id ORDER BY updated_at DESC) AS rn
+                 FROM {sm}) WHERE rn = 1
+), ret AS (
+  SELECT store_id, sum(amount) AS returned FROM mov
+  WHERE nature = 'DC' AND state = 'CL' AND print_only = 'N'
+    AND documented_at BETWEEN TIMESTAMP '{start} 00:00:00' AND TIMESTAMP '{end} 00:00:00'
+  GROUP BY store_id
+), goal AS (
+  SELECT * FROM store_goals WHERE CAST(date_trunc('month', goal_month) AS DATE) = DATE '{month}'
+)
+SELECT CAST(s.store_id AS INTEGER) AS store_id, u.trade_name AS store_name,
+       CAST(sum(s.qty) AS BIGINT) AS order_count,
+       CAST(sum(s.gross) - coalesce(max(r.returned), 0) AS DECIMAL(28,2)) AS net_sales,
+       g.target, g.stretch_target, g.ticket_target
+FROM sold s
+LEFT JOIN store_units u ON u.store_id = s.store_id
+LEFT JOIN goal g ON g.store_id = s.store_id
+LEFT JOIN ret r ON r.store_id = s.store_id
+GROUP BY s.store_id, u.trade_name, g.target, g.stretch_target, g.ticket_target
+ORDER BY net_sales ASC NULLS LAST, store_id DESC
+"""
+
+COMBINED_SALES_SQL = """
+SELECT source, CAST(store_id AS INTEGER) AS store_id, order_id, issued_at, amount FROM (
+  SELECT 'current' AS source, *, row_number() OVER (PARTITION BY store_id, order_id ORDER BY loaded_at DESC) AS rn
+  FROM order_current
+  UNION ALL
+  SELECT 'archive' AS source, *, row_number() OVER (PARTITION BY store_id, order_id ORDER BY loaded_at DESC) AS rn
+  FROM order_archive
+) WHERE rn = 1 AND status = 'MA' AND nature = 'VM'
+  AND issued_at >= TIMESTAMP '{start} 00:00:00' AND issued_at <= TIMESTAMP '{end} 00:00:00'
+"""
+
+STORE_RETURNS_SQL = """
+SELECT CAST(store_id AS INTEGER) AS store_id, count(*) AS return_count,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS returned_amount
+FROM (SELECT *, row_number() OVER (PARTITION BY movement_id ORDER BY updated_at DESC) AS rn FROM stock_movements)
+WHERE rn = 1 AND nature = 'DC' AND state = 'CL' AND print_only = 'N'
+  AND documented_at >= TIMESTAMP '{start} 00:00:00' AND documented_at <= TIMESTAMP '{end} 00:00:00'
+GROUP BY store_id
+"""
+
+STORE_NET_SALES_SQL = """
+WITH sales AS (""" + COMBINED_SALES_SQL + """),
+per_store AS (SELECT store_id, count(*) AS n, sum(amount) AS gross FROM sales GROUP BY store_id),
+rets AS (""" + STORE_RETURNS_SQL + """),
+keys AS (SELECT store_id FROM per_store UNION SELECT store_id FROM rets)
+SELECT k.store_id, u.trade_name AS store_name,
+       CAST(coalesce(p.n, 0) AS BIGINT) AS order_count,
+       CAST(CASE WHEN p.store_id IS NULL THEN 0 ELSE p.gross END AS DECIMAL(28,2)) AS gross_sales,
+       CAST(coalesce(r.returned_amount, 0) AS DECIMAL(28,2)) AS returned_amount,
+       CAST(CASE WHEN p.store_id IS NULL THEN 0 ELSE p.gross END - coalesce(r.returned_amount, 0) AS DECIMAL(29,2)) AS net_sales
+FROM keys k
+LEFT JOIN per_store p ON p.store_id = k.store_id
+LEFT JOIN rets r ON r.store_id = k.store_id
+LEFT JOIN store_units u ON u.store_id = k.store_id
+"""
+
+MONTH_TARGETS_SQL = """
+SELECT CAST(store_id AS INTEGER) AS store_id, DATE '{month}' AS month, target, stretch_target, ticket_target
+FROM store_goals WHERE year(goal_month) = year(DATE '{month}') AND month(goal_month) = month(DATE '{month}')
+"""
+
+STORES_WITHOUT_SALES_SQL = """
+WITH sales AS (""" + COMBINED_SALES_SQL + """),
+rets AS (""" + STORE_RETURNS_SQL + """),
+goals AS (SELECT DISTINCT store_id FROM (""" + MONTH_TARGETS_SQL + """)),
+cands AS (SELECT store_id FROM rets UNION SELECT store_id FROM goals)
+SELECT CAST(c.store_id AS INTEGER) AS store_id,
+       CAST(coalesce(r.returned_amount, 0) AS DECIMAL(28,2)) AS returned_amount,
+       g.store_id IS NOT NULL AS has_goal
+FROM cands c LEFT JOIN rets r ON r.store_id = c.store_id LEFT JOIN goals g ON g.store_id = c.store_id
+WHERE c.store_id NOT IN (SELECT store_id FROM sales)
+"""
