@@ -135,23 +135,30 @@ def report_order(scorecard: DataFrame) -> DataFrame:
     )
 
 
-def store_scorecard(
-    current: DataFrame,
-    archive: DataFrame,
-    movements: DataFrame,
+def scorecard_from_current(
+    sales_rows: DataFrame,
+    return_rows: DataFrame,
     stores: DataFrame,
     goals: DataFrame,
     start: dt.date,
     end: dt.date,
     store_ids: Iterable[int] | None = None,
 ) -> DataFrame:
-    """The store scorecard for a period; see the module docstring for its rules."""
-    per_store = sales_by_store(combined_sales(current, archive, start, end, store_ids))
-    returns = store_returns(movements, start, end, store_ids).select("store_id", "returned_amount")
-    targets = target_sets(goals, start)
+    """The scorecard over rows that are already current.
+
+    ``sales_rows`` are current order rows of both tables (``store_id``,
+    ``issued_at``, ``amount``, ``status``, ``nature``; an order in both tables
+    appears twice) and ``return_rows`` current movement documents
+    (``store_id``, ``documented_at``, ``amount``, ``nature``, ``state``,
+    ``print_only``).
+    """
+    sales = filter_stores(sales_rows, store_ids).where(is_sale() & in_period("issued_at", start, end))
+    returns = filter_stores(return_rows, store_ids).where(is_return() & in_period("documented_at", start, end))
+    per_store = sales_by_store(sales)
+    returned = returns.groupBy("store_id").agg(F.sum("amount").alias("returned_amount"))
     joined = (
-        per_store.join(targets, "store_id", "left")
-        .join(returns, "store_id", "left")
+        per_store.join(target_sets(goals, start), "store_id", "left")
+        .join(returned, "store_id", "left")
         .join(store_names(stores), "store_id", "left")
     )
     copies = F.coalesce(F.col("copies"), F.lit(1))
@@ -168,6 +175,21 @@ def store_scorecard(
     return report_order(scorecard)
 
 
+def store_scorecard(
+    current: DataFrame,
+    archive: DataFrame,
+    movements: DataFrame,
+    stores: DataFrame,
+    goals: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    store_ids: Iterable[int] | None = None,
+) -> DataFrame:
+    """The store scorecard for a period from the versioned extracts; see the module docstring."""
+    sales_rows = all_current_sales(current, archive, store_ids)
+    return scorecard_from_current(sales_rows, current_returns(movements), stores, goals, start, end, store_ids)
+
+
 def store_net_sales(
     current: DataFrame,
     archive: DataFrame,
