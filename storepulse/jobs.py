@@ -11,11 +11,16 @@ import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storepulse.operators.filters import month_to_date
 from storepulse.operators.versions import as_of_load
 from storepulse.plans import access, approx, audits, curation, dashboard, history, ledger, sales
+from storepulse.functions.codes import order_rejection
+from storepulse.session import shared_dir
+from storepulse.sources import sinks
 from storepulse.sources.extracts import Extracts
+from storepulse.sources.sinks import KeyedTable
 
 # Default report period: one full month of the live table.
 DEFAULT_START = dt.date(2024, 8, 1)
@@ -343,3 +348,132 @@ def audit_sample(spark: SparkSession, base_dir: str, start: dt.date = DEFAULT_ST
                  k: int = 50, seed: int = 7) -> DataFrame:
     x = Extracts(spark, base_dir)
     return approx.audit_sample(x.order_current, x.order_archive, start, end, k, seed)
+
+
+# ---------------------------------------------------------------- published outputs
+
+def period_key(start: dt.date, end: dt.date, store_ids: Iterable[int] | None = None) -> str:
+    """Name of a period's outputs: its dates and store list."""
+    stores = "all" if store_ids is None else "-".join(str(s) for s in sorted({int(s) for s in store_ids}))
+    return f"{start.isoformat()}_{end.isoformat()}_{stores}"
+
+
+def write_store_scorecard(spark: SparkSession, base_dir: str, out_root: str, start: dt.date = DEFAULT_START,
+                          end: dt.date = DEFAULT_END, store_ids: Iterable[int] | None = None) -> str:
+    """Publish the scorecard of a period, replacing an earlier one for the same period and stores."""
+    card = store_scorecard(spark, base_dir, start, end, store_ids)
+    return sinks.publish(spark, out_root, period_key(start, end, store_ids), {"scorecard": card})
+
+
+def refresh_dashboard(spark: SparkSession, base_dir: str, out_root: str, start: dt.date = DEFAULT_START,
+                      end: dt.date = DEFAULT_END, store_ids: Iterable[int] | None = None) -> str:
+    """One dashboard refresh: the scorecard computed once, then headline, leaderboard and gauges.
+
+    The scorecard is staged first and the three views are derived from the
+    staged files, so all four agree and the facts are scanned once.  The
+    refresh becomes visible only when its marker commits.
+    """
+    key = period_key(start, end, store_ids)
+    refresh_id = sinks.new_refresh_id()
+    sinks.stage(out_root, key, refresh_id, "scorecard", store_scorecard(spark, base_dir, start, end, store_ids))
+    card = spark.read.parquet(sinks.refresh_path(out_root, "scorecard", key, refresh_id))
+    views = {
+        "headline": dashboard.company_headline(card),
+        "leaderboard": dashboard.store_leaderboard(card),
+        "gauges": dashboard.target_gauges(card),
+    }
+    for name, df in views.items():
+        sinks.stage(out_root, key, refresh_id, name, df)
+    sinks.commit(spark, out_root, key, refresh_id, ["scorecard", *views])
+    return refresh_id
+
+
+def dashboard_refresh(spark: SparkSession, base_dir: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
+                      store_ids: Iterable[int] | None = None, out_root: str | None = None) -> DataFrame:
+    """Refresh the dashboard for a period and return its published leaderboard."""
+    out_root = out_root or shared_dir(spark, "dashboard")
+    refresh_dashboard(spark, base_dir, out_root, start, end, store_ids)
+    board = sinks.read_published(spark, out_root, "leaderboard", period_key(start, end, store_ids))
+    return board.orderBy("position")
+
+
+def publish_order_ingest(spark: SparkSession, base_dir: str, out_root: str) -> str:
+    """Publish the curated order table and its quarantine together."""
+    x = Extracts(spark, base_dir)
+    return sinks.publish(spark, out_root, "orders", {
+        "curated_orders": curation.ingest_orders(x.order_current, x.order_archive),
+        "order_quarantine": curation.order_quarantine(x.order_current, x.order_archive),
+    })
+
+
+def publish_ledger_ingest(spark: SparkSession, base_dir: str, out_root: str) -> str:
+    """Publish the standard ledger rows and the quarantined ones together."""
+    valid, quarantine = ledger.ledger_ingest(_ledger(spark, base_dir))
+    return sinks.publish(spark, out_root, "ledger", {"ledger": valid, "ledger_quarantine": quarantine})
+
+
+def publish_reference_tables(spark: SparkSession, base_dir: str, out_root: str) -> str:
+    """Publish the normalized goals, the grant snapshot and the movement current state."""
+    x = Extracts(spark, base_dir)
+    return sinks.publish(spark, out_root, "reference", {
+        "goals": curation.goal_normalization(x.store_goals),
+        "grants": access.user_access_snapshot(x.app_users, x.user_grants),
+        "movements": curation.movement_current_state(x.stock_movements),
+    })
+
+
+# ---------------------------------------------------------------- incremental order table
+
+def order_load_batches(rows: DataFrame, backfill_through: dt.date | None) -> list[tuple[str, int, DataFrame]]:
+    """Batches of extract rows by load day, oldest first: ``(key, sequence, rows)``.
+
+    Days up to ``backfill_through`` form one initial batch; each later load
+    day is its own batch.  The day list is one small row per calendar day.
+    """
+    dated = rows.withColumn("load_day", F.to_date("loaded_at"))
+    days = [r["load_day"] for r in dated.select("load_day").distinct().orderBy("load_day").collect()]
+    batches = []
+    if backfill_through is not None and days and days[0] <= backfill_through:
+        early = dated.where(F.col("load_day") <= F.lit(backfill_through)).drop("load_day")
+        batches.append((f"through-{backfill_through.isoformat()}", backfill_through.toordinal(), early))
+        days = [d for d in days if d > backfill_through]
+    for day in days:
+        batches.append((day.isoformat(), day.toordinal(), dated.where(F.col("load_day") == F.lit(day)).drop("load_day")))
+    return batches
+
+
+def merge_order_batches(spark: SparkSession, base_dir: str, out_root: str, backfill_through: dt.date | None = None,
+                        block_size: int = 100_000, stop_after: int | None = None) -> KeyedTable:
+    """Merge the order extracts into the keyed table, one load-day batch at a time.
+
+    Batches already committed are skipped, so a restart resumes at the first
+    uncommitted one.  ``stop_after`` merges at most that many batches.
+    """
+    x = Extracts(spark, base_dir)
+    table = KeyedTable(spark, out_root, curation.order_block(block_size), curation.merge_order_versions)
+    done = set(table.committed_batches())
+    merged = 0
+    for key, seq, rows in order_load_batches(curation.tagged_orders(x.order_current, x.order_archive), backfill_through):
+        if key in done:
+            continue
+        if stop_after is not None and merged >= stop_after:
+            break
+        table.merge_batch(key, rows, seq)
+        merged += 1
+    return table
+
+
+def order_upsert(spark: SparkSession, base_dir: str, out_root: str | None = None, daily_days: int = 10,
+                 block_size: int = 100_000) -> DataFrame:
+    """The curated order table maintained by daily upserts.
+
+    History up to ``daily_days`` before the last load day is merged as one
+    initial batch, then every later load day as its own batch.
+    """
+    out_root = out_root or shared_dir(spark, "order_upsert")
+    x = Extracts(spark, base_dir)
+    last = curation.tagged_orders(x.order_current, x.order_archive).agg(F.max(F.to_date("loaded_at"))).first()[0]
+    through = last - dt.timedelta(days=daily_days) if last is not None else None
+    table = merge_order_batches(spark, base_dir, out_root, through, block_size)
+    state = table.current()
+    return curation.curate_orders(state.withColumn("valid", order_rejection().isNull()))

@@ -42,6 +42,7 @@ def oracle_sql() -> dict[str, str]:
         "scorecard_as_of_load": scorecard_sql(start, end, jobs.DEFAULT_CUTOFF),
         "company_headline": dashboard.COMPANY_HEADLINE_SQL.format(scorecard=card),
         "store_leaderboard": dashboard.STORE_LEADERBOARD_SQL.format(scorecard=card),
+        "dashboard_refresh": dashboard.STORE_LEADERBOARD_SQL.format(scorecard=card),
         "target_gauges": dashboard.TARGET_GAUGES_SQL.format(scorecard=card),
         "combined_sales": period_sql(sales.COMBINED_SALES_SQL, start, end),
         "store_returns": period_sql(sales.STORE_RETURNS_SQL, start, end),
@@ -69,6 +70,7 @@ def oracle_sql() -> dict[str, str]:
         "users_without_grants": access.USERS_WITHOUT_GRANTS_SQL,
         "grant_coverage_matrix": access.GRANT_COVERAGE_MATRIX_SQL,
         "ingest_orders": curation.INGEST_ORDERS_SQL,
+        "order_upsert": curation.INGEST_ORDERS_SQL,
         "order_quarantine": curation.ORDER_QUARANTINE_SQL,
         "movement_current_state": curation.MOVEMENT_CURRENT_STATE_SQL,
         "goal_normalization": curation.GOAL_NORMALIZATION_SQL,

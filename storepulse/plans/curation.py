@@ -136,3 +136,27 @@ SELECT CAST(store_id AS INTEGER) AS store_id, month,
        coalesce(value_sets = 1 AND s < t, false) AS stretch_below_target
 FROM g
 """
+
+
+def order_block(block_size: int = 100_000):
+    """Block of an order key: table, store and a range of order numbers.
+
+    Order numbers run per store, so a day's extract mostly touches the
+    newest block of each store, and a merge rewrites few blocks.
+    """
+    return lambda: F.concat_ws(
+        "-", F.col("source"), F.col("store_id").cast("string"), F.floor(F.col("order_id") / F.lit(block_size)).cast("string")
+    )
+
+
+def merge_order_versions(rows: DataFrame) -> DataFrame:
+    """Keep each key's latest-loaded row, valid or not (an invalid latest row hides the key)."""
+    return latest_version(rows, ["source", "store_id", "order_id"], "loaded_at")
+
+
+def movement_block(block_size: int = 100_000):
+    return lambda: F.floor(F.col("movement_id") / F.lit(block_size)).cast("string")
+
+
+def merge_movement_versions(rows: DataFrame) -> DataFrame:
+    return latest_version(rows, ["movement_id"], "updated_at")
