@@ -8,6 +8,8 @@ returns a lazy DataFrame.  Nothing is collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,8 @@ from storepulse.functions.codes import order_rejection
 from storepulse.session import shared_dir
 from storepulse.sources import sinks
 from storepulse.sources.extracts import Extracts
+from storepulse.sources.schemas import EXTRACTS
+from storepulse.streaming import live
 from storepulse.sources.sinks import KeyedTable
 
 # Default report period: one full month of the live table.
@@ -477,3 +481,69 @@ def order_upsert(spark: SparkSession, base_dir: str, out_root: str | None = None
     table = merge_order_batches(spark, base_dir, out_root, through, block_size)
     state = table.current()
     return curation.curate_orders(state.withColumn("valid", order_rejection().isNull()))
+
+
+# ---------------------------------------------------------------- live streams
+
+def _live_root(spark: SparkSession, name: str, base_dir: str) -> str:
+    """Per-source folder of a live job, so a rerun resumes from its checkpoint."""
+    return shared_dir(spark, "live", name, hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12])
+
+
+def extract_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the files of extract ``name`` from ``base_dir`` with its declared schema.
+
+    New extract files named ``name.parquet`` landing in the folder are picked
+    up as they arrive.
+    """
+    reader = spark.readStream.schema(EXTRACTS[name]).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(base_dir)
+
+
+def _run_live_orders(spark: SparkSession, base_dir: str, root: str) -> live.LiveExtract:
+    orders = live.live_orders(spark, os.path.join(root, "orders"))
+    orders.run(extract_stream(spark, base_dir, "order_current"), os.path.join(root, "orders_checkpoint"))
+    return orders
+
+
+def streaming_daily_store_sales(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    root = root or _live_root(spark, "orders", base_dir)
+    return live.daily_store_sales(_run_live_orders(spark, base_dir, root))
+
+
+def streaming_late_row_audit(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    root = root or _live_root(spark, "orders", base_dir)
+    return live.late_row_audit(_run_live_orders(spark, base_dir, root))
+
+
+def streaming_movement_state(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    root = root or _live_root(spark, "movement_state", base_dir)
+    movements = live.live_movements(spark, os.path.join(root, "movements"), lateness=False)
+    movements.run(extract_stream(spark, base_dir, "stock_movements"), os.path.join(root, "movements_checkpoint"))
+    return live.movement_state(movements)
+
+
+def streaming_month_to_date_scorecard(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                                      store_ids: Iterable[int] | None = None, root: str | None = None) -> DataFrame:
+    root = root or _live_root(spark, "orders", base_dir)
+    orders = _run_live_orders(spark, base_dir, root)
+    movements = live.live_movements(spark, os.path.join(root, "movements"))
+    movements.run(extract_stream(spark, base_dir, "stock_movements"), os.path.join(root, "movements_checkpoint"))
+    start, end = month_to_date(as_of)
+    x = Extracts(spark, base_dir)
+    return sales.assemble_scorecard(
+        live.period_sales_by_store(orders, start, end, store_ids),
+        live.period_returns_by_store(movements, start, end, store_ids),
+        x.store_units,
+        x.store_goals,
+        start,
+    )
+
+
+def streaming_order_dedup(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    root = root or _live_root(spark, "order_dedup", base_dir)
+    out = os.path.join(root, "orders")
+    live.dedup_orders(spark, extract_stream(spark, base_dir, "order_current"), out, os.path.join(root, "checkpoint"))
+    return spark.read.schema(EXTRACTS["order_current"]).parquet(out)

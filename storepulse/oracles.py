@@ -12,11 +12,18 @@ import datetime as dt
 from storepulse import jobs
 from storepulse.functions.dates import first_of_month
 from storepulse.plans import access, audits, curation, dashboard, history, ledger, sales
+from storepulse.streaming import live
 
 
-def scorecard_sql(start: dt.date, end: dt.date, cutoff: dt.datetime | None = None) -> str:
-    """The scorecard statement for a period, optionally over rows extracted by ``cutoff``."""
-    if cutoff is None:
+def scorecard_sql(start: dt.date, end: dt.date, cutoff: dt.datetime | None = None, live_only: bool = False) -> str:
+    """The scorecard statement for a period, optionally over rows extracted by ``cutoff``.
+
+    ``live_only`` states the live month-to-date board instead: only the live
+    order table's accepted rows and the accepted movements.
+    """
+    if live_only:
+        oc, oa, sm = live.ACCEPTED_ORDERS_SQL, "(SELECT * FROM order_current WHERE false)", live.ACCEPTED_MOVEMENTS_SQL
+    elif cutoff is None:
         oc, oa, sm = "order_current", "order_archive", "stock_movements"
     else:
         c = f"TIMESTAMP '{cutoff.isoformat(sep=' ')}'"
@@ -96,4 +103,9 @@ def oracle_sql() -> dict[str, str]:
         "weekday_hour_profile": history.WEEKDAY_HOUR_PROFILE_SQL,
         "large_order_outliers": history.LARGE_ORDER_OUTLIERS_SQL,
         "daily_anomalies": history.DAILY_ANOMALIES_SQL,
+        "streaming_daily_store_sales": live.STREAMING_DAILY_STORE_SALES_SQL,
+        "streaming_late_row_audit": live.STREAMING_LATE_ROW_AUDIT_SQL,
+        "streaming_movement_state": curation.MOVEMENT_CURRENT_STATE_SQL,
+        "streaming_order_dedup": live.STREAMING_ORDER_DEDUP_SQL,
+        "streaming_month_to_date_scorecard": scorecard_sql(mtd_start, jobs.DEFAULT_AS_OF, live_only=True),
     }

@@ -154,8 +154,22 @@ def scorecard_from_current(
     """
     sales = filter_stores(sales_rows, store_ids).where(is_sale() & in_period("issued_at", start, end))
     returns = filter_stores(return_rows, store_ids).where(is_return() & in_period("documented_at", start, end))
-    per_store = sales_by_store(sales)
     returned = returns.groupBy("store_id").agg(F.sum("amount").alias("returned_amount"))
+    return assemble_scorecard(sales_by_store(sales), returned, stores, goals, start)
+
+
+def assemble_scorecard(
+    per_store: DataFrame,
+    returned: DataFrame,
+    stores: DataFrame,
+    goals: DataFrame,
+    start: dt.date,
+) -> DataFrame:
+    """Scorecard rows from per-store sales (``order_count``, ``gross_sales``) and returns.
+
+    ``returned`` holds ``store_id`` and ``returned_amount``; only stores in
+    ``per_store`` appear.
+    """
     joined = (
         per_store.join(target_sets(goals, start), "store_id", "left")
         .join(returned, "store_id", "left")

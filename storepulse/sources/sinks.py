@@ -94,71 +94,112 @@ def read_published(spark: SparkSession, root: str, table: str, output_key: str |
     return rows.join(latest, ["output_key", "refresh_id"], "left_semi").drop("refresh_id", "output_key")
 
 
+COMMIT_SCHEMA = "batch_key string, version string, block string, seq bigint, committed_at timestamp"
+
+
 class KeyedTable:
     """A current-state table merged batch by batch, partitioned into blocks of keys.
 
     ``block`` maps a row to its block (a string column expression); it must
     depend on the key only, so that a key always lives in one block.
     ``merge`` reduces the rows of a block (stored rows plus batch rows) to
-    the new current rows.
+    the new current rows.  ``summaries`` are aggregates recomputed per
+    touched block from the merged rows (each must keep the ``block``
+    column), so a report can combine small per-block results instead of
+    rescanning the whole state.  Side outputs are extra tables a batch
+    writes; they count only once the batch commits.
     """
 
     def __init__(self, spark: SparkSession, root: str, block: Callable[[], "F.Column"],
-                 merge: Callable[[DataFrame], DataFrame]):
+                 merge: Callable[[DataFrame], DataFrame],
+                 summaries: dict[str, Callable[[DataFrame], DataFrame]] | None = None):
         self.spark = spark
         self.root = root
         self.block = block
         self.merge = merge
+        self.summaries = summaries or {}
 
-    @property
-    def _data(self) -> str:
-        return os.path.join(self.root, "data")
+    def _path(self, name: str) -> str:
+        return os.path.join(self.root, name)
 
-    @property
-    def _markers(self) -> str:
-        return os.path.join(self.root, "_commits")
-
-    def _commits(self) -> DataFrame | None:
-        schema = "batch_key string, version string, block string, seq bigint, committed_at timestamp"
+    def commits(self) -> DataFrame | None:
+        """Commit markers: one row per (batch, touched block) and one with a null block per batch."""
         try:
-            return self.spark.read.schema(schema).json(self._markers)
+            return self.spark.read.schema(COMMIT_SCHEMA).json(self._path("_commits"))
         except Exception:
             return None
 
     def committed_batches(self) -> list[str]:
         """Keys of committed batches, oldest first (one small row per batch)."""
-        commits = self._commits()
+        commits = self.commits()
         if commits is None:
             return []
         rows = commits.groupBy("batch_key").agg(F.min("seq").alias("seq")).orderBy("seq").collect()
         return [r["batch_key"] for r in rows]
 
+    def _latest(self, name: str) -> DataFrame | None:
+        commits = self.commits()
+        if commits is None:
+            return None
+        latest = commits.where(F.col("block").isNotNull()).groupBy("block").agg(
+            F.max_by("version", "seq").alias("version")
+        )
+        try:
+            data = self.spark.read.parquet(self._path(name))
+        except Exception:
+            return None
+        return data.join(latest, ["block", "version"], "left_semi").drop("version")
+
     def current(self) -> DataFrame | None:
         """The table as of the last committed batch."""
-        commits = self._commits()
+        state = self._latest("data")
+        return None if state is None else state.drop("block")
+
+    def summary(self, name: str) -> DataFrame | None:
+        """A per-block summary as of the last committed batch (``block`` kept)."""
+        return self._latest(name)
+
+    def side_output(self, name: str) -> DataFrame | None:
+        """Rows of a side output written by committed batches, with their batch ``seq``."""
+        commits = self.commits()
         if commits is None:
             return None
-        latest = commits.groupBy("block").agg(F.max_by("version", "seq").alias("version"))
-        data = self.spark.read.parquet(self._data)
-        return data.join(latest, ["block", "version"], "left_semi").drop("block", "version")
+        done = commits.where(F.col("block").isNull()).select("version", "seq")
+        try:
+            rows = self.spark.read.parquet(self._path(name))
+        except Exception:
+            return None
+        return rows.join(done, "version").drop("version")
 
-    def merge_batch(self, batch_key: str, rows: DataFrame, seq: int) -> None:
-        """Merge ``rows`` into the touched blocks as a new version, then commit it."""
+    def merge_batch(self, batch_key: str, rows: DataFrame, seq: int,
+                    side_outputs: dict[str, DataFrame] | None = None) -> None:
+        """Merge ``rows`` into the blocks they touch as a new version, then commit the batch."""
         version = _new_id()
+        for name, df in (side_outputs or {}).items():
+            df.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(self._path(name))
         incoming = rows.withColumn("block", self.block())
+        touched = incoming.select("block").distinct()
         stored = self.current()
         if stored is not None:
-            touched = incoming.select("block").distinct()
             stored = stored.withColumn("block", self.block()).join(touched, "block", "left_semi")
             incoming = incoming.unionByName(stored)
-        merged = self.merge(incoming).withColumn("version", F.lit(version))
-        merged.write.mode("append").partitionBy("block", "version").parquet(self._data)
-        # Every touched block receives rows (merging keeps one row per key).
-        marker = rows.select(self.block().alias("block")).distinct().select(
+        # One writer per block keeps each block version in one file.
+        merged = self.merge(incoming).repartition("block").withColumn("version", F.lit(version))
+        merged.write.mode("append").partitionBy("block", "version").parquet(self._path("data"))
+        if self.summaries:
+            written = self.spark.read.parquet(self._path("data")).where(F.col("version") == F.lit(version)).drop("version")
+            for name, fn in self.summaries.items():
+                fn(written).repartition("block").withColumn("version", F.lit(version)).write.mode("append").partitionBy(
+                    "block", "version"
+                ).parquet(self._path(name))
+        # Every touched block receives rows, as merging keeps one row per key.
+        blocks = rows.select(self.block().alias("block")).distinct()
+        batch_row = self.spark.createDataFrame([(None,)], "block string")
+        marker = blocks.unionByName(batch_row).select(
             F.lit(batch_key).alias("batch_key"),
             F.lit(version).alias("version"),
             "block",
             F.lit(seq).cast("bigint").alias("seq"),
             F.lit(_now()).cast("timestamp").alias("committed_at"),
         )
-        marker.coalesce(1).write.mode("append").json(self._markers)
+        marker.coalesce(1).write.mode("append").json(self._path("_commits"))
