@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from storepulse.operators.filters import month_to_date
 from storepulse.operators.versions import as_of_load
-from storepulse.plans import access, approx, audits, curation, dashboard, history, ledger, sales
+from storepulse.plans import access, approx, audits, curation, dashboard, history, ledger, planning, sales
 from storepulse.functions.codes import order_rejection
 from storepulse.session import shared_dir
 from storepulse.sources import sinks
@@ -547,3 +547,17 @@ def streaming_order_dedup(spark: SparkSession, base_dir: str, root: str | None =
     out = os.path.join(root, "orders")
     live.dedup_orders(spark, extract_stream(spark, base_dir, "order_current"), out, os.path.join(root, "checkpoint"))
     return spark.read.schema(EXTRACTS["order_current"]).parquet(out)
+
+
+# ---------------------------------------------------------------- planning
+
+def sales_forecast(spark: SparkSession, base_dir: str, horizon: int = 6) -> DataFrame:
+    return planning.sales_forecast(monthly_scorecard_history(spark, base_dir), horizon)
+
+
+def target_proposal(spark: SparkSession, base_dir: str, year: int | None = None) -> DataFrame:
+    return planning.target_proposal(monthly_scorecard_history(spark, base_dir), Extracts(spark, base_dir).store_goals, year)
+
+
+def store_clustering(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    return planning.store_clustering(monthly_scorecard_history(spark, base_dir), k)
