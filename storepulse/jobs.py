@@ -356,6 +356,11 @@ def audit_sample(spark: SparkSession, base_dir: str, start: dt.date = DEFAULT_ST
 
 # ---------------------------------------------------------------- published outputs
 
+def _state_root(spark: SparkSession, name: str, base_dir: str) -> str:
+    """Default folder of a stateful job over ``base_dir``, under the shared checkpoint folder."""
+    return shared_dir(spark, name, hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12])
+
+
 def period_key(start: dt.date, end: dt.date, store_ids: Iterable[int] | None = None) -> str:
     """Name of a period's outputs: its dates and store list."""
     stores = "all" if store_ids is None else "-".join(str(s) for s in sorted({int(s) for s in store_ids}))
@@ -395,7 +400,7 @@ def refresh_dashboard(spark: SparkSession, base_dir: str, out_root: str, start:
 def dashboard_refresh(spark: SparkSession, base_dir: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
                       store_ids: Iterable[int] | None = None, out_root: str | None = None) -> DataFrame:
     """Refresh the dashboard for a period and return its published leaderboard."""
-    out_root = out_root or shared_dir(spark, "dashboard")
+    out_root = out_root or _state_root(spark, "dashboard", base_dir)
     refresh_dashboard(spark, base_dir, out_root, start, end, store_ids)
     board = sinks.read_published(spark, out_root, "leaderboard", period_key(start, end, store_ids))
     return board.orderBy("position")
@@ -474,7 +479,7 @@ def order_upsert(spark: SparkSession, base_dir: str, out_root: str | None = None
     History up to ``daily_days`` before the last load day is merged as one
     initial batch, then every later load day as its own batch.
     """
-    out_root = out_root or shared_dir(spark, "order_upsert")
+    out_root = out_root or _state_root(spark, "order_upsert", base_dir)
     x = Extracts(spark, base_dir)
     last = curation.tagged_orders(x.order_current, x.order_archive).agg(F.max(F.to_date("loaded_at"))).first()[0]
     through = last - dt.timedelta(days=daily_days) if last is not None else None
@@ -487,7 +492,7 @@ def order_upsert(spark: SparkSession, base_dir: str, out_root: str | None = None
 
 def _live_root(spark: SparkSession, name: str, base_dir: str) -> str:
     """Per-source folder of a live job, so a rerun resumes from its checkpoint."""
-    return shared_dir(spark, "live", name, hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12])
+    return _state_root(spark, os.path.join("live", name), base_dir)
 
 
 def extract_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
