@@ -38,7 +38,7 @@ from storepulse.functions.codes import is_return, is_sale
 from storepulse.functions.dates import first_of_month, in_month, in_period
 from storepulse.functions.measures import net_amount
 from storepulse.operators.filters import filter_stores
-from storepulse.operators.versions import current_movements, current_orders
+from storepulse.operators.versions import current_movements, current_orders, latest_in_period, versions_near_period
 
 SALE_COLUMNS = ["store_id", "order_id", "issued_at", "amount", "status", "nature", "loaded_at"]
 
@@ -47,16 +47,25 @@ def _zero():
     return F.lit(0).cast("decimal(18,2)")
 
 
-def current_sales_rows(orders: DataFrame, source: str, store_ids: Iterable[int] | None = None) -> DataFrame:
-    """Current rows of one order table that are sales, tagged with their table of origin."""
+def current_sales_rows(orders: DataFrame, source: str, store_ids: Iterable[int] | None = None,
+                       period: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Current rows of one order table that are sales, tagged with their table of origin.
+
+    With a ``period``, rows that cannot be the latest version of an order
+    issued in it are pruned before the version shuffle (the period filter
+    itself still applies afterwards).
+    """
     rows = filter_stores(orders.select(*SALE_COLUMNS), store_ids)
+    if period is not None:
+        rows = versions_near_period(rows, in_period("issued_at", *period), "order_id", "store_id")
     return current_orders(rows).where(is_sale()).withColumn("source", F.lit(source))
 
 
-def all_current_sales(current: DataFrame, archive: DataFrame, store_ids: Iterable[int] | None = None) -> DataFrame:
-    """Sales of the whole history from both tables; an order in both appears twice."""
-    return current_sales_rows(current, "current", store_ids).unionByName(
-        current_sales_rows(archive, "archive", store_ids)
+def all_current_sales(current: DataFrame, archive: DataFrame, store_ids: Iterable[int] | None = None,
+                      period: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Sales from both tables; an order in both appears twice.  See ``current_sales_rows``."""
+    return current_sales_rows(current, "current", store_ids, period).unionByName(
+        current_sales_rows(archive, "archive", store_ids, period)
     )
 
 
@@ -68,14 +77,22 @@ def combined_sales(
     store_ids: Iterable[int] | None = None,
 ) -> DataFrame:
     """Qualifying sales of a period, one row per table and order."""
-    sales = all_current_sales(current, archive, store_ids).where(in_period("issued_at", start, end))
+    sales = all_current_sales(current, archive, store_ids, (start, end)).where(in_period("issued_at", start, end))
     return sales.select("source", "store_id", "order_id", "issued_at", "amount")
 
 
-def current_returns(movements: DataFrame) -> DataFrame:
-    """Current movement documents that are closed customer returns."""
+def current_returns(movements: DataFrame, period: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Current movement documents that are closed customer returns.
+
+    With a ``period``, only documents whose latest version is dated in it
+    are returned, and only their rows are shuffled whole (document ids are
+    not ordered in time, so the narrow latest-stamp join prunes instead).
+    """
     cols = ["movement_id", "store_id", "documented_at", "amount", "nature", "state", "print_only", "updated_at"]
-    return current_movements(movements.select(*cols)).where(is_return())
+    rows = movements.select(*cols)
+    if period is not None:
+        return latest_in_period(rows, ["movement_id"], "updated_at", in_period("documented_at", *period)).where(is_return())
+    return current_movements(rows).where(is_return())
 
 
 def store_returns(
@@ -85,7 +102,7 @@ def store_returns(
     store_ids: Iterable[int] | None = None,
 ) -> DataFrame:
     """Closed customer returns per store for a period: count and amount."""
-    kept = filter_stores(current_returns(movements).where(in_period("documented_at", start, end)), store_ids)
+    kept = filter_stores(current_returns(movements, (start, end)).where(in_period("documented_at", start, end)), store_ids)
     return kept.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("return_count"),
         F.sum("amount").alias("returned_amount"),
@@ -200,8 +217,9 @@ def store_scorecard(
     store_ids: Iterable[int] | None = None,
 ) -> DataFrame:
     """The store scorecard for a period from the versioned extracts; see the module docstring."""
-    sales_rows = all_current_sales(current, archive, store_ids)
-    return scorecard_from_current(sales_rows, current_returns(movements), stores, goals, start, end, store_ids)
+    period = (start, end)
+    sales_rows = all_current_sales(current, archive, store_ids, period)
+    return scorecard_from_current(sales_rows, current_returns(movements, period), stores, goals, start, end, store_ids)
 
 
 def store_net_sales(
