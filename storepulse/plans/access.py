@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.operators.ordering import key_order
+
 DAILY_SALES_REPORT = "REP_DAILY_SALES"
 HEAD_OFFICE = 1
 
@@ -31,8 +33,7 @@ def entitled_users(users: DataFrame, grants: DataFrame, menu_item: str = DAILY_S
         _admins(users)
         .join(holders, "user_id", "left_semi")
         .select("user_id", "user_name")
-        .orderBy("user_id")
-    )
+    ).transform(lambda df: key_order(df, "user_id"))
 
 
 def login_entitlement(users: DataFrame, grants: DataFrame, user_id: int, menu_item: str = DAILY_SALES_REPORT,

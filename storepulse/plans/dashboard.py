@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.measures import attainment_band, axis_max
 from storepulse.functions.money import brl_label, caption, gauge_label
+from storepulse.operators.ordering import key_order, ranking_columns
 
 
 
@@ -30,6 +31,15 @@ def grand_totals(scorecard: DataFrame) -> DataFrame:
     )
 
 
+def target_captions(target: str = "target", stretch: str = "stretch_target") -> dict:
+    """Caption columns: the headline's combined one and the gauge's two."""
+    return {
+        "headline": F.concat(caption("Meta: ", target), caption(" - BigMeta: ", stretch)),
+        "target": caption("Meta: ", target),
+        "stretch": caption("Big Meta: ", stretch),
+    }
+
+
 def company_headline(scorecard: DataFrame) -> DataFrame:
     """Exactly one row: the three totals, the net label and the target caption."""
     totals = grand_totals(scorecard)
@@ -38,7 +48,7 @@ def company_headline(scorecard: DataFrame) -> DataFrame:
         "total_target",
         "total_stretch",
         brl_label("total_net").alias("net_label"),
-        F.concat(caption("Meta: ", "total_target"), caption(" - BigMeta: ", "total_stretch")).alias("caption"),
+        target_captions("total_target", "total_stretch")["headline"].alias("caption"),
     )
 
 
@@ -55,7 +65,7 @@ def _share(value: str, over: Window):
 def store_leaderboard(scorecard: DataFrame) -> DataFrame:
     """Scorecard rows ranked by net sales, with labels and shares of the period maxima."""
     everything = Window.partitionBy()
-    ranking = Window.orderBy(F.col("net_sales").desc_nulls_last(), F.col("store_id").asc())
+    ranking = Window.orderBy(*ranking_columns())
     return scorecard.select(
         F.row_number().over(ranking).cast("int").alias("position"),
         "store_id",
@@ -70,7 +80,8 @@ def store_leaderboard(scorecard: DataFrame) -> DataFrame:
 
 def target_gauges(scorecard: DataFrame) -> DataFrame:
     """Per-store gauge data: values, axis end, attainment band and labels, by store."""
-    return scorecard.select(
+    captions = target_captions()
+    gauges = scorecard.select(
         "store_id",
         "store_name",
         "net_sales",
@@ -79,13 +90,10 @@ def target_gauges(scorecard: DataFrame) -> DataFrame:
         axis_max("stretch_target").cast("decimal(22,4)").alias("axis_max"),
         attainment_band("net_sales", "target", "stretch_target").alias("band"),
         gauge_label("net_sales").alias("value_label"),
-        caption("Meta: ", "target").alias("target_caption"),
-        caption("Big Meta: ", "stretch_target").alias("stretch_caption"),
-    ).orderBy(
-        F.col("store_id").asc(),
-        F.col("target").asc_nulls_last(),
-        F.col("stretch_target").asc_nulls_last(),
+        captions["target"].alias("target_caption"),
+        captions["stretch"].alias("stretch_caption"),
     )
+    return key_order(gauges, "store_id", "target", "stretch_target")
 
 
 # Independent DuckDB statements of the three views over a scorecard

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.operators.filters import code_filter
+from storepulse.operators.aggregates import ledger_totals
+from storepulse.operators.filters import code_filter, exclude_code
 from storepulse.operators.reshape import row_total, unpivot_months
 from storepulse.sources.schemas import MONTH_COLUMNS
 
@@ -52,7 +53,7 @@ def monthly_scenario_series(ledger: DataFrame, fiscal_year: str = "2023", busine
 
 def yearly_account_actuals(ledger: DataFrame) -> DataFrame:
     """Per (account, fiscal_year): sum of absolute monthly ``Actuals`` of every account but ``Sales``."""
-    rows = ledger.where(code_filter(scenario="Actuals") & (F.col("account") != F.lit("Sales")))
+    rows = exclude_code(ledger.where(code_filter(scenario="Actuals")), "account", "Sales")
     totals = rows.groupBy("account", "fiscal_year").agg(_sum38(row_total(MONTH_COLUMNS, absolute=True)).alias("amount"))
     return totals.where(F.col("amount").isNotNull())
 
@@ -97,16 +98,12 @@ def ledger_scenario_pivot(ledger: DataFrame) -> DataFrame:
 def ledger_quarterly_totals(ledger: DataFrame) -> DataFrame:
     """Amount and booked-cell count per (year, scenario, unit, account, calendar quarter)."""
     long = ledger_long(ledger).withColumn("quarter", (F.floor((F.col("month_number") - 1) / 3) + 1).cast("int"))
-    return long.groupBy("fiscal_year", "scenario", "business_unit", "account", "quarter").agg(
-        _sum38("amount").alias("amount"), F.count(F.lit(1)).alias("cells")
-    )
+    return ledger_totals(long, ["fiscal_year", "scenario", "business_unit", "account", "quarter"])
 
 
 def ledger_monthly_totals(ledger: DataFrame) -> DataFrame:
     """Amount and booked-cell count per (year, scenario, account, month) across units and cost centres."""
-    return ledger_long(ledger).groupBy("fiscal_year", "scenario", "account", "month_number").agg(
-        _sum38("amount").alias("amount"), F.count(F.lit(1)).alias("cells")
-    )
+    return ledger_totals(ledger_long(ledger), ["fiscal_year", "scenario", "account", "month_number"])
 
 
 def ledger_ytd_cumulative(ledger: DataFrame) -> DataFrame:

@@ -36,8 +36,10 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.codes import is_return, is_sale
 from storepulse.functions.dates import first_of_month, in_month, in_period
-from storepulse.functions.measures import net_amount
+from storepulse.operators.aggregates import returns_by_store, sales_by_store, union_sales
 from storepulse.operators.filters import filter_stores
+from storepulse.operators.joins import attach_month_target, attach_store, deduct_returns
+from storepulse.operators.ordering import report_order
 from storepulse.operators.versions import current_movements, current_orders, latest_in_period, versions_near_period
 
 SALE_COLUMNS = ["store_id", "order_id", "issued_at", "amount", "status", "nature", "loaded_at"]
@@ -64,8 +66,9 @@ def current_sales_rows(orders: DataFrame, source: str, store_ids: Iterable[int]
 def all_current_sales(current: DataFrame, archive: DataFrame, store_ids: Iterable[int] | None = None,
                       period: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Sales from both tables; an order in both appears twice.  See ``current_sales_rows``."""
-    return current_sales_rows(current, "current", store_ids, period).unionByName(
-        current_sales_rows(archive, "archive", store_ids, period)
+    return union_sales(
+        current_sales_rows(current, "current", store_ids, period),
+        current_sales_rows(archive, "archive", store_ids, period),
     )
 
 
@@ -103,10 +106,7 @@ def store_returns(
 ) -> DataFrame:
     """Closed customer returns per store for a period: count and amount."""
     kept = filter_stores(current_returns(movements, (start, end)).where(in_period("documented_at", start, end)), store_ids)
-    return kept.groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("return_count"),
-        F.sum("amount").alias("returned_amount"),
-    )
+    return returns_by_store(kept)
 
 
 def month_targets(goals: DataFrame, day: dt.date) -> DataFrame:
@@ -120,38 +120,6 @@ def month_targets(goals: DataFrame, day: dt.date) -> DataFrame:
     )
 
 
-def target_sets(goals: DataFrame, day: dt.date) -> DataFrame:
-    """Distinct target triples per store for ``day``'s month, with how many goal rows carry each."""
-    return (
-        month_targets(goals, day)
-        .groupBy("store_id", "target", "stretch_target", "ticket_target")
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
-
-
-def sales_by_store(sales: DataFrame) -> DataFrame:
-    """Order count and gross amount per store (nulls skipped; all-null gross stays null)."""
-    return sales.groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum("amount").alias("gross_sales"),
-    )
-
-
-def store_names(stores: DataFrame) -> DataFrame:
-    return stores.select("store_id", F.col("trade_name").alias("store_name"))
-
-
-def report_order(scorecard: DataFrame) -> DataFrame:
-    """Net sales ascending with nulls last, then store descending."""
-    return scorecard.orderBy(
-        F.col("net_sales").asc_nulls_last(),
-        F.col("store_id").desc(),
-        F.col("target").asc_nulls_last(),
-        F.col("stretch_target").asc_nulls_last(),
-        F.col("ticket_target").asc_nulls_last(),
-    )
-
-
 def scorecard_from_current(
     sales_rows: DataFrame,
     return_rows: DataFrame,
@@ -171,8 +139,7 @@ def scorecard_from_current(
     """
     sales = filter_stores(sales_rows, store_ids).where(is_sale() & in_period("issued_at", start, end))
     returns = filter_stores(return_rows, store_ids).where(is_return() & in_period("documented_at", start, end))
-    returned = returns.groupBy("store_id").agg(F.sum("amount").alias("returned_amount"))
-    return assemble_scorecard(sales_by_store(sales), returned, stores, goals, start)
+    return assemble_scorecard(sales_by_store(sales), returns_by_store(returns), stores, goals, start)
 
 
 def assemble_scorecard(
@@ -187,18 +154,22 @@ def assemble_scorecard(
     ``returned`` holds ``store_id`` and ``returned_amount``; only stores in
     ``per_store`` appear.
     """
-    joined = (
-        per_store.join(target_sets(goals, start), "store_id", "left")
-        .join(returned, "store_id", "left")
-        .join(store_names(stores), "store_id", "left")
-    )
+    # Repeated goal rows multiply count and gross before returns come off once.
     copies = F.coalesce(F.col("copies"), F.lit(1))
-    gross = (F.col("gross_sales") * copies).cast("decimal(28,2)")
-    scorecard = joined.select(
+    targeted = attach_month_target(per_store, goals, start).select(
+        "store_id",
+        (F.col("order_count") * copies).cast("bigint").alias("order_count"),
+        (F.col("gross_sales") * copies).cast("decimal(28,2)").alias("gross_sales"),
+        "target",
+        "stretch_target",
+        "ticket_target",
+    )
+    netted = deduct_returns(targeted, returned)
+    scorecard = attach_store(netted, stores).select(
         F.col("store_id").cast("int").alias("store_id"),
         "store_name",
-        (F.col("order_count") * copies).cast("bigint").alias("order_count"),
-        net_amount(gross, F.col("returned_amount")).cast("decimal(28,2)").alias("net_sales"),
+        "order_count",
+        F.col("net_sales").cast("decimal(28,2)").alias("net_sales"),
         "target",
         "stretch_target",
         "ticket_target",
@@ -239,7 +210,7 @@ def store_net_sales(
     """
     per_store = sales_by_store(combined_sales(current, archive, start, end, store_ids)).withColumn("has_sale", F.lit(True))
     returns = store_returns(movements, start, end, store_ids).select("store_id", "returned_amount")
-    joined = per_store.join(returns, "store_id", "full_outer").join(store_names(stores), "store_id", "left")
+    joined = attach_store(per_store.join(returns, "store_id", "full_outer"), stores)
     gross = F.when(F.col("has_sale"), F.col("gross_sales")).otherwise(_zero()).cast("decimal(28,2)")
     returned = F.coalesce(F.col("returned_amount"), _zero()).cast("decimal(28,2)")
     return joined.select(

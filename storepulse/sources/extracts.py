@@ -41,6 +41,18 @@ def read_extract(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def scan_table(spark: SparkSession, source: str, schema: T.StructType, **jdbc) -> DataFrame:
+    """Read a table from a parquet path or, for a ``jdbc:`` URL, a database table, with ``schema``.
+
+    For a database, ``jdbc`` takes ``table`` plus the options of
+    ``read_jdbc_table`` (partition column, bounds, partitions, properties).
+    """
+    if source.startswith("jdbc:"):
+        table = jdbc.pop("table")
+        return read_jdbc_table(spark, source, table, schema, **jdbc)
+    return conform(spark.read.parquet(source), schema)
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
