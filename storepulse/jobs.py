@@ -566,3 +566,35 @@ def target_proposal(spark: SparkSession, base_dir: str, year: int | None = None)
 
 def store_clustering(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     return planning.store_clustering(monthly_scorecard_history(spark, base_dir), k)
+
+
+# ---------------------------------------------------------------- reports over maintained state
+
+def merge_movement_batches(spark: SparkSession, base_dir: str, out_root: str,
+                           backfill_through: dt.date | None = None, block_size: int = 100_000) -> KeyedTable:
+    """Merge the movement extract into a keyed current-state table, one update day at a time."""
+    movements = Extracts(spark, base_dir).stock_movements
+    table = KeyedTable(spark, out_root, live.movement_block(block_size), curation.merge_movement_versions,
+                       {"return_days": live.return_day_summary})
+    done = set(table.committed_batches())
+    dated = movements.withColumnRenamed("updated_at", "loaded_at")
+    for key, seq, rows in order_load_batches(dated, backfill_through):
+        if key not in done:
+            table.merge_batch(key, rows.withColumnRenamed("loaded_at", "updated_at"), seq)
+    return table
+
+
+def scorecard_from_state(spark: SparkSession, base_dir: str, order_root: str, movement_root: str,
+                         start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
+                         store_ids: Iterable[int] | None = None, block_size: int = 100_000) -> DataFrame:
+    """The store scorecard read from maintained current-state tables instead of raw extracts.
+
+    ``order_root`` holds the order table kept by ``merge_order_batches`` and
+    ``movement_root`` the movement table kept by ``merge_movement_batches``;
+    their rows are already the latest versions (invalid ones included, as the
+    scorecard counts them), so no version shuffle runs.
+    """
+    orders = KeyedTable(spark, order_root, curation.order_block(block_size), curation.merge_order_versions).current()
+    movements = KeyedTable(spark, movement_root, live.movement_block(block_size), curation.merge_movement_versions).current()
+    x = Extracts(spark, base_dir)
+    return sales.scorecard_from_current(orders, movements, x.store_units, x.store_goals, start, end, store_ids)

@@ -94,3 +94,22 @@ def test_backfill_then_daily_batches_match(spark, tmp_path):
     _write_extracts(spark, folder, CURRENT, ARCHIVE)
     final = jobs.order_upsert(spark, folder, out_root=str(tmp_path / "state"), daily_days=2)
     assert _rows(final) == _rows(jobs.ingest_orders(spark, folder))
+
+
+def test_scorecard_from_maintained_state_equals_raw(spark, tmp_path):
+    folder = str(tmp_path / "extracts")
+    current = CURRENT + [(3, 30, "2024-01-03 00:00:00", 9.00, "MA", "VM", "2024-01-03 01:00:00")]
+    _write_extracts(spark, folder, current, ARCHIVE)
+    moves = [(1, "2024-01-02 00:00:00", 3.00, "DC", "CL", "N", 7, "2024-01-02 05:00:00"),
+             (1, "2024-01-02 00:00:00", 3.00, "DC", "CA", "N", 7, "2024-01-04 05:00:00"),
+             (2, "2024-01-03 00:00:00", 4.00, "DC", "CL", "N", 8, "2024-01-03 05:00:00")]
+    b.movements(spark, moves).write.parquet(os.path.join(folder, "stock_movements.parquet"))
+    b.stores(spark, [(1, "One"), (2, "Two")]).write.parquet(os.path.join(folder, "store_units.parquet"))
+    b.goals(spark, [(1, "2024-01-01", 20, 30, 5)]).write.parquet(os.path.join(folder, "store_goals.parquet"))
+    order_root, movement_root = str(tmp_path / "orders"), str(tmp_path / "movements")
+    jobs.merge_order_batches(spark, folder, order_root)
+    jobs.merge_movement_batches(spark, folder, movement_root)
+    start, end = dt.date(2024, 1, 1), dt.date(2024, 1, 3)
+    from_state = jobs.scorecard_from_state(spark, folder, order_root, movement_root, start, end)
+    raw = jobs.store_scorecard(spark, folder, start, end)
+    assert _rows(from_state) == _rows(raw) and raw.count() >= 2
