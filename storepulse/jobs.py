@@ -598,3 +598,18 @@ def scorecard_from_state(spark: SparkSession, base_dir: str, order_root: str, mo
     movements = KeyedTable(spark, movement_root, live.movement_block(block_size), curation.merge_movement_versions).current()
     x = Extracts(spark, base_dir)
     return sales.scorecard_from_current(orders, movements, x.store_units, x.store_goals, start, end, store_ids)
+
+
+# ---------------------------------------------------------------- further reports
+
+# Default year of the year-to-date attainment report.
+DEFAULT_YEAR = 2024
+
+
+def closed_store_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    x = Extracts(spark, base_dir)
+    return audits.closed_store_sales(x.order_current, x.order_archive, x.store_units)
+
+
+def year_to_date_attainment(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    return history.year_to_date_attainment(monthly_scorecard_history(spark, base_dir), year)

@@ -9,6 +9,7 @@ from storepulse.functions.codes import is_sale
 from storepulse.functions.dates import month_start
 from storepulse.operators.versions import current_orders
 from storepulse.plans.curation import tagged_orders
+from storepulse.plans.sales import all_current_sales
 
 
 def order_overlap_audit(current: DataFrame, archive: DataFrame) -> DataFrame:
@@ -186,3 +187,28 @@ FROM """ + _BOTH_LATEST + """
 WHERE issued_at IS NOT NULL
 GROUP BY ALL
 """
+
+
+def closed_store_sales(current: DataFrame, archive: DataFrame, stores: DataFrame) -> DataFrame:
+    """Current sales dated after their store's closing day or before its opening day."""
+    sales = all_current_sales(current, archive).where(F.col("issued_at").isNotNull())
+    dims = stores.select("store_id", "opened_on", "closed_on")
+    day = F.to_date("issued_at")
+    issue = F.when(day > F.col("closed_on"), F.lit("after_closing")).when(day < F.col("opened_on"), F.lit("before_opening"))
+    flagged = sales.join(dims, "store_id").withColumn("issue", issue).where(F.col("issue").isNotNull())
+    return flagged.select("source", "store_id", "order_id", "issued_at", "amount", "opened_on", "closed_on", "issue")
+
+
+CLOSED_STORE_SALES_SQL = """
+SELECT s.source, CAST(s.store_id AS INTEGER) AS store_id, s.order_id, s.issued_at, s.amount, u.opened_on, u.closed_on,
+       CASE WHEN CAST(s.issued_at AS DATE) > u.closed_on THEN 'after_closing' ELSE 'before_opening' END AS issue
+FROM (SELECT * FROM (
+        SELECT 'current' AS source, *, row_number() OVER (PARTITION BY store_id, order_id ORDER BY loaded_at DESC) AS rn
+        FROM order_current
+        UNION ALL
+        SELECT 'archive' AS source, *, row_number() OVER (PARTITION BY store_id, order_id ORDER BY loaded_at DESC) AS rn
+        FROM order_archive)
+      WHERE rn = 1 AND status = 'MA' AND nature = 'VM' AND issued_at IS NOT NULL) s
+JOIN store_units u ON u.store_id = s.store_id
+WHERE CAST(s.issued_at AS DATE) > u.closed_on OR CAST(s.issued_at AS DATE) < u.opened_on
+"""

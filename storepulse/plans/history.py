@@ -467,3 +467,36 @@ SELECT CAST(s.store_id AS INTEGER) AS store_id, s.month,
 FROM s LEFT JOIN """ + _GOALS + """ g ON g.store_id = s.store_id AND g.month = s.month
 WHERE g.value_sets IS NULL OR g.value_sets > 1
 """
+
+
+def year_to_date_attainment(history: DataFrame, year: int) -> DataFrame:
+    """Per store: the year's net sales and, over its months with a usable target, net against target."""
+    rows = history.where(F.year("month") == F.lit(year))
+    targeted = F.col("target").isNotNull()
+    per_store = rows.groupBy("store_id").agg(
+        F.count(F.lit(1)).cast("int").alias("months"),
+        F.sum("net_sales").cast("decimal(38,2)").alias("net_sales"),
+        F.count(F.when(targeted, F.lit(1))).cast("int").alias("months_with_target"),
+        F.sum(F.when(targeted, F.col("net_sales"))).cast("decimal(38,2)").alias("targeted_net"),
+        F.sum("target").cast("decimal(38,2)").alias("target"),
+        F.count(F.when(F.col("band").isin("target_met", "stretch_met"), F.lit(1))).cast("int").alias("months_met"),
+    )
+    return per_store.select(
+        "store_id", F.lit(year).alias("year"), "months", "net_sales", "months_with_target", "targeted_net", "target",
+        "months_met", safe_ratio("targeted_net", "target").alias("attainment"),
+    )
+
+
+YEAR_TO_DATE_ATTAINMENT_SQL = """
+WITH h AS (""" + MONTHLY_SCORECARD_HISTORY_SQL + """)
+SELECT store_id, CAST({year} AS INTEGER) AS year, CAST(count(*) AS INTEGER) AS months,
+       CAST(sum(net_sales) AS DECIMAL(38,2)) AS net_sales,
+       CAST(count(*) FILTER (WHERE target IS NOT NULL) AS INTEGER) AS months_with_target,
+       CAST(sum(net_sales) FILTER (WHERE target IS NOT NULL) AS DECIMAL(38,2)) AS targeted_net,
+       CAST(sum(target) AS DECIMAL(38,2)) AS target,
+       CAST(count(*) FILTER (WHERE band IN ('target_met', 'stretch_met')) AS INTEGER) AS months_met,
+       CASE WHEN sum(target) > 0
+            THEN CAST(sum(net_sales) FILTER (WHERE target IS NOT NULL) AS DOUBLE) / CAST(sum(target) AS DOUBLE) END AS attainment
+FROM h WHERE year(month) = {year}
+GROUP BY store_id
+"""
