@@ -47,11 +47,16 @@ def period_bounds(start: dt.date, end: dt.date) -> tuple[dt.datetime, dt.datetim
     return day_end_bound(start), day_end_bound(end)
 
 
+def ntz_literal(value) -> Column:
+    """A timestamp_ntz literal built from text, so no time zone shifts it."""
+    return F.lit(as_timestamp(value).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def in_period(c, start: dt.date, end: dt.date) -> Column:
     """``start 00:00 <= c <= end 00:00`` on a timestamp_ntz column."""
     lo, hi = period_bounds(start, end)
     col = _col(c)
-    return (col >= F.lit(lo).cast("timestamp_ntz")) & (col <= F.lit(hi).cast("timestamp_ntz"))
+    return (col >= ntz_literal(lo)) & (col <= ntz_literal(hi))
 
 
 def in_month(c, day: dt.date) -> Column:

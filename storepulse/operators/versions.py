@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storepulse.functions.dates import ntz_literal
+
 
 def latest_version(df: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
     """Keep each key's row with the greatest ``stamp``."""
@@ -33,7 +35,7 @@ def current_movements(movements: DataFrame) -> DataFrame:
 
 def as_of_load(df: DataFrame, stamp: str, cutoff) -> DataFrame:
     """Only the rows extracted by ``cutoff``: the extract as it stood then."""
-    return df.where(F.col(stamp) <= F.lit(cutoff).cast("timestamp_ntz"))
+    return df.where(F.col(stamp) <= ntz_literal(cutoff))
 
 
 RANGE_BUCKETS = 1024

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.functions.dates import ntz_literal
 from storepulse.operators.prefix import max_before
 
 ALLOWED_LATENESS = dt.timedelta(hours=48)
@@ -30,7 +31,7 @@ def flag_late(
     """Add ``watermark`` (W), ``late`` and ``behind_hours`` (W minus event time, in hours)."""
     w = max_before(rows, load_col, event_col, "watermark")
     if carried is not None:
-        w = w.withColumn("watermark", F.greatest(F.col("watermark"), F.lit(carried).cast("timestamp_ntz")))
+        w = w.withColumn("watermark", F.greatest(F.col("watermark"), ntz_literal(carried)))
     tagged = rows.join(w, load_col, "left")
     limit = F.col("watermark") - F.lit(allowed)
     late = F.col(event_col).isNull() | F.coalesce(F.col(event_col) < limit, F.lit(False))

@@ -40,3 +40,29 @@ def test_band_needs_operands(spark):
 def test_safe_ratio(spark):
     df = spark.createDataFrame([(1, 2), (1, 0), (1, -1), (None, 2)], "a int, b int")
     assert [r[0] for r in df.select(safe_ratio("a", "b")).collect()] == [0.5, None, None, None]
+
+
+def test_period_bounds_ignore_time_zones(spark):
+    import datetime as dt
+    import os
+    import time
+
+    from storepulse.functions.dates import in_period
+
+    rows = [(dt.datetime(2024, 3, 1, 0, 0),), (dt.datetime(2024, 2, 29, 23, 59),), (dt.datetime(2024, 3, 31, 0, 0),),
+            (dt.datetime(2024, 3, 31, 0, 0, 1),)]
+    df = spark.createDataFrame(rows, "t timestamp_ntz")
+    before_tz, before_session = os.environ.get("TZ"), spark.conf.get("spark.sql.session.timeZone")
+    try:
+        os.environ["TZ"] = "Asia/Tokyo"
+        time.tzset()
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        kept = [r["t"] for r in df.where(in_period("t", dt.date(2024, 3, 1), dt.date(2024, 3, 31))).collect()]
+    finally:
+        if before_tz is None:
+            os.environ.pop("TZ", None)
+        else:
+            os.environ["TZ"] = before_tz
+        time.tzset()
+        spark.conf.set("spark.sql.session.timeZone", before_session)
+    assert sorted(kept) == [dt.datetime(2024, 3, 1, 0, 0), dt.datetime(2024, 3, 31, 0, 0)]
