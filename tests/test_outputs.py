@@ -113,3 +113,21 @@ def test_scorecard_from_maintained_state_equals_raw(spark, tmp_path):
     from_state = jobs.scorecard_from_state(spark, folder, order_root, movement_root, start, end)
     raw = jobs.store_scorecard(spark, folder, start, end)
     assert _rows(from_state) == _rows(raw) and raw.count() >= 2
+
+
+def test_publishing_jobs_write_what_the_reports_return(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "sf0.001")
+    root = str(tmp_path / "published")
+    jobs.write_store_scorecard(spark, base, root)
+    jobs.write_store_scorecard(spark, base, root)
+    card = sinks.read_published(spark, root, "scorecard", jobs.period_key(jobs.DEFAULT_START, jobs.DEFAULT_END))
+    assert _rows(card) == _rows(jobs.store_scorecard(spark, base))
+    jobs.publish_order_ingest(spark, base, root)
+    assert _rows(sinks.read_published(spark, root, "curated_orders")) == _rows(jobs.ingest_orders(spark, base))
+    assert sinks.read_published(spark, root, "order_quarantine").count() == jobs.order_quarantine(spark, base).count()
+    jobs.publish_ledger_ingest(spark, base, root)
+    assert _rows(sinks.read_published(spark, root, "ledger")) == _rows(jobs.ledger_ingest(spark, base))
+    jobs.publish_reference_tables(spark, base, root)
+    assert _rows(sinks.read_published(spark, root, "goals")) == _rows(jobs.goal_normalization(spark, base))
+    assert _rows(sinks.read_published(spark, root, "grants")) == _rows(jobs.user_access_snapshot(spark, base))
+    assert _rows(sinks.read_published(spark, root, "movements")) == _rows(jobs.movement_current_state(spark, base))
