@@ -76,6 +76,10 @@ def target_gauges(spark: SparkSession, base_dir: str, start: dt.date = DEFAULT_S
     return dashboard.target_gauges(store_scorecard(spark, base_dir, start, end, store_ids))
 
 
+def currency_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.currency_labels(Extracts(spark, base_dir).order_current)
+
+
 def combined_sales(spark: SparkSession, base_dir: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
                    store_ids: Iterable[int] | None = None) -> DataFrame:
     x = Extracts(spark, base_dir)

@@ -56,6 +56,11 @@ def oracle_sql() -> dict[str, str]:
         "store_net_sales": period_sql(sales.STORE_NET_SALES_SQL, start, end),
         "month_targets": period_sql(sales.MONTH_TARGETS_SQL, start, end),
         "stores_without_sales": period_sql(sales.STORES_WITHOUT_SALES_SQL, start, end),
+        "scorecard_restatement": sales.SCORECARD_RESTATEMENT_SQL.format(
+            early=sales.as_of_sql(period_sql(sales.STORE_NET_SALES_SQL, start, end), jobs.DEFAULT_CUTOFF.isoformat(sep=" ")),
+            late=sales.as_of_sql(period_sql(sales.STORE_NET_SALES_SQL, start, end), jobs.DEFAULT_LATE_CUTOFF.isoformat(sep=" ")),
+        ),
+        "currency_labels": dashboard.CURRENCY_LABELS_SQL,
         "ledger_long": ledger.LEDGER_LONG_SQL,
         "scenario_sales": ledger.SCENARIO_SALES_SQL.format(fiscal_year="2023"),
         "monthly_scenario_series": ledger.MONTHLY_SCENARIO_SERIES_SQL.format(fiscal_year="2023", business_unit="Software"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.measures import attainment_band, axis_max
 from storepulse.functions.money import brl_label, caption, gauge_label
 from storepulse.operators.ordering import key_order, ranking_columns
+from storepulse.operators.versions import current_orders
 
 
 
@@ -137,3 +138,20 @@ SELECT store_id, store_name, net_sales, target, stretch_target,
        'Big Meta: R$ ' || translate(format('{{:,.2f}}', CAST(stretch_target AS DOUBLE)), ',.', '.,') AS stretch_caption
 FROM sc ORDER BY store_id
 """
+
+
+def currency_labels(current: DataFrame) -> DataFrame:
+    """Both label styles for the amount of every order's latest-loaded row in the live table."""
+    latest = current_orders(current.select("store_id", "order_id", "amount", "loaded_at"))
+    return latest.select(
+        "store_id", "order_id", "amount", brl_label("amount").alias("brl_label"), gauge_label("amount").alias("gauge_label")
+    )
+
+
+CURRENCY_LABELS_SQL = """
+SELECT CAST(store_id AS INTEGER) AS store_id, order_id, amount,
+       'R$ ' || translate(format('{:,.2f}', CAST(amount AS DOUBLE)), ',.', '.,') AS brl_label,
+       'R$' || format('{:,.2f}', CAST(amount AS DOUBLE)) AS gauge_label
+FROM (SELECT *, row_number() OVER (PARTITION BY store_id, order_id ORDER BY loaded_at DESC) AS rn FROM order_current)
+WHERE rn = 1
+"""

@@ -361,3 +361,26 @@ SELECT CAST(c.store_id AS INTEGER) AS store_id,
 FROM cands c LEFT JOIN rets r ON r.store_id = c.store_id LEFT JOIN goals g ON g.store_id = c.store_id
 WHERE c.store_id NOT IN (SELECT store_id FROM sales)
 """
+
+
+def as_of_sql(statement: str, cutoff) -> str:
+    """``statement`` over only the extract rows loaded by ``cutoff`` (a timestamp literal text)."""
+    limits = {
+        "order_current": f"(SELECT * FROM order_current WHERE loaded_at <= TIMESTAMP '{cutoff}')",
+        "order_archive": f"(SELECT * FROM order_archive WHERE loaded_at <= TIMESTAMP '{cutoff}')",
+        "stock_movements": f"(SELECT * FROM stock_movements WHERE updated_at <= TIMESTAMP '{cutoff}')",
+    }
+    for table, limited in limits.items():
+        statement = statement.replace(f"FROM {table}\n", f"FROM {limited}\n").replace(f"FROM {table})", f"FROM {limited})")
+    return statement
+
+
+SCORECARD_RESTATEMENT_SQL = """
+WITH e AS ({early}), l AS ({late})
+SELECT CAST(coalesce(e.store_id, l.store_id) AS INTEGER) AS store_id,
+       CAST(coalesce(e.order_count, 0) AS BIGINT) AS early_orders, CAST(coalesce(l.order_count, 0) AS BIGINT) AS late_orders,
+       CAST(CASE WHEN e.store_id IS NULL THEN 0 ELSE e.net_sales END AS DECIMAL(29,2)) AS early_net,
+       CAST(CASE WHEN l.store_id IS NULL THEN 0 ELSE l.net_sales END AS DECIMAL(29,2)) AS late_net,
+       CAST(coalesce(l.net_sales, 0) - coalesce(e.net_sales, 0) AS DECIMAL(30,2)) AS net_change
+FROM e FULL OUTER JOIN l ON l.store_id = e.store_id
+"""
