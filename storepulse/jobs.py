@@ -15,16 +15,16 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.functions.codes import order_rejection
 from storepulse.operators.filters import month_to_date
 from storepulse.operators.versions import as_of_load
 from storepulse.plans import access, approx, audits, curation, dashboard, history, ledger, planning, sales
-from storepulse.functions.codes import order_rejection
 from storepulse.session import shared_dir
 from storepulse.sources import sinks
 from storepulse.sources.extracts import Extracts
 from storepulse.sources.schemas import EXTRACTS
-from storepulse.streaming import live
 from storepulse.sources.sinks import KeyedTable
+from storepulse.streaming import live
 
 # Default report period: one full month of the live table.
 DEFAULT_START = dt.date(2024, 8, 1)
@@ -47,61 +47,73 @@ def _scorecard(x: Extracts, start, end, store_ids, cutoff=None) -> DataFrame:
 
 def store_scorecard(spark: SparkSession, base_dir: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
                     store_ids: Iterable[int] | None = None) -> DataFrame:
+    """Per-store orders and net sales of a period beside the targets of its first month."""
     return _scorecard(Extracts(spark, base_dir), start, end, store_ids)
 
 
 def month_to_date_scorecard(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                             store_ids: Iterable[int] | None = None) -> DataFrame:
+    """The scorecard from the first of ``as_of``'s month through ``as_of`` (the dashboard's default period)."""
     start, end = month_to_date(as_of)
     return _scorecard(Extracts(spark, base_dir), start, end, store_ids)
 
 
 def scorecard_as_of_load(spark: SparkSession, base_dir: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
                          store_ids: Iterable[int] | None = None, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """The scorecard as it stood at ``cutoff``: only rows extracted by then count."""
     return _scorecard(Extracts(spark, base_dir), start, end, store_ids, cutoff)
 
 
 def company_headline(spark: SparkSession, base_dir: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
                      store_ids: Iterable[int] | None = None) -> DataFrame:
+    """One row: company net sales, target and stretch totals with their labels and caption."""
     return dashboard.company_headline(store_scorecard(spark, base_dir, start, end, store_ids))
 
 
 def store_leaderboard(spark: SparkSession, base_dir: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
                       store_ids: Iterable[int] | None = None) -> DataFrame:
+    """Scorecard rows ranked by net sales with labels and shares of the period maxima."""
     return dashboard.store_leaderboard(store_scorecard(spark, base_dir, start, end, store_ids))
 
 
 def target_gauges(spark: SparkSession, base_dir: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
                   store_ids: Iterable[int] | None = None) -> DataFrame:
+    """Per-store gauge data: values, axis end, attainment band and labels."""
     return dashboard.target_gauges(store_scorecard(spark, base_dir, start, end, store_ids))
 
 
 def currency_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Brazilian and gauge currency labels for every live order's current amount."""
     return dashboard.currency_labels(Extracts(spark, base_dir).order_current)
 
 
 def combined_sales(spark: SparkSession, base_dir: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
                    store_ids: Iterable[int] | None = None) -> DataFrame:
+    """Qualifying sales of a period from both order tables, one row per table and order."""
     x = Extracts(spark, base_dir)
     return sales.combined_sales(x.order_current, x.order_archive, start, end, store_ids)
 
 
 def store_returns(spark: SparkSession, base_dir: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
+    """Closed customer returns of a period per store."""
     return sales.store_returns(Extracts(spark, base_dir).stock_movements, start, end)
 
 
 def store_net_sales(spark: SparkSession, base_dir: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
                     store_ids: Iterable[int] | None = None) -> DataFrame:
+    """Per-store sales, returns and net of a period, without targets."""
     x = Extracts(spark, base_dir)
     return sales.store_net_sales(x.order_current, x.order_archive, x.stock_movements, x.store_units, start, end, store_ids)
 
 
 def month_targets(spark: SparkSession, base_dir: str, day: dt.date = DEFAULT_START) -> DataFrame:
+    """Goal rows dated in ``day``'s month, repeats kept."""
     return sales.month_targets(Extracts(spark, base_dir).store_goals, day)
 
 
 def stores_without_sales(spark: SparkSession, base_dir: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
                          store_ids: Iterable[int] | None = None) -> DataFrame:
+    """Stores with a return or goal in the period but no sale, which the scorecard omits."""
     x = Extracts(spark, base_dir)
     return sales.stores_without_sales(x.order_current, x.order_archive, x.stock_movements, x.store_goals, start, end, store_ids)
 
@@ -109,6 +121,7 @@ def stores_without_sales(spark: SparkSession, base_dir: str, start: dt.date = DE
 def scorecard_restatement(spark: SparkSession, base_dir: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
                           store_ids: Iterable[int] | None = None, early: dt.datetime = DEFAULT_CUTOFF,
                           late: dt.datetime = DEFAULT_LATE_CUTOFF) -> DataFrame:
+    """How each store's period net changed between two extraction times."""
     x = Extracts(spark, base_dir)
 
     def net_at(cutoff):
@@ -129,51 +142,63 @@ def _ledger(spark, base_dir):
 
 
 def scenario_sales(spark: SparkSession, base_dir: str, fiscal_year: str = "2023") -> DataFrame:
+    """Yearly ledger sales per scenario and business unit."""
     return ledger.scenario_sales(_ledger(spark, base_dir), fiscal_year)
 
 
 def monthly_scenario_series(spark: SparkSession, base_dir: str, fiscal_year: str = "2023",
                             business_unit: str = "Software") -> DataFrame:
+    """Unaggregated monthly sales cells of one business unit and year, per scenario."""
     return ledger.monthly_scenario_series(_ledger(spark, base_dir), fiscal_year, business_unit)
 
 
 def yearly_account_actuals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sum of absolute monthly actuals per account (except Sales) and year."""
     return ledger.yearly_account_actuals(_ledger(spark, base_dir))
 
 
 def ledger_long(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ledger as one row per booked month cell."""
     return ledger.ledger_long(_ledger(spark, base_dir))
 
 
 def ledger_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Standard ledger rows (the quarantined ones are published by ``publish_ledger_ingest``)."""
     return ledger.ledger_ingest(_ledger(spark, base_dir))[0]
 
 
 def ledger_scenario_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actuals beside budget and forecast per year, unit and account, with variances."""
     return ledger.ledger_scenario_pivot(_ledger(spark, base_dir))
 
 
 def ledger_quarterly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger amounts per calendar quarter."""
     return ledger.ledger_quarterly_totals(_ledger(spark, base_dir))
 
 
 def ledger_monthly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger amounts per year, scenario, account and month."""
     return ledger.ledger_monthly_totals(_ledger(spark, base_dir))
 
 
 def ledger_ytd_cumulative(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year-to-date running ledger totals, month by month."""
     return ledger.ledger_ytd_cumulative(_ledger(spark, base_dir))
 
 
 def ledger_missing_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unbooked month cells per ledger line."""
     return ledger.ledger_missing_cells(_ledger(spark, base_dir))
 
 
 def ledger_duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger lines booked more than once, split into exact repeats and differing rows."""
     return ledger.ledger_duplicate_keys(_ledger(spark, base_dir))
 
 
 def ledger_account_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each account's share of its business unit's absolute booked volume."""
     return ledger.ledger_account_share(_ledger(spark, base_dir))
 
 
@@ -185,32 +210,38 @@ DEFAULT_LOGIN_USER = 1
 
 def entitled_users(spark: SparkSession, base_dir: str, menu_item: str = access.DAILY_SALES_REPORT,
                    store_id: int = access.HEAD_OFFICE) -> DataFrame:
+    """Administrators holding ``menu_item`` at ``store_id``."""
     x = Extracts(spark, base_dir)
     return access.entitled_users(x.app_users, x.user_grants, menu_item, store_id)
 
 
 def login_entitlement(spark: SparkSession, base_dir: str, user_id: int = DEFAULT_LOGIN_USER,
                       menu_item: str = access.DAILY_SALES_REPORT, store_id: int = access.HEAD_OFFICE) -> DataFrame:
+    """One row telling whether ``user_id`` may open the dashboard."""
     x = Extracts(spark, base_dir)
     return access.login_entitlement(x.app_users, x.user_grants, user_id, menu_item, store_id)
 
 
 def user_access_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct grant with its user's name and admin flag."""
     x = Extracts(spark, base_dir)
     return access.user_access_snapshot(x.app_users, x.user_grants)
 
 
 def dangling_grants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grants naming users missing from the user table."""
     x = Extracts(spark, base_dir)
     return access.dangling_grants(x.app_users, x.user_grants)
 
 
 def users_without_grants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users holding no grant at all."""
     x = Extracts(spark, base_dir)
     return access.users_without_grants(x.app_users, x.user_grants)
 
 
 def grant_coverage_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holders, administrators and unknown users per menu item and store."""
     x = Extracts(spark, base_dir)
     return access.grant_coverage_matrix(x.app_users, x.user_grants)
 
@@ -218,55 +249,66 @@ def grant_coverage_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- curation and audits
 
 def ingest_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curated current-state orders of both extracts, invalid latest versions left out."""
     x = Extracts(spark, base_dir)
     return curation.ingest_orders(x.order_current, x.order_archive)
 
 
 def order_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order extract row that breaks a validation rule, with the first rule."""
     x = Extracts(spark, base_dir)
     return curation.order_quarantine(x.order_current, x.order_archive)
 
 
 def movement_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest version of every movement document with the closed-return flag."""
     return curation.movement_current_state(Extracts(spark, base_dir).stock_movements)
 
 
 def goal_normalization(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One goal row per store and month, conflicting goals flagged."""
     return curation.goal_normalization(Extracts(spark, base_dir).store_goals)
 
 
 def order_overlap_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders current in both tables and whether the two copies agree."""
     x = Extracts(spark, base_dir)
     return audits.order_overlap_audit(x.order_current, x.order_archive)
 
 
 def repeated_row_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact repeated rows per extract."""
     x = Extracts(spark, base_dir)
     names = ["order_current", "order_archive", "stock_movements", "user_grants", "finance_ledger"]
     return audits.repeated_row_audit({n: getattr(x, n) for n in names})
 
 
 def late_arrival_report(spark: SparkSession, base_dir: str, lag_days: float = 3) -> DataFrame:
+    """Order rows loaded more than ``lag_days`` after issue, per store and issue month."""
     x = Extracts(spark, base_dir)
     return audits.late_arrival_report(x.order_current, x.order_archive, lag_days)
 
 
 def orphan_store_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders booked to store ids missing from the store table."""
     x = Extracts(spark, base_dir)
     return audits.orphan_store_sales(x.order_current, x.order_archive, x.store_units)
 
 
 def reversed_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders once extracted as sales whose latest version is not a sale."""
     x = Extracts(spark, base_dir)
     return audits.reversed_sales(x.order_current, x.order_archive)
 
 
 def status_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current orders per store, month and status and nature codes as stored."""
     x = Extracts(spark, base_dir)
     return audits.status_mix(x.order_current, x.order_archive)
 
 
 def missing_goals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store-months with sales but no usable target."""
     x = Extracts(spark, base_dir)
     return history.missing_goals(x.order_current, x.order_archive, x.store_goals)
 
@@ -274,86 +316,104 @@ def missing_goals(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- history
 
 def daily_store_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales per store and calendar day over the whole history."""
     x = Extracts(spark, base_dir)
     return history.daily_store_sales(x.order_current, x.order_archive)
 
 
 def company_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Company sales, returns and net per calendar day."""
     x = Extracts(spark, base_dir)
     return history.company_daily_totals(x.order_current, x.order_archive, x.stock_movements)
 
 
 def monthly_scorecard_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales, returns, net, targets and attainment per store and month."""
     x = Extracts(spark, base_dir)
     return history.monthly_scorecard_history(x.order_current, x.order_archive, x.stock_movements, x.store_goals)
 
 
 def target_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Longest and current runs of months meeting the target, per store."""
     return history.target_streaks(monthly_scorecard_history(spark, base_dir))
 
 
 def average_ticket_vs_target(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average order value per store and month against the ticket target."""
     x = Extracts(spark, base_dir)
     return history.average_ticket_vs_target(x.order_current, x.order_archive, x.store_goals)
 
 
 def store_month_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each store's rank by net sales within its month."""
     return history.store_month_rank(monthly_scorecard_history(spark, base_dir))
 
 
 def month_over_month_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net sales against the previous calendar month."""
     return history.month_over_month_growth(monthly_scorecard_history(spark, base_dir))
 
 
 def year_over_year_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net sales against the same month a year earlier."""
     return history.year_over_year_growth(monthly_scorecard_history(spark, base_dir))
 
 
 def month_to_date_running(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-to-date net and orders per store and day."""
     x = Extracts(spark, base_dir)
     return history.month_to_date_running(x.order_current, x.order_archive, x.stock_movements)
 
 
 def trailing_28_day_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gross sales, orders and active days over the 28 days ending each sale day."""
     return history.trailing_28_day_sales(daily_store_sales(spark, base_dir))
 
 
 def returns_rate_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Returns as a share of gross sales per store and month."""
     return history.returns_rate_by_month(monthly_scorecard_history(spark, base_dir))
 
 
 def store_sales_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each store's share of company net sales per month."""
     return history.store_sales_share(monthly_scorecard_history(spark, base_dir))
 
 
 def weekday_hour_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales per store, weekday and hour of day."""
     x = Extracts(spark, base_dir)
     return history.weekday_hour_profile(x.order_current, x.order_archive)
 
 
 def large_order_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales above ten times their store's 99th percentile amount."""
     x = Extracts(spark, base_dir)
     return history.large_order_outliers(x.order_current, x.order_archive)
 
 
 def daily_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store days far from the store's typical day by a median/MAD score."""
     return history.daily_anomalies(daily_store_sales(spark, base_dir))
 
 
 # ---------------------------------------------------------------- approximations and sampling
 
 def approx_sale_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile sale amount per store and month."""
     x = Extracts(spark, base_dir)
     return approx.approx_sale_quantiles(x.order_current, x.order_archive)
 
 
 def approx_distinct_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct orders sold per store and month."""
     x = Extracts(spark, base_dir)
     return approx.approx_distinct_orders(x.order_current, x.order_archive)
 
 
 def audit_sample(spark: SparkSession, base_dir: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
                  k: int = 50, seed: int = 7) -> DataFrame:
+    """A repeatable random sample of up to ``k`` period sales per store."""
     x = Extracts(spark, base_dir)
     return approx.audit_sample(x.order_current, x.order_archive, start, end, k, seed)
 
@@ -518,16 +578,19 @@ def _run_live_orders(spark: SparkSession, base_dir: str, root: str) -> live.Live
 
 
 def streaming_daily_store_sales(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Run the live order stream and return per-store daily sales over its accepted rows."""
     root = root or _live_root(spark, "orders", base_dir)
     return live.daily_store_sales(_run_live_orders(spark, base_dir, root))
 
 
 def streaming_late_row_audit(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Run the live order stream and return the rows it ignored as late, per store and load day."""
     root = root or _live_root(spark, "orders", base_dir)
     return live.late_row_audit(_run_live_orders(spark, base_dir, root))
 
 
 def streaming_movement_state(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Run the movement stream into its keyed current-state table and return that state."""
     root = root or _live_root(spark, "movement_state", base_dir)
     movements = live.live_movements(spark, os.path.join(root, "movements"), lateness=False)
     movements.run(extract_stream(spark, base_dir, "stock_movements"), os.path.join(root, "movements_checkpoint"))
@@ -536,6 +599,7 @@ def streaming_movement_state(spark: SparkSession, base_dir: str, root: str | Non
 
 def streaming_month_to_date_scorecard(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                                       store_ids: Iterable[int] | None = None, root: str | None = None) -> DataFrame:
+    """Run the live order and movement streams and return the month-to-date scorecard over accepted rows."""
     root = root or _live_root(spark, "orders", base_dir)
     orders = _run_live_orders(spark, base_dir, root)
     movements = live.live_movements(spark, os.path.join(root, "movements"))
@@ -552,6 +616,7 @@ def streaming_month_to_date_scorecard(spark: SparkSession, base_dir: str, as_of:
 
 
 def streaming_order_dedup(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Run the live order stream through deduplication into a file sink and return what it wrote."""
     root = root or _live_root(spark, "order_dedup", base_dir)
     out = os.path.join(root, "orders")
     live.dedup_orders(spark, extract_stream(spark, base_dir, "order_current"), out, os.path.join(root, "checkpoint"))
@@ -561,14 +626,17 @@ def streaming_order_dedup(spark: SparkSession, base_dir: str, root: str | None =
 # ---------------------------------------------------------------- planning
 
 def sales_forecast(spark: SparkSession, base_dir: str, horizon: int = 6) -> DataFrame:
+    """Monthly net sales forecast per store for the next ``horizon`` months."""
     return planning.sales_forecast(monthly_scorecard_history(spark, base_dir), horizon)
 
 
 def target_proposal(spark: SparkSession, base_dir: str, year: int | None = None) -> DataFrame:
+    """Proposed monthly target and stretch target per store for a year."""
     return planning.target_proposal(monthly_scorecard_history(spark, base_dir), Extracts(spark, base_dir).store_goals, year)
 
 
 def store_clustering(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Stores grouped by seasonal profile and sales level."""
     return planning.store_clustering(monthly_scorecard_history(spark, base_dir), k)
 
 
@@ -611,9 +679,11 @@ DEFAULT_YEAR = 2024
 
 
 def closed_store_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales dated after their store closed or before it opened."""
     x = Extracts(spark, base_dir)
     return audits.closed_store_sales(x.order_current, x.order_archive, x.store_units)
 
 
 def year_to_date_attainment(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per store, a year's net sales against its summed monthly targets."""
     return history.year_to_date_attainment(monthly_scorecard_history(spark, base_dir), year)
