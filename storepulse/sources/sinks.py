@@ -23,6 +23,7 @@ import os
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +37,16 @@ MARKER_SCHEMA = T.StructType([
 ])
 
 
+def _read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """``read()``, or None when its path does not exist yet (nothing committed so far)."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return None
+        raise
+
+
 def _new_id() -> str:
     return uuid.uuid4().hex
 
@@ -124,10 +135,7 @@ class KeyedTable:
 
     def commits(self) -> DataFrame | None:
         """Commit markers: one row per (batch, touched block) and one with a null block per batch."""
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self._path("_commits"))
-        except Exception:
-            return None
+        return _read_if_present(lambda: self.spark.read.schema(COMMIT_SCHEMA).json(self._path("_commits")))
 
     def committed_batches(self) -> list[str]:
         """Keys of committed batches, oldest first (one small row per batch)."""
@@ -144,9 +152,8 @@ class KeyedTable:
         latest = commits.where(F.col("block").isNotNull()).groupBy("block").agg(
             F.max_by("version", "seq").alias("version")
         )
-        try:
-            data = self.spark.read.parquet(self._path(name))
-        except Exception:
+        data = _read_if_present(lambda: self.spark.read.parquet(self._path(name)))
+        if data is None:
             return None
         return data.join(latest, ["block", "version"], "left_semi").drop("version")
 
@@ -165,9 +172,8 @@ class KeyedTable:
         if commits is None:
             return None
         done = commits.where(F.col("block").isNull()).select("version", "seq")
-        try:
-            rows = self.spark.read.parquet(self._path(name))
-        except Exception:
+        rows = _read_if_present(lambda: self.spark.read.parquet(self._path(name)))
+        if rows is None:
             return None
         return rows.join(done, "version").drop("version")
 
