@@ -96,3 +96,29 @@ def test_audit_sample_counts_membership_and_repeatability(spark):
     assert sample.select("source", "order_id").distinct().count() == sample.count()
     assert sorted(map(tuple, sample.collect())) == sorted(map(tuple, again.collect()))
     assert sorted(map(tuple, sample.collect())) != sorted(map(tuple, other.collect()))
+
+
+def test_approx_quantiles_and_sample_on_odd_sample(spark, data_root):
+    base = os.path.join(data_root, "odd")
+    quantiles = jobs.approx_sale_quantiles(spark, base)
+    sales = jobs.combined_sales(spark, base, dt.date(1900, 1, 1), dt.date(2100, 1, 1)).where(F.col("amount").isNotNull())
+    sales = sales.withColumn("month", F.trunc(F.to_date("issued_at"), "month"))
+    checked = sales.join(quantiles, ["store_id", "month"]).groupBy("store_id", "month", "sales", "p50", "p90").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum((F.col("amount") <= F.col("p50")).cast("int")).alias("le50"),
+        F.sum((F.col("amount") < F.col("p50")).cast("int")).alias("lt50"),
+        F.sum((F.col("amount") <= F.col("p90")).cast("int")).alias("le90"),
+        F.sum((F.col("amount") < F.col("p90")).cast("int")).alias("lt90"),
+    ).collect()
+    assert len(checked) == quantiles.count()
+    for r in checked:
+        assert r["n"] == r["sales"]
+        assert r["le50"] >= 0.49 * r["n"] and r["lt50"] <= 0.51 * r["n"]
+        assert r["le90"] >= 0.89 * r["n"] and r["lt90"] <= 0.91 * r["n"]
+    start, end = jobs.DEFAULT_START, jobs.DEFAULT_END
+    sample = jobs.audit_sample(spark, base, start, end, k=3)
+    population = jobs.combined_sales(spark, base, start, end)
+    sizes = {r["store_id"]: r["count"] for r in population.groupBy("store_id").count().collect()}
+    got = {r["store_id"]: r["count"] for r in sample.groupBy("store_id").count().collect()}
+    assert got == {s: min(3, n) for s, n in sizes.items()}
+    assert sample.exceptAll(population).count() == 0
