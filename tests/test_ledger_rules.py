@@ -2,6 +2,9 @@
 
 from decimal import Decimal
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from storepulse.plans import ledger
 from tests import builders as b
 
@@ -71,3 +74,19 @@ def test_ytd_and_quarters(spark):
     assert ytd[:3] == [(1, Decimal("1.00")), (3, Decimal("4.00")), (4, Decimal("8.00"))]
     quarters = {r["quarter"]: (r["amount"], r["cells"]) for r in ledger.ledger_quarterly_totals(lg).collect()}
     assert quarters == {1: (Decimal("4.00"), 2), 2: (Decimal("4.00"), 1), 3: (Decimal("24.00"), 3), 4: (Decimal("33.00"), 3)}
+
+
+CELL = st.one_of(st.none(), st.integers(-10_000, 10_000))
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.lists(CELL, min_size=12, max_size=12), min_size=1, max_size=8))
+def test_unpivot_preserves_totals(spark, months):
+    rows = [("2023", "Actuals", "U", "Rent" if i % 2 else "Sales", "C", cells) for i, cells in enumerate(months)]
+    lg = b.ledger(spark, rows)
+    long = ledger.ledger_long(lg).collect()
+    booked = [v for cells in months for v in cells if v is not None]
+    assert len(long) == len(booked)
+    assert sum((r["amount"] for r in long), Decimal(0)) == sum((Decimal(v) for v in booked), Decimal(0))
+    totals = ledger.ledger_quarterly_totals(lg).collect()
+    assert sum((r["amount"] for r in totals), Decimal(0)) == sum((Decimal(v) for v in booked), Decimal(0))
