@@ -672,6 +672,18 @@ def scorecard_from_state(spark: SparkSession, base_dir: str, order_root: str, mo
     return sales.scorecard_from_current(orders, movements, x.store_units, x.store_goals, start, end, store_ids)
 
 
+def monthly_history_from_state(spark: SparkSession, base_dir: str, order_root: str, movement_root: str,
+                               block_size: int = 100_000) -> DataFrame:
+    """The monthly store history read from maintained current-state tables (no version shuffle).
+
+    Its result feeds the same follow-on reports as ``monthly_scorecard_history``
+    (streaks, ranks, growth, shares, return rates, planning).
+    """
+    orders = KeyedTable(spark, order_root, curation.order_block(block_size), curation.merge_order_versions).current()
+    movements = KeyedTable(spark, movement_root, live.movement_block(block_size), curation.merge_movement_versions).current()
+    return history.monthly_history_from_current(orders, movements, Extracts(spark, base_dir).store_goals)
+
+
 # ---------------------------------------------------------------- further reports
 
 # Default year of the year-to-date attainment report.

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storepulse.functions.codes import is_return, is_sale
 from storepulse.functions.dates import month_start
 from storepulse.functions.measures import safe_ratio
 from storepulse.operators.quantiles import nearest_rank
@@ -72,10 +73,21 @@ def monthly_sales(current: DataFrame, archive: DataFrame) -> DataFrame:
 
 def monthly_scorecard_history(current: DataFrame, archive: DataFrame, movements: DataFrame, goals: DataFrame) -> DataFrame:
     """Sales, returns, net, target and attainment for every store and calendar month."""
-    sales = monthly_sales(current, archive).drop("priced_orders")
-    returns = dated_returns(movements).groupBy("store_id", month_start("documented_at").alias("month")).agg(
-        F.sum("amount").alias("returned_amount")
-    )
+    return monthly_history_from_current(all_current_sales(current, archive), current_returns(movements), goals)
+
+
+def monthly_history_from_current(sales_rows: DataFrame, return_rows: DataFrame, goals: DataFrame) -> DataFrame:
+    """The monthly history over rows that are already current (latest versions).
+
+    ``sales_rows`` may hold any current order rows (non-sales are skipped) and
+    ``return_rows`` any current movement documents (non-returns are skipped).
+    """
+    sales = sales_rows.where(is_sale() & F.col("issued_at").isNotNull()).groupBy(
+        "store_id", month_start("issued_at").alias("month")
+    ).agg(F.count(F.lit(1)).alias("order_count"), F.sum("amount").alias("gross_sales"))
+    returns = return_rows.where(is_return() & F.col("documented_at").isNotNull()).groupBy(
+        "store_id", month_start("documented_at").alias("month")
+    ).agg(F.sum("amount").alias("returned_amount"))
     goals_m = goal_normalization(goals).select("store_id", "month", "target", "stretch_target")
     joined = sales.join(returns, ["store_id", "month"], "full_outer").join(goals_m, ["store_id", "month"], "left")
     gross = F.coalesce("gross_sales", _zero()).cast("decimal(28,2)")

@@ -113,6 +113,8 @@ def test_scorecard_from_maintained_state_equals_raw(spark, tmp_path):
     from_state = jobs.scorecard_from_state(spark, folder, order_root, movement_root, start, end)
     raw = jobs.store_scorecard(spark, folder, start, end)
     assert _rows(from_state) == _rows(raw) and raw.count() >= 2
+    history_state = jobs.monthly_history_from_state(spark, folder, order_root, movement_root)
+    assert _rows(history_state) == _rows(jobs.monthly_scorecard_history(spark, folder))
 
 
 def test_publishing_jobs_write_what_the_reports_return(spark, data_root, tmp_path):
