@@ -66,3 +66,14 @@ def test_period_bounds_ignore_time_zones(spark):
         time.tzset()
         spark.conf.set("spark.sql.session.timeZone", before_session)
     assert sorted(kept) == [dt.datetime(2024, 3, 1, 0, 0), dt.datetime(2024, 3, 31, 0, 0)]
+
+
+def test_month_helpers(spark):
+    import datetime as dt
+
+    from storepulse.functions import month_key, month_start
+
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 17, 10, 5),), (None,)], "t timestamp_ntz")
+    rows = df.select(month_start("t").alias("m"), month_key("t").alias("k")).collect()
+    assert (rows[0]["m"], rows[0]["k"]) == (dt.date(2024, 3, 1), "032024")
+    assert (rows[1]["m"], rows[1]["k"]) == (None, None)
