@@ -7,6 +7,7 @@ import os
 import pytest
 
 from storepulse import jobs
+from storepulse.oracles import oracle_sql
 
 
 def plan_text(df) -> str:
@@ -28,18 +29,18 @@ def test_scorecard_pushes_store_list_and_prunes_columns(spark, data_root):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
-BATCH_QUERIES = [
-    "store_scorecard", "company_headline", "store_leaderboard", "target_gauges", "monthly_scorecard_history",
-    "target_streaks", "large_order_outliers", "daily_anomalies", "ledger_scenario_pivot", "ledger_ytd_cumulative",
-    "entitled_users", "login_entitlement", "ingest_orders", "reversed_sales", "approx_sale_quantiles",
-    "approx_distinct_orders", "audit_sample", "trailing_28_day_sales", "sales_forecast", "target_proposal",
-]
+STATEFUL = {"dashboard_refresh", "order_upsert"}
+BATCH_QUERIES = sorted(
+    {n for n in oracle_sql() if not n.startswith("streaming_") and n not in STATEFUL}
+    | {"approx_sale_quantiles", "approx_distinct_orders", "audit_sample", "sales_forecast", "target_proposal"}
+)
 
 
 @pytest.mark.parametrize("name", BATCH_QUERIES)
 def test_no_python_in_the_plan(spark, data_root, name):
     text = plan_text(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.01")))
-    for node in ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "CartesianProduct"]:
+    for node in ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "CartesianProduct",
+                 "BroadcastNestedLoopJoin"]:
         assert node not in text, f"{name} plan has {node}"
 
 
