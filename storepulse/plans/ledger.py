@@ -61,7 +61,7 @@ def yearly_account_actuals(ledger: DataFrame) -> DataFrame:
 def ledger_rejection():
     """The first rule a ledger row breaks, or null when it is standard."""
     return (
-        F.when(~F.coalesce(F.col("fiscal_year").rlike("^[0-9]{4}$"), F.lit(False)), F.lit("bad_year"))
+        F.when(~F.coalesce(F.col("fiscal_year").rlike(r"^[0-9]{4}\z"), F.lit(False)), F.lit("bad_year"))
         .when(~F.coalesce(F.col("scenario").isin(*SCENARIOS), F.lit(False)), F.lit("bad_scenario"))
         .when(F.col("business_unit").isNull(), F.lit("null_business_unit"))
     )

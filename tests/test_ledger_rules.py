@@ -44,11 +44,12 @@ def test_ingest_quarantine_reasons(spark):
         (" 2023", "ACTUALS", None, "Sales", "CC1", [1] * 12),
         ("2023", "ACTUALS", None, "Sales", "CC1", [1] * 12),
         ("2023", "Budget", None, "Sales", "CC1", [1] * 12),
+        ("2023\n", "Budget", "Software", "Sales", "CC1", [1] * 12),
     ]
     valid, quarantine = ledger.ledger_ingest(b.ledger(spark, rows))
     assert valid.count() == 1
     assert sorted(r["reason"] for r in quarantine.collect()) == [
-        "bad_scenario", "bad_year", "bad_year", "null_business_unit"]
+        "bad_scenario", "bad_year", "bad_year", "bad_year", "null_business_unit"]
 
 
 def test_missing_cells_and_duplicates(spark):
