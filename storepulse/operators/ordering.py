@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 
 def report_order(scorecard: DataFrame) -> DataFrame:
-    """Net sales ascending with nulls last, then store descending (target values break ties)."""
-    return scorecard.orderBy(
+    """Net sales ascending with nulls last, then store descending (target values break ties).
+
+    A scorecard has one row per store and target set, so it is gathered into
+    one partition and sorted there, which spares the sampling pass a
+    distributed sort runs first.
+    """
+    return scorecard.repartition(1).orderBy(
         F.col("net_sales").asc_nulls_last(),
         F.col("store_id").desc(),
         F.col("target").asc_nulls_last(),
