@@ -485,10 +485,10 @@ def publish_ledger_ingest(spark: SparkSession, base_dir: str, out_root: str) ->
     return sinks.publish(spark, out_root, "ledger", {"ledger": valid, "ledger_quarantine": quarantine})
 
 
-def publish_reference_tables(spark: SparkSession, base_dir: str, out_root: str) -> str:
+def publish_dimension_tables(spark: SparkSession, base_dir: str, out_root: str) -> str:
     """Publish the normalized goals, the grant snapshot and the movement current state."""
     x = Extracts(spark, base_dir)
-    return sinks.publish(spark, out_root, "reference", {
+    return sinks.publish(spark, out_root, "dimensions", {
         "goals": curation.goal_normalization(x.store_goals),
         "grants": access.user_access_snapshot(x.app_users, x.user_grants),
         "movements": curation.movement_current_state(x.stock_movements),

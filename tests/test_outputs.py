@@ -129,7 +129,7 @@ def test_publishing_jobs_write_what_the_reports_return(spark, data_root, tmp_pat
     assert sinks.read_published(spark, root, "order_quarantine").count() == jobs.order_quarantine(spark, base).count()
     jobs.publish_ledger_ingest(spark, base, root)
     assert _rows(sinks.read_published(spark, root, "ledger")) == _rows(jobs.ledger_ingest(spark, base))
-    jobs.publish_reference_tables(spark, base, root)
+    jobs.publish_dimension_tables(spark, base, root)
     assert _rows(sinks.read_published(spark, root, "goals")) == _rows(jobs.goal_normalization(spark, base))
     assert _rows(sinks.read_published(spark, root, "grants")) == _rows(jobs.user_access_snapshot(spark, base))
     assert _rows(sinks.read_published(spark, root, "movements")) == _rows(jobs.movement_current_state(spark, base))
