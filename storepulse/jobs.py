@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.codes import order_rejection
+from storepulse.functions.dates import ntz_literal
 from storepulse.operators.filters import month_to_date
 from storepulse.operators.versions import as_of_load
 from storepulse.plans import access, approx, audits, curation, dashboard, history, ledger, planning, sales
@@ -501,17 +502,23 @@ def order_load_batches(rows: DataFrame, backfill_through: dt.date | None) -> lis
     """Batches of extract rows by load day, oldest first: ``(key, sequence, rows)``.
 
     Days up to ``backfill_through`` form one initial batch; each later load
-    day is its own batch.  The day list is one small row per calendar day.
+    day is its own batch.  Each batch is a half-open ``loaded_at`` range, so
+    the scan reads only the row groups of that day.  The day list is one
+    small row per calendar day.
     """
-    dated = rows.withColumn("load_day", F.to_date("loaded_at"))
-    days = [r["load_day"] for r in dated.select("load_day").distinct().orderBy("load_day").collect()]
+    days = [r[0] for r in rows.select(F.to_date("loaded_at")).distinct().orderBy(F.to_date("loaded_at")).collect()]
+    loaded = F.col("loaded_at")
+
+    def before(day: dt.date):
+        return loaded < ntz_literal(day + dt.timedelta(days=1))
+
     batches = []
     if backfill_through is not None and days and days[0] <= backfill_through:
-        early = dated.where(F.col("load_day") <= F.lit(backfill_through)).drop("load_day")
-        batches.append((f"through-{backfill_through.isoformat()}", backfill_through.toordinal(), early))
+        batches.append((f"through-{backfill_through.isoformat()}", backfill_through.toordinal(),
+                        rows.where(before(backfill_through))))
         days = [d for d in days if d > backfill_through]
     for day in days:
-        batches.append((day.isoformat(), day.toordinal(), dated.where(F.col("load_day") == F.lit(day)).drop("load_day")))
+        batches.append((day.isoformat(), day.toordinal(), rows.where((loaded >= ntz_literal(day)) & before(day))))
     return batches
 
 
