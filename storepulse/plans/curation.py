@@ -154,9 +154,5 @@ def merge_order_versions(rows: DataFrame) -> DataFrame:
     return latest_version(rows, ["source", "store_id", "order_id"], "loaded_at")
 
 
-def movement_block(block_size: int = 100_000):
-    return lambda: F.floor(F.col("movement_id") / F.lit(block_size)).cast("string")
-
-
 def merge_movement_versions(rows: DataFrame) -> DataFrame:
     return latest_version(rows, ["movement_id"], "updated_at")

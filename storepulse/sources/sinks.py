@@ -48,7 +48,8 @@ def _read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
 
 
 def _new_id() -> str:
-    return uuid.uuid4().hex
+    # A leading letter keeps partition values textual when folders are read back.
+    return "v" + uuid.uuid4().hex
 
 
 def _now() -> dt.datetime:
@@ -177,17 +178,39 @@ class KeyedTable:
             return None
         return rows.join(done, "version").drop("version")
 
+    def _stored_blocks(self, blocks: list[str]) -> DataFrame | None:
+        """The latest committed rows of the given blocks, read from those partition folders only."""
+        commits = self.commits()
+        if commits is None or not blocks:
+            return None
+        pairs = (
+            commits.where(F.col("block").isin(blocks))
+            .groupBy("block")
+            .agg(F.max_by("version", "seq").alias("version"))
+            .collect()
+        )
+        if not pairs:
+            return None
+        wanted = F.lit(False)
+        for row in pairs:
+            wanted = wanted | ((F.col("block") == F.lit(row["block"])) & (F.col("version") == F.lit(row["version"])))
+        data = _read_if_present(lambda: self.spark.read.parquet(self._path("data")))
+        return None if data is None else data.where(wanted).drop("version")
+
     def merge_batch(self, batch_key: str, rows: DataFrame, seq: int,
                     side_outputs: dict[str, DataFrame] | None = None) -> None:
-        """Merge ``rows`` into the blocks they touch as a new version, then commit the batch."""
+        """Merge ``rows`` into the blocks they touch as a new version, then commit the batch.
+
+        The touched block names (a short list per batch) select the stored
+        partitions to read, so a merge reads only what it rewrites.
+        """
         version = _new_id()
         for name, df in (side_outputs or {}).items():
             df.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(self._path(name))
         incoming = rows.withColumn("block", self.block())
-        touched = incoming.select("block").distinct()
-        stored = self.current()
+        touched = [r["block"] for r in incoming.select("block").distinct().collect()]
+        stored = self._stored_blocks(touched)
         if stored is not None:
-            stored = stored.withColumn("block", self.block()).join(touched, "block", "left_semi")
             incoming = incoming.unionByName(stored)
         # One writer per block keeps each block version in one file.
         merged = self.merge(incoming).repartition("block").withColumn("version", F.lit(version))
@@ -199,9 +222,7 @@ class KeyedTable:
                     "block", "version"
                 ).parquet(self._path(name))
         # Every touched block receives rows, as merging keeps one row per key.
-        blocks = rows.select(self.block().alias("block")).distinct()
-        batch_row = self.spark.createDataFrame([(None,)], "block string")
-        marker = blocks.unionByName(batch_row).select(
+        marker = self.spark.createDataFrame([(b,) for b in touched] + [(None,)], "block string").select(
             F.lit(batch_key).alias("batch_key"),
             F.lit(version).alias("version"),
             "block",

@@ -129,11 +129,15 @@ class LiveExtract:
 
 
 def order_block(block_size: int = 100_000):
-    return lambda: F.concat_ws("-", F.col("store_id").cast("string"), F.floor(F.col("order_id") / F.lit(block_size)).cast("string"))
+    """Block of a live order key: store and a range of order numbers (text, such as ``s12-150000``)."""
+    return lambda: F.concat(
+        F.lit("s"), F.col("store_id").cast("string"), F.lit("-"), F.floor(F.col("order_id") / F.lit(block_size)).cast("string")
+    )
 
 
 def movement_block(block_size: int = 100_000):
-    return lambda: F.floor(F.col("movement_id") / F.lit(block_size)).cast("string")
+    """Block of a movement document: a range of document ids (text, such as ``m100002``)."""
+    return lambda: F.concat(F.lit("m"), F.floor(F.col("movement_id") / F.lit(block_size)).cast("string"))
 
 
 def live_orders(spark: SparkSession, root: str, block_size: int = 100_000) -> LiveExtract:
