@@ -107,6 +107,9 @@ def read_published(spark: SparkSession, root: str, table: str, output_key: str |
 
 
 COMMIT_SCHEMA = "batch_key string, version string, block string, seq bigint, committed_at timestamp"
+# Up to this many touched blocks are listed on the driver as a static partition filter;
+# larger batches (a backfill) select their blocks with a join instead.
+LISTED_BLOCKS = 10_000
 
 
 class KeyedTable:
@@ -197,6 +200,20 @@ class KeyedTable:
         data = _read_if_present(lambda: self.spark.read.parquet(self._path("data")))
         return None if data is None else data.where(wanted).drop("version")
 
+    def _stored_blocks_joined(self, touched: DataFrame) -> DataFrame | None:
+        """The latest committed rows of the blocks in ``touched``, selected by a join on partition columns."""
+        commits = self.commits()
+        if commits is None:
+            return None
+        latest = (
+            commits.where(F.col("block").isNotNull())
+            .join(touched, "block", "left_semi")
+            .groupBy("block")
+            .agg(F.max_by("version", "seq").alias("version"))
+        )
+        data = _read_if_present(lambda: self.spark.read.parquet(self._path("data")))
+        return None if data is None else data.join(latest, ["block", "version"], "left_semi").drop("version")
+
     def merge_batch(self, batch_key: str, rows: DataFrame, seq: int,
                     side_outputs: dict[str, DataFrame] | None = None) -> None:
         """Merge ``rows`` into the blocks they touch as a new version, then commit the batch.
@@ -208,8 +225,12 @@ class KeyedTable:
         for name, df in (side_outputs or {}).items():
             df.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(self._path(name))
         incoming = rows.withColumn("block", self.block())
-        touched = [r["block"] for r in incoming.select("block").distinct().collect()]
-        stored = self._stored_blocks(touched)
+        touched_df = incoming.select("block").distinct()
+        listed = [r["block"] for r in touched_df.limit(LISTED_BLOCKS + 1).collect()]
+        if len(listed) <= LISTED_BLOCKS:
+            stored = self._stored_blocks(listed)
+        else:
+            stored = self._stored_blocks_joined(touched_df)
         if stored is not None:
             incoming = incoming.unionByName(stored)
         # One writer per block keeps each block version in one file.
@@ -222,7 +243,12 @@ class KeyedTable:
                     "block", "version"
                 ).parquet(self._path(name))
         # Every touched block receives rows, as merging keeps one row per key.
-        marker = self.spark.createDataFrame([(b,) for b in touched] + [(None,)], "block string").select(
+        if len(listed) <= LISTED_BLOCKS:
+            blocks = self.spark.createDataFrame([(b,) for b in listed], "block string")
+        else:
+            blocks = touched_df
+        batch_row = self.spark.createDataFrame([(None,)], "block string")
+        marker = blocks.unionByName(batch_row).select(
             F.lit(batch_key).alias("batch_key"),
             F.lit(version).alias("version"),
             "block",
