@@ -706,3 +706,8 @@ def closed_store_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 def year_to_date_attainment(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Per store, a year's net sales against its summed monthly targets."""
     return history.year_to_date_attainment(monthly_scorecard_history(spark, base_dir), year)
+
+
+def store_cohort_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net sales per opening-year cohort of stores and year, with growth on the cohort's previous year."""
+    return history.store_cohort_growth(monthly_scorecard_history(spark, base_dir), Extracts(spark, base_dir).store_units)

@@ -109,6 +109,7 @@ def oracle_sql() -> dict[str, str]:
         "large_order_outliers": history.LARGE_ORDER_OUTLIERS_SQL,
         "daily_anomalies": history.DAILY_ANOMALIES_SQL,
         "closed_store_sales": audits.CLOSED_STORE_SALES_SQL,
+        "store_cohort_growth": history.STORE_COHORT_GROWTH_SQL,
         "year_to_date_attainment": history.YEAR_TO_DATE_ATTAINMENT_SQL.format(year=jobs.DEFAULT_YEAR),
         "streaming_daily_store_sales": live.STREAMING_DAILY_STORE_SALES_SQL,
         "streaming_late_row_audit": live.STREAMING_LATE_ROW_AUDIT_SQL,

@@ -512,3 +512,43 @@ SELECT store_id, CAST({year} AS INTEGER) AS year, CAST(count(*) AS INTEGER) AS m
 FROM h WHERE year(month) = {year}
 GROUP BY store_id
 """
+
+
+def store_cohort_growth(history: DataFrame, stores: DataFrame) -> DataFrame:
+    """Net sales per opening-year cohort of stores and calendar year, against the cohort's previous year.
+
+    Stores missing from the store table, or without an opening date, form
+    the null cohort.
+    """
+    cohorts = stores.select("store_id", F.year("opened_on").alias("cohort"))
+    yearly = history.select("store_id", F.year("month").alias("year"), "net_sales").join(cohorts, "store_id", "left")
+    per_cohort = yearly.groupBy("cohort", "year").agg(
+        F.countDistinct("store_id").cast("int").alias("stores"),
+        F.sum("net_sales").cast("decimal(38,2)").alias("net_sales"),
+    )
+    current = per_cohort.alias("cur")
+    previous = per_cohort.select(
+        "cohort", (F.col("year") + 1).alias("year"), F.col("net_sales").alias("previous_net")
+    ).alias("prev")
+    cond = F.col("cur.cohort").eqNullSafe(F.col("prev.cohort")) & (F.col("cur.year") == F.col("prev.year"))
+    joined = current.join(previous, cond, "left")
+    growth = F.when(
+        F.col("previous_net") > 0,
+        (F.col("cur.net_sales") - F.col("previous_net")).cast("double") / F.col("previous_net").cast("double"),
+    )
+    return joined.select(
+        F.col("cur.cohort").alias("cohort"), F.col("cur.year").alias("year"), "stores",
+        F.col("cur.net_sales").alias("net_sales"), "previous_net", growth.alias("growth"),
+    )
+
+
+STORE_COHORT_GROWTH_SQL = """
+WITH h AS (""" + MONTHLY_SCORECARD_HISTORY_SQL + """),
+c AS (SELECT year(u.opened_on) AS cohort, year(h.month) AS year, h.store_id, h.net_sales
+      FROM h LEFT JOIN store_units u ON u.store_id = h.store_id),
+g AS (SELECT cohort, year, CAST(count(DISTINCT store_id) AS INTEGER) AS stores,
+             CAST(sum(net_sales) AS DECIMAL(38,2)) AS net_sales FROM c GROUP BY cohort, year)
+SELECT a.cohort, a.year, a.stores, a.net_sales, b.net_sales AS previous_net,
+       CASE WHEN b.net_sales > 0 THEN CAST(a.net_sales - b.net_sales AS DOUBLE) / CAST(b.net_sales AS DOUBLE) END AS growth
+FROM g a LEFT JOIN g b ON b.cohort IS NOT DISTINCT FROM a.cohort AND b.year = a.year - 1
+"""
