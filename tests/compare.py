@@ -34,14 +34,21 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (3, "nan")
-        return (2, format(Decimal(repr(round(v, 9))).normalize(), "f") if round(v, 9) != 0 else "0")
+        # Rounded only to sort; values are compared with a relative tolerance.
+        return (6, round(v, 6), v)
     if isinstance(v, (dt.datetime, dt.date)):
         return (4, v.isoformat())
     return (5, str(v))
 
 
 def normalize(rows) -> list:
-    return sorted(tuple(_norm(v) for v in r) for r in rows)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda row: tuple(c[:2] for c in row))
+
+
+def _same(a, b) -> bool:
+    if a[0] == 6 and b[0] == 6:
+        return math.isclose(a[2], b[2], rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
 
 
 def assert_same_rows(spark_df, con, sql: str):
@@ -49,4 +56,4 @@ def assert_same_rows(spark_df, con, sql: str):
     want = normalize(con.execute(sql).fetchall())
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"\n spark: {g}\n duckdb: {w}"
+        assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), f"\n spark: {g}\n duckdb: {w}"
