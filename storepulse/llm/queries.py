@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import contamination, language, main_text, simhash, unigram
+from storepulse.llm import archive, contamination, language, main_text, repeated_bytes, repeated_words, simhash, unigram
 from storepulse.llm.texts import read_table
 
 
@@ -61,3 +61,33 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and its group of near duplicates."""
     found = simhash.near_duplicate_groups(read_table(spark, base_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _removed() -> tuple[Column, Column]:
+    """How many units were removed, and a digest of what is kept."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256")
+
+
+def corpus_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur again anywhere."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    docs = docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
+    found = repeated_bytes.remove_repeated_bytes(docs, keep=["doc_id", "n_bytes"])
+    removed, digest = _removed()
+    return found.select("row.*", removed, F.size("spans").cast("long").alias("n_spans"), digest)
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 50 words that an earlier document has."""
+    found = repeated_words.remove_repeated_passages(read_table(spark, base_dir, "documents"), keep=["doc_id"])
+    removed, digest = _removed()
+    kept = F.when(F.octet_length("kept") == 0, 0).otherwise(F.octet_length("kept") - F.octet_length(F.translate(F.col("kept").cast("string"), " ", "")) + 1)
+    return found.select("row.doc_id", (removed + kept).cast("long").alias("n_words"), removed, digest)
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the archives of all pages hold for each page, read back from the archives."""
+    packages = archive.write_packages(read_table(spark, base_dir, "pages"))
+    found = archive.read_packages(packages, payload=False)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
