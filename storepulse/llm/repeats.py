@@ -29,7 +29,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.texts import map_texts, utf8
+from storepulse.llm.sieve import sifted
+from storepulse.llm.texts import map_texts, stored, utf8
 from storepulse.session import shared_dir
 
 M1, M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -86,7 +87,7 @@ def _anchors(docs: DataFrame, units: Units) -> DataFrame:
             found.append((bucket.view(np.int64), around.view(np.int64), places))
         return [[f and f[k] for f in found] for k in range(3)]
 
-    lists = map_texts(docs, utf8("text"), find, "bucket array<long>, around array<long>, place array<long>", ["doc_id"])
+    lists = map_texts(docs, utf8("text"), find, "bucket array<long>, around array<long>, place array<int>", ["doc_id"])
     return lists.select("row.doc_id", F.inline(F.arrays_zip("bucket", "around", "place")))
 
 
@@ -100,7 +101,7 @@ def repeated_starts(docs: DataFrame, units: Units, earlier_only: bool) -> DataFr
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     anchors = _anchors(docs, units)
     buckets = anchors.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket").checkpoint()
-    anchors = anchors.join(buckets, "bucket").checkpoint()
+    anchors = stored(sifted(anchors, "bucket", buckets)[0].join(buckets, "bucket"))
 
     origin = F.min(F.struct("doc_id", "place")).alias("origin")
     classes = anchors.groupBy("bucket", "around").agg(origin, F.count("*").alias("n")).checkpoint()
@@ -118,16 +119,20 @@ def repeated_starts(docs: DataFrame, units: Units, earlier_only: bool) -> DataFr
             F.collect_list(F.when(F.col("settled"), F.col("place"))).alias("settled"),
             F.collect_list(F.when(F.col("compare"), F.col("place"))).alias("compare"),
         )
+        .checkpoint()
     )
-    looked_at = _compared(docs.join(places, "doc_id"), units, earlier_only).checkpoint()
+    looked_at = stored(_compared(sifted(docs, "doc_id", places)[0].join(places, "doc_id"), units, earlier_only))
 
     windows = looked_at.select("doc_id", F.inline(F.arrays_zip("window", "start")))
-    elsewhere = F.max("doc_id") > F.min("doc_id") if earlier_only else F.count("*") > 1
-    again = windows.groupBy("window").agg(F.min("doc_id").alias("first_id"), elsewhere.alias("again")).where("again").checkpoint()
-    again = windows.join(again, "window").where(F.col("doc_id") > F.col("first_id") if earlier_only else F.lit(True))
+    if earlier_only:
+        again = windows.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+        again = windows.join(stored(again.where("first_id < last_id")), "window").where("doc_id > first_id")
+    else:
+        again = windows.groupBy("window").agg(F.count("*").alias("n"))
+        again = windows.join(stored(again.where("n > 1").select("window")), "window")
     starts = again.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
     ranges = looked_at.where(F.size("ranges") > 0).select("doc_id", "ranges")
-    return ranges.join(starts, "doc_id", "full")
+    return ranges.join(starts, "doc_id", "full").checkpoint()
 
 
 def _compared(docs: DataFrame, units: Units, earlier_only: bool) -> DataFrame:
@@ -152,7 +157,7 @@ def _compared(docs: DataFrame, units: Units, earlier_only: bool) -> DataFrame:
         return ranges, ids, starts
 
     found = map_texts(docs, F.struct(utf8("text").alias("text"), "settled", "compare"), find,
-                      "ranges array<long>, window array<long>, start array<long>", ["doc_id"])
+                      "ranges array<int>, window array<long>, start array<int>", ["doc_id"])
     return found.select("row.doc_id", "ranges", "window", "start")
 
 
@@ -188,6 +193,9 @@ def without_repeats(docs: DataFrame, starts: DataFrame, units: Units, split, joi
             spans.append([{"start": a, "end": b} for a, b in zip(first.tolist(), last.tolist(), strict=True)])
         return kept, spans
 
-    found = docs.join(starts, "doc_id", "left")
-    value = F.struct(utf8("text").alias("text"), "ranges", "starts")
-    return map_texts(found, value, cut, "kept binary, spans array<struct<start:long,end:long>>", keep or docs.columns)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row"), "doc_id", utf8("text").alias("text"))
+    touched, whole = sifted(rows, "doc_id", starts)
+    none = F.lit(None).cast("array<int>")
+    found = touched.join(starts, "doc_id", "left").unionByName(whole.withColumns({"ranges": none, "starts": none}))
+    outputs = "kept binary, spans array<struct<start:long,end:long>>"
+    return map_texts(found, F.struct("text", "ranges", "starts"), cut, outputs, ["row"]).select("row.row", "kept", "spans")
