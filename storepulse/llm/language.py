@@ -28,7 +28,7 @@ CODE_BITS = 21
 @functools.cache
 def _letters() -> np.ndarray:
     """The lower-case code point of each letter, a blank for every other code point."""
-    codes = np.full(0x110000, BLANK, np.int64)
+    codes = np.full(0x110000, BLANK, np.int32)
     for code in range(0x110000):
         character = chr(code)
         if character.isalpha():
@@ -40,7 +40,7 @@ def _letters() -> np.ndarray:
 def ranked_ngrams(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     """The text's n-grams as numbers and their counts, most frequent first, ties by number."""
     codes = np.frombuffer((text or b"").decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
-    codes = np.concatenate([[BLANK], _letters()[codes], [BLANK]])
+    codes = np.concatenate([[BLANK], _letters()[codes], [BLANK]]).astype(np.int64)
     blank = codes == BLANK
     codes = codes[~(blank & np.concatenate([[False], blank[:-1]]))]
     if len(codes) < 3:

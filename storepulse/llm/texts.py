@@ -14,6 +14,9 @@ from pyspark.sql.types import StructField, StructType
 
 from storepulse.session import shared_dir
 
+# Texts that a function gets at once: a part of an Arrow batch, as results can be many times as large.
+ROWS_AT_ONCE = 500
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
@@ -50,8 +53,11 @@ def map_texts(
 
     def run(batches):
         for batch in batches:
-            columns = function(batch.column(1).to_pylist())
-            arrays = [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=["row", *arrow.names])
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                columns = function(part.column(1).to_pylist())
+                arrays = [pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column(0), *arrays], names=["row", *arrow.names])
+                del part, columns, arrays
 
     return rows.mapInArrow(run, StructType([StructField("row", rows.schema["row"].dataType), *found.fields]))

@@ -30,8 +30,8 @@ WORDS = re.compile(rb" *[^ \n]+|\n+| +")
 ACROSS_WORDS = re.compile(rb"[^ ] |\n")
 UNKNOWN_PENALTY = 10.0
 # Words solved in step fill a table of this many cells; longer words are solved one by one.
-CELLS, LONG_WORD = 2_000_000, 500
-KNOWN_WORDS = 300_000
+CELLS, LONG_WORD = 1_000_000, 500
+KNOWN_WORDS = 200_000
 GROUP_BYTES = 1_000_000
 
 
