@@ -427,8 +427,9 @@ def _state_root(spark: SparkSession, name: str, base_dir: str) -> str:
 
 
 def period_key(start: dt.date, end: dt.date, store_ids: Iterable[int] | None = None) -> str:
-    """Name of a period's outputs: its dates and store list."""
-    stores = "all" if store_ids is None else "-".join(str(s) for s in sorted({int(s) for s in store_ids}))
+    """Name of a period's outputs: its dates and a digest of its store list, which may be long."""
+    listed = "-".join(str(s) for s in sorted({int(s) for s in store_ids})) if store_ids is not None else None
+    stores = "all" if listed is None else hashlib.sha1(listed.encode()).hexdigest()[:16]
     return f"{start.isoformat()}_{end.isoformat()}_{stores}"
 
 
@@ -543,6 +544,13 @@ def merge_order_batches(spark: SparkSession, base_dir: str, out_root: str, backf
     return table
 
 
+def _merged_through(spark: SparkSession, out_root: str) -> dt.date | None:
+    """The last day of the initial batch that an earlier run merged, so that no later run merges history again."""
+    commits = KeyedTable(spark, out_root, curation.order_block(), curation.merge_order_versions).commits()
+    first = commits and commits.where(F.col("batch_key").startswith("through-")).agg(F.min("batch_key")).first()[0]
+    return dt.date.fromisoformat(first.removeprefix("through-")) if first else None
+
+
 def order_upsert(spark: SparkSession, base_dir: str, out_root: str | None = None, daily_days: int = 10,
                  block_size: int = 100_000) -> DataFrame:
     """The curated order table maintained by daily upserts.
@@ -553,7 +561,7 @@ def order_upsert(spark: SparkSession, base_dir: str, out_root: str | None = None
     out_root = out_root or _state_root(spark, "order_upsert", base_dir)
     x = Extracts(spark, base_dir)
     last = curation.tagged_orders(x.order_current, x.order_archive).agg(F.max(F.to_date("loaded_at"))).first()[0]
-    through = last - dt.timedelta(days=daily_days) if last is not None else None
+    through = _merged_through(spark, out_root) or (last and last - dt.timedelta(days=daily_days))
     table = merge_order_batches(spark, base_dir, out_root, through, block_size)
     state = table.current()
     return curation.curate_orders(state.withColumn("valid", order_rejection().isNull()))
@@ -566,16 +574,9 @@ def _live_root(spark: SparkSession, name: str, base_dir: str) -> str:
     return _state_root(spark, os.path.join("live", name), base_dir)
 
 
-def extract_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of extract ``name`` from ``base_dir`` with its declared schema.
-
-    New extract files named ``name.parquet`` landing in the folder are picked
-    up as they arrive.
-    """
-    reader = spark.readStream.schema(EXTRACTS[name]).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+def extract_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Stream extract ``name``, a file or a folder of parts, in which new parts are picked up as they arrive."""
+    return live.stream_extract(spark, os.path.join(base_dir, f"{name}.parquet"), EXTRACTS[name])
 
 
 def _run_live_orders(spark: SparkSession, base_dir: str, root: str) -> live.LiveExtract:
@@ -625,26 +626,32 @@ def streaming_month_to_date_scorecard(spark: SparkSession, base_dir: str, as_of:
 def streaming_order_dedup(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Run the live order stream through deduplication into a file sink and return what it wrote."""
     root = root or _live_root(spark, "order_dedup", base_dir)
-    out = os.path.join(root, "orders")
-    live.dedup_orders(spark, extract_stream(spark, base_dir, "order_current"), out, os.path.join(root, "checkpoint"))
-    return spark.read.schema(EXTRACTS["order_current"]).parquet(out)
+    live.dedup_orders(spark, extract_stream(spark, base_dir, "order_current"), root, os.path.join(root, "checkpoint"))
+    return live.deduplicated_orders(spark, root)
 
 
 # ---------------------------------------------------------------- planning
 
+def _planning_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The monthly history that plans start from, worked out once: a row per store and month."""
+    x = Extracts(spark, base_dir)
+    shared_dir(spark)
+    return history.planning_history(x.order_current, x.order_archive, x.stock_movements, x.store_goals).checkpoint()
+
+
 def sales_forecast(spark: SparkSession, base_dir: str, horizon: int = 6) -> DataFrame:
     """Monthly net sales forecast per store for the next ``horizon`` months."""
-    return planning.sales_forecast(monthly_scorecard_history(spark, base_dir), horizon)
+    return planning.sales_forecast(_planning_history(spark, base_dir), horizon)
 
 
 def target_proposal(spark: SparkSession, base_dir: str, year: int | None = None) -> DataFrame:
     """Proposed monthly target and stretch target per store for a year."""
-    return planning.target_proposal(monthly_scorecard_history(spark, base_dir), Extracts(spark, base_dir).store_goals, year)
+    return planning.target_proposal(_planning_history(spark, base_dir), Extracts(spark, base_dir).store_goals, year)
 
 
 def store_clustering(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     """Stores grouped by seasonal profile and sales level."""
-    return planning.store_clustering(monthly_scorecard_history(spark, base_dir), k)
+    return planning.store_clustering(_planning_history(spark, base_dir), k)
 
 
 # ---------------------------------------------------------------- reports over maintained state

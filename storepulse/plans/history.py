@@ -76,6 +76,19 @@ def monthly_scorecard_history(current: DataFrame, archive: DataFrame, movements:
     return monthly_history_from_current(all_current_sales(current, archive), current_returns(movements), goals)
 
 
+def planning_history(current: DataFrame, archive: DataFrame, movements: DataFrame, goals: DataFrame, factor: int = 10) -> DataFrame:
+    """The monthly history as plans need it.
+
+    An order that is in both tables counts once, and a single order above
+    ``factor`` times its store's 99th percentile amount is left out as a mistake.
+    Months themselves are never cut, so seasons keep their peaks.
+    """
+    sales = dated_sales(current, archive).dropDuplicates(["store_id", "order_id"])
+    typical = nearest_rank(sales.where("amount is not null"), ["store_id"], "amount", "0.99", out_col="p99").select("store_id", "p99")
+    usual = sales.join(typical, "store_id", "left").where(F.coalesce(F.col("amount") <= F.col("p99") * F.lit(factor), F.lit(True)))
+    return monthly_history_from_current(usual, current_returns(movements), goals)
+
+
 def monthly_history_from_current(sales_rows: DataFrame, return_rows: DataFrame, goals: DataFrame) -> DataFrame:
     """The monthly history over rows that are already current (latest versions).
 

@@ -19,41 +19,31 @@ def _months_between(later, earlier):
     return (F.year(later) - F.year(earlier)) * 12 + (F.month(later) - F.month(earlier))
 
 
-def clip_outlier_months(history: DataFrame, k: float = 5.0) -> DataFrame:
-    """Clip each store's monthly net to its median plus or minus ``k`` robust deviations.
-
-    Extracts carry absurd amounts (a single order worth millions); planning
-    figures should follow a store's usual months, not such one-offs.  The
-    median and the median absolute deviation (scaled by 1.4826) are taken
-    over the store's own months, a window bounded by the calendar.
-    """
-    store = Window.partitionBy("store_id")
-    value = F.col("net_sales").cast("double")
-    with_median = history.withColumn("_median", F.median(value).over(store))
-    with_mad = with_median.withColumn("_mad", F.median(F.abs(value - F.col("_median"))).over(store))
-    spread = F.lit(k * 1.4826) * F.col("_mad")
-    clipped = F.least(F.greatest(value, F.col("_median") - spread), F.col("_median") + spread)
-    return with_mad.withColumn("net_sales", clipped.cast("decimal(29,2)")).drop("_median", "_mad")
-
-
 def last_month(history: DataFrame) -> dt.date | None:
     """The latest month of the history (one value)."""
     return history.agg(F.max("month")).first()[0]
 
 
-def trailing_growth(history: DataFrame, through: dt.date, cap: float = 0.5) -> DataFrame:
-    """Per store: net of the 12 months through ``through``, of the 12 before, and their growth.
+def trailing_growth(history: DataFrame, through: dt.date) -> DataFrame:
+    """Per store: net of the 12 months through ``through`` and its growth on the year before.
 
-    Growth is capped at ``±cap`` and 0 when the earlier year is not positive.
+    Growth compares the calendar months that have results in both years, so a store
+    that opened in between is not taken to have grown from nothing; without
+    such months, or if the earlier ones are not positive, it is 0.
     """
     age = _months_between(F.lit(through), F.col("month"))
-    sums = history.where((age >= 0) & (age < 24)).groupBy("store_id").agg(
-        F.sum(F.when(age < 12, F.col("net_sales"))).alias("last_12"),
-        F.sum(F.when(age >= 12, F.col("net_sales"))).alias("prior_12"),
+    months = history.where((age >= 0) & (age < 24)).groupBy("store_id", F.month("month").alias("m")).agg(
+        F.sum(F.when(age < 12, F.col("net_sales"))).alias("last"), F.sum(F.when(age >= 12, F.col("net_sales"))).alias("prior")
     )
-    raw = F.col("last_12").cast("double") / F.col("prior_12").cast("double") - 1.0
-    growth = F.when(F.col("prior_12") > 0, F.greatest(F.lit(-cap), F.least(F.lit(cap), raw))).otherwise(F.lit(0.0))
-    return sums.withColumn("growth", growth)
+    both = F.col("last").isNotNull() & F.col("prior").isNotNull()
+    sums = months.groupBy("store_id").agg(
+        F.sum("last").alias("last_12"),
+        F.avg("last").alias("avg_month"),
+        F.sum(F.when(both, F.col("last"))).cast("double").alias("_last"),
+        F.sum(F.when(both, F.col("prior"))).cast("double").alias("_prior"),
+    )
+    growth = F.when(F.col("_prior") > 0, F.col("_last") / F.col("_prior") - 1.0).otherwise(F.lit(0.0))
+    return sums.withColumn("growth", growth).drop("_last", "_prior")
 
 
 def sales_forecast(history: DataFrame, horizon: int = 6, through: dt.date | None = None) -> DataFrame:
@@ -62,13 +52,12 @@ def sales_forecast(history: DataFrame, horizon: int = 6, through: dt.date | None
     Seasonal naive with trend: the same calendar month one year earlier,
     scaled by the store's trailing twelve-month growth.  When that month has
     no history the store's average month of the last year is used instead.
-    Outlier months are clipped first (``clip_outlier_months``).
     """
     through = through or last_month(history)
-    net = clip_outlier_months(history.select("store_id", "month", "net_sales"))
+    net = history.select("store_id", "month", "net_sales")
     growth = trailing_growth(net, through)
     steps = growth.select(
-        "store_id", "growth", (F.col("last_12") / F.lit(12)).alias("avg_month"),
+        "store_id", "growth", "avg_month",
         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"),
     ).withColumn("month", F.add_months(F.lit(through), F.col("step")))
     base = net.select("store_id", F.add_months("month", 12).alias("month"), F.col("net_sales").alias("base_net"))
@@ -86,47 +75,40 @@ def sales_forecast(history: DataFrame, horizon: int = 6, through: dt.date | None
     )
 
 
-def target_proposal(history: DataFrame, goals: DataFrame, year: int | None = None, max_raise: float = 0.3,
-                    min_raise: float = -0.1) -> DataFrame:
-    """Proposed monthly target and stretch target per store for ``year`` (default: after the last full year).
+def target_proposal(history: DataFrame, goals: DataFrame, year: int | None = None) -> DataFrame:
+    """Proposed target and stretch target of every month of ``year`` (default: the one after the history's last month).
 
-    The target is the store's net of the same month one year earlier raised
-    by its yearly growth, kept within ``[min_raise, max_raise]``, plus a
-    further 5% when the store met its targets in at least three months of
-    four that year.  The stretch target keeps the store's usual stretch over
-    target ratio (median of its goal rows that year, 1.2 without one).
+    The base is the store's latest net of the same calendar month within the last
+    twelve months of history before ``year``, or its average month there if it has
+    none.  The target is the base raised by the store's yearly growth, and by a further
+    5% if it met its targets in at least three judged months of four.  The stretch
+    target keeps the store's usual ratio to the target (median of its goal rows
+    of those months, 1.2 without one).
     """
-    net = clip_outlier_months(history.select("store_id", "month", "net_sales", "band"))
-    if year is None:
-        last = last_month(history)
-        year = last.year + 1 if last.month == 12 else last.year
-    prior = year - 1
-    in_prior = F.year("month") == F.lit(prior)
-    per_store = net.groupBy("store_id").agg(
-        F.sum(F.when(in_prior, F.col("net_sales"))).alias("prior_net"),
-        F.sum(F.when(F.year("month") == F.lit(prior - 1), F.col("net_sales"))).alias("earlier_net"),
-        F.count(F.when(in_prior & F.col("band").isNotNull(), F.lit(1))).alias("judged"),
-        F.count(F.when(in_prior & F.col("band").isin("target_met", "stretch_met"), F.lit(1))).alias("met"),
+    last = last_month(history)
+    year = year or (last.year + 1 if last else dt.date.today().year)
+    through = min(last or dt.date(year - 1, 12, 1), dt.date(year - 1, 12, 1))
+    age = _months_between(F.lit(through), F.col("month"))
+    recent = history.where((age >= 0) & (age < 12))
+    judged = recent.groupBy("store_id").agg(
+        (F.count_if(F.col("band").isin("target_met", "stretch_met")) / F.nullif(F.count("band"), F.lit(0))).alias("attainment_rate")
     )
-    growth = F.when(F.col("earlier_net") > 0, F.col("prior_net").cast("double") / F.col("earlier_net").cast("double") - 1.0)
-    attainment = F.when(F.col("judged") > 0, F.col("met") / F.col("judged"))
-    raise_ = F.greatest(F.lit(min_raise), F.least(F.lit(max_raise), F.coalesce(growth, F.lit(0.0)))) + F.when(
-        attainment >= 0.75, F.lit(0.05)
-    ).otherwise(F.lit(0.0))
-    stores = per_store.select("store_id", attainment.alias("attainment_rate"), raise_.alias("raise"))
+    bonus = F.when(F.col("attainment_rate") >= 0.75, F.lit(0.05)).otherwise(F.lit(0.0))
     ratio = (
         goal_normalization(goals)
-        .where((F.year("month") == F.lit(prior)) & (F.col("target") > 0) & F.col("stretch_target").isNotNull())
+        .where((age >= 0) & (age < 12) & (F.col("target") > 0) & F.col("stretch_target").isNotNull())
         .groupBy("store_id")
         .agg(F.median(F.col("stretch_target").cast("double") / F.col("target").cast("double")).alias("stretch_ratio"))
     )
-    base = net.where(in_prior).select("store_id", F.add_months("month", 12).alias("month"), F.col("net_sales").alias("base_net"))
-    joined = base.join(stores, "store_id").join(ratio, "store_id", "left")
-    target = F.greatest(F.col("base_net").cast("double"), F.lit(0.0)) * (F.lit(1.0) + F.col("raise"))
+    stores = trailing_growth(history, through).where("last_12 is not null").join(judged, "store_id").join(ratio, "store_id", "left")
+    months = stores.withColumn("raise", F.col("growth") + bonus).withColumn("m", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    base = recent.select("store_id", F.month("month").alias("m"), "net_sales")
+    joined = months.join(base, ["store_id", "m"], "left").withColumn("base_net", F.coalesce("net_sales", "avg_month"))
+    target = F.greatest(F.col("base_net").cast("double"), F.lit(0.0)) * F.greatest(F.lit(1.0) + F.col("raise"), F.lit(0.0))
     stretch = target * F.coalesce(F.greatest(F.col("stretch_ratio"), F.lit(1.0)), F.lit(1.2))
     return joined.select(
         "store_id",
-        "month",
+        F.make_date(F.lit(year), F.col("m"), F.lit(1)).alias("month"),
         F.col("base_net").cast("decimal(29,2)").alias("base_net"),
         "raise",
         "attainment_rate",
@@ -139,7 +121,7 @@ def seasonal_profiles(history: DataFrame, years: int = 2, through: dt.date | Non
     """Per store: share of its net sales falling in each calendar month over the last ``years`` years."""
     through = through or last_month(history)
     age = _months_between(F.lit(through), F.col("month"))
-    recent = clip_outlier_months(history).where((age >= 0) & (age < 12 * years)).select("store_id", F.month("month").alias("m"), "net_sales")
+    recent = history.where((age >= 0) & (age < 12 * years)).select("store_id", F.month("month").alias("m"), "net_sales")
     by_month = recent.groupBy("store_id").pivot("m", list(range(1, 13))).agg(F.sum("net_sales"))
     cols = [F.coalesce(F.col(str(m)).cast("double"), F.lit(0.0)) for m in range(1, 13)]
     total = sum(cols[1:], cols[0])

@@ -264,48 +264,38 @@ def scorecard_restatement(early: DataFrame, late: DataFrame) -> DataFrame:
     )
 
 
-# Independent DuckDB statement of the scorecard, written the way the
-# dashboard's database query groups: per store and issue time, then joined
-# to names and goal rows and grouped again.  Placeholders: {start}, {end}
-# (ISO dates), {month} (first day of start's month) and the three fact
-# sources {oc}, {oa}, {sm} (table names or filtered subqueries).
+# Each store's sales and returns are summed once; equal goal rows of the month then multiply its count and gross.
+# Placeholders: {start}, {end}, {month} (ISO dates) and the sources {oc}, {oa}, {sm} (tables or subqueries).
 STORE_SCORECARD_SQL = """
-WITH cur AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY store_id, order_id ORDER BY loaded_at DESC) AS rn
-                 FROM {oc}) WHERE rn = 1
-), arc AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY store_id, order_id ORDER BY loaded_at DESC) AS rn
-                 FROM {oa}) WHERE rn = 1
-), sold AS (
-  SELECT store_id, issued_at, count(order_id) AS qty, sum(amount) AS gross FROM cur
-  WHERE status = 'MA' AND nature = 'VM'
-    AND issued_at BETWEEN TIMESTAMP '{start} 00:00:00' AND TIMESTAMP '{end} 00:00:00'
-  GROUP BY store_id, issued_at
+WITH latest_orders AS (
+  FROM {oc} QUALIFY row_number() OVER (PARTITION BY store_id, order_id ORDER BY loaded_at DESC) = 1
   UNION ALL
-  SELECT store_id, issued_at, count(order_id) AS qty, sum(amount) AS gross FROM arc
-  WHERE status = 'MA' AND nature = 'VM'
-    AND issued_at BETWEEN TIMESTAMP '{start} 00:00:00' AND TIMESTAMP '{end} 00:00:00'
-  GROUP BY store_id, issued_at
-), mov AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY movement_id ORDER BY updated_at DESC) AS rn
-                 FROM {sm}) WHERE rn = 1
-), ret AS (
-  SELECT store_id, sum(amount) AS returned FROM mov
+  FROM {oa} QUALIFY row_number() OVER (PARTITION BY store_id, order_id ORDER BY loaded_at DESC) = 1
+), store_sales AS (
+  SELECT store_id, count(*) AS orders, sum(amount) AS gross
+  FROM latest_orders
+  WHERE status = 'MA' AND nature = 'VM' AND issued_at >= DATE '{start}' AND issued_at <= DATE '{end}'
+  GROUP BY store_id
+), store_returns AS (
+  SELECT store_id, sum(amount) AS returned
+  FROM (FROM {sm} QUALIFY row_number() OVER (PARTITION BY movement_id ORDER BY updated_at DESC) = 1)
   WHERE nature = 'DC' AND state = 'CL' AND print_only = 'N'
-    AND documented_at BETWEEN TIMESTAMP '{start} 00:00:00' AND TIMESTAMP '{end} 00:00:00'
+    AND documented_at >= DATE '{start}' AND documented_at <= DATE '{end}'
   GROUP BY store_id
-), goal AS (
-  SELECT * FROM store_goals WHERE CAST(date_trunc('month', goal_month) AS DATE) = DATE '{month}'
+), month_goals AS (
+  SELECT store_id, target, stretch_target, ticket_target, count(*) AS copies
+  FROM store_goals
+  WHERE goal_month >= DATE '{month}' AND goal_month < DATE '{month}' + INTERVAL 1 MONTH
+  GROUP BY ALL
 )
-SELECT CAST(s.store_id AS INTEGER) AS store_id, u.trade_name AS store_name,
-       CAST(sum(s.qty) AS BIGINT) AS order_count,
-       CAST(sum(s.gross) - coalesce(max(r.returned), 0) AS DECIMAL(28,2)) AS net_sales,
-       g.target, g.stretch_target, g.ticket_target
-FROM sold s
-LEFT JOIN store_units u ON u.store_id = s.store_id
-LEFT JOIN goal g ON g.store_id = s.store_id
-LEFT JOIN ret r ON r.store_id = s.store_id
-GROUP BY s.store_id, u.trade_name, g.target, g.stretch_target, g.ticket_target
+SELECT CAST(store_id AS INTEGER) AS store_id, trade_name AS store_name,
+       CAST(orders * coalesce(copies, 1) AS BIGINT) AS order_count,
+       CAST(gross * coalesce(copies, 1) - coalesce(returned, 0) AS DECIMAL(28,2)) AS net_sales,
+       target, stretch_target, ticket_target
+FROM store_sales
+LEFT JOIN store_returns USING (store_id)
+LEFT JOIN month_goals USING (store_id)
+LEFT JOIN (SELECT store_id, trade_name FROM store_units) USING (store_id)
 ORDER BY net_sales ASC NULLS LAST, store_id DESC
 """
 

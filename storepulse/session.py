@@ -37,20 +37,17 @@ def local_session(app_name: str = "storepulse", cores: int | str = "*", shuffle_
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the cluster's shared checkpoint directory.
+    """A folder under the cluster's shared directory, the same in every application.
 
-    The directory comes from ``spark.checkpoint.dir`` (or one already set on
-    the context).  Only a local-mode session without one gets a fresh
-    temporary folder, registered as its checkpoint directory.
+    The directory is the one that ``spark.checkpoint.dir`` names, so a job that
+    is started again finds its state.  (The context's own checkpoint folder has a
+    new name for each application.)  Only a local session without that setting
+    gets a temporary folder, which lasts as long as the session.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-        if not base:
-            if not sc.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-            base = tempfile.mkdtemp(prefix="storepulse-")
-        sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir() or base
-    return os.path.join(base, *parts) if parts else base
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not sc.getCheckpointDir():
+        if not base and not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        sc.setCheckpointDir(base or tempfile.mkdtemp(prefix="storepulse-"))
+    return os.path.join(base or sc.getCheckpointDir(), *parts)

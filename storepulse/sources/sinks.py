@@ -97,19 +97,26 @@ def latest_refreshes(spark: SparkSession, root: str) -> DataFrame:
     return markers.groupBy("output_key").agg(F.max_by("refresh_id", "committed_at").alias("refresh_id"))
 
 
-def read_published(spark: SparkSession, root: str, table: str, output_key: str | None = None) -> DataFrame:
-    """The committed rows of ``table``: the latest refresh of each key, or of ``output_key`` only."""
-    latest = latest_refreshes(spark, root)
+def read_published(spark: SparkSession, root: str, table: str, output_key: str | None = None, before: str | None = None,
+                   schema: T.StructType | None = None) -> DataFrame:
+    """The committed rows of ``table``: the latest refresh of each key, of ``output_key`` only, or of keys ``before`` one.
+
+    With ``schema`` a table that has nothing published yet has no rows.
+    """
+    latest = _read_if_present(lambda: latest_refreshes(spark, root)) if schema is not None else latest_refreshes(spark, root)
+    if latest is None:
+        return spark.createDataFrame([], schema)
+    if before is not None:
+        latest = latest.where(F.col("output_key") < F.lit(before))
     if output_key is not None:
         latest = latest.where(F.col("output_key") == F.lit(output_key))
-    rows = spark.read.parquet(os.path.join(root, table))
+    keys = [T.StructField("output_key", T.StringType()), T.StructField("refresh_id", T.StringType())]
+    reader = spark.read if schema is None else spark.read.schema(T.StructType([*schema.fields, *keys]))
+    rows = reader.parquet(os.path.join(root, table))
     return rows.join(latest, ["output_key", "refresh_id"], "left_semi").drop("refresh_id", "output_key")
 
 
 COMMIT_SCHEMA = "batch_key string, version string, block string, seq bigint, committed_at timestamp"
-# Up to this many touched blocks are listed on the driver as a static partition filter;
-# larger batches (a backfill) select their blocks with a join instead.
-LISTED_BLOCKS = 10_000
 
 
 class KeyedTable:
@@ -127,8 +134,10 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, root: str, block: Callable[[], "F.Column"],
                  merge: Callable[[DataFrame], DataFrame],
-                 summaries: dict[str, Callable[[DataFrame], DataFrame]] | None = None):
+                 summaries: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+                 schema: T.StructType | None = None):
         self.spark = spark
+        self.schema = schema
         self.root = root
         self.block = block
         self.merge = merge
@@ -141,6 +150,10 @@ class KeyedTable:
         """Commit markers: one row per (batch, touched block) and one with a null block per batch."""
         return _read_if_present(lambda: self.spark.read.schema(COMMIT_SCHEMA).json(self._path("_commits")))
 
+    def is_committed(self, batch_key: str) -> bool:
+        commits = self.commits()
+        return commits is not None and not commits.where(F.col("batch_key") == batch_key).isEmpty()
+
     def committed_batches(self) -> list[str]:
         """Keys of committed batches, oldest first (one small row per batch)."""
         commits = self.commits()
@@ -152,15 +165,22 @@ class KeyedTable:
     def _latest(self, name: str) -> DataFrame | None:
         commits = self.commits()
         if commits is None:
-            return None
+            return self._without_rows(name)
         latest = commits.where(F.col("block").isNotNull()).groupBy("block").agg(
             F.max_by("version", "seq").alias("version")
         )
         data = _read_if_present(lambda: self.spark.read.parquet(self._path(name)))
         if data is None:
-            return None
+            return self._without_rows(name)
         return data.join(latest, ["block", "version"], "left_semi").drop("version")
 
+    def _without_rows(self, name: str) -> DataFrame | None:
+        """What committed batches without a row leave: the declared columns, if the table has any."""
+        if self.schema is None:
+            return None
+        rows = self.spark.createDataFrame([], self.schema).withColumn("block", F.lit(""))
+        return self.summaries[name](rows) if name in self.summaries else rows
+
     def current(self) -> DataFrame | None:
         """The table as of the last committed batch."""
         state = self._latest("data")
@@ -181,26 +201,7 @@ class KeyedTable:
             return None
         return rows.join(done, "version").drop("version")
 
-    def _stored_blocks(self, blocks: list[str]) -> DataFrame | None:
-        """The latest committed rows of the given blocks, read from those partition folders only."""
-        commits = self.commits()
-        if commits is None or not blocks:
-            return None
-        pairs = (
-            commits.where(F.col("block").isin(blocks))
-            .groupBy("block")
-            .agg(F.max_by("version", "seq").alias("version"))
-            .collect()
-        )
-        if not pairs:
-            return None
-        wanted = F.lit(False)
-        for row in pairs:
-            wanted = wanted | ((F.col("block") == F.lit(row["block"])) & (F.col("version") == F.lit(row["version"])))
-        data = _read_if_present(lambda: self.spark.read.parquet(self._path("data")))
-        return None if data is None else data.where(wanted).drop("version")
-
-    def _stored_blocks_joined(self, touched: DataFrame) -> DataFrame | None:
+    def _stored_blocks(self, touched: DataFrame) -> DataFrame | None:
         """The latest committed rows of the blocks in ``touched``, selected by a join on partition columns."""
         commits = self.commits()
         if commits is None:
@@ -218,37 +219,29 @@ class KeyedTable:
                     side_outputs: dict[str, DataFrame] | None = None) -> None:
         """Merge ``rows`` into the blocks they touch as a new version, then commit the batch.
 
-        The touched block names (a short list per batch) select the stored
-        partitions to read, so a merge reads only what it rewrites.
+        The touched block names select the stored partitions by a join, so a merge
+        reads only what it rewrites.
         """
         version = _new_id()
         for name, df in (side_outputs or {}).items():
             df.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(self._path(name))
         incoming = rows.withColumn("block", self.block())
         touched_df = incoming.select("block").distinct()
-        listed = [r["block"] for r in touched_df.limit(LISTED_BLOCKS + 1).collect()]
-        if len(listed) <= LISTED_BLOCKS:
-            stored = self._stored_blocks(listed)
-        else:
-            stored = self._stored_blocks_joined(touched_df)
+        stored = self._stored_blocks(touched_df)
         if stored is not None:
             incoming = incoming.unionByName(stored)
         # One writer per block keeps each block version in one file.
         merged = self.merge(incoming).repartition("block").withColumn("version", F.lit(version))
         merged.write.mode("append").partitionBy("block", "version").parquet(self._path("data"))
         if self.summaries:
-            written = self.spark.read.parquet(self._path("data")).where(F.col("version") == F.lit(version)).drop("version")
+            written = self.spark.read.schema(merged.schema).parquet(self._path("data")).where(F.col("version") == F.lit(version)).drop("version")
             for name, fn in self.summaries.items():
                 fn(written).repartition("block").withColumn("version", F.lit(version)).write.mode("append").partitionBy(
                     "block", "version"
                 ).parquet(self._path(name))
         # Every touched block receives rows, as merging keeps one row per key.
-        if len(listed) <= LISTED_BLOCKS:
-            blocks = self.spark.createDataFrame([(b,) for b in listed], "block string")
-        else:
-            blocks = touched_df
         batch_row = self.spark.createDataFrame([(None,)], "block string")
-        marker = blocks.unionByName(batch_row).select(
+        marker = touched_df.unionByName(batch_row).select(
             F.lit(batch_key).alias("batch_key"),
             F.lit(version).alias("version"),
             "block",

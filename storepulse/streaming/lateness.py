@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions.dates import ntz_literal
 from storepulse.operators.prefix import max_before
 
 ALLOWED_LATENESS = dt.timedelta(hours=48)
@@ -25,13 +24,16 @@ def flag_late(
     rows: DataFrame,
     event_col: str,
     load_col: str,
-    carried: dt.datetime | None = None,
+    earlier: DataFrame | None = None,
     allowed: dt.timedelta = ALLOWED_LATENESS,
 ) -> DataFrame:
-    """Add ``watermark`` (W), ``late`` and ``behind_hours`` (W minus event time, in hours)."""
-    w = max_before(rows, load_col, event_col, "watermark")
-    if carried is not None:
-        w = w.withColumn("watermark", F.greatest(F.col("watermark"), ntz_literal(carried)))
+    """Add ``watermark`` (W), ``late`` and ``behind_hours`` (W minus event time, in hours).
+
+    ``earlier`` holds the greatest event time of each load time of earlier
+    batches, under the same two column names.
+    """
+    seen = rows.select(load_col, event_col)
+    w = max_before(seen if earlier is None else seen.unionByName(earlier), load_col, event_col, "watermark")
     tagged = rows.join(w, load_col, "left")
     limit = F.col("watermark") - F.lit(allowed)
     late = F.col(event_col).isNull() | F.coalesce(F.col(event_col) < limit, F.lit(False))

@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from storepulse.functions.codes import is_return, is_sale
 from storepulse.operators.filters import filter_stores
 from storepulse.operators.versions import latest_version
-from storepulse.sources.sinks import KeyedTable
+from storepulse.sources.schemas import MOVEMENTS, ORDERS
+from storepulse.sources.sinks import KeyedTable, publish, read_published
 from storepulse.streaming.lateness import flag_late
 
 
@@ -78,24 +79,24 @@ class LiveExtract:
         event_col: str | None = None,
         summaries: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
         audit_late: bool = False,
+        schema: T.StructType | None = None,
     ):
         self.spark = spark
         self.keys = list(keys)
         self.load_col = load_col
         self.event_col = event_col
         self.audit_late = audit_late
-        self.table = KeyedTable(spark, root, block, lambda rows: latest_version(rows, self.keys, load_col), summaries)
+        self.table = KeyedTable(spark, root, block, lambda rows: latest_version(rows, self.keys, load_col), summaries, schema)
 
-    def _carried_watermark(self, seq: int) -> dt.datetime | None:
-        marks = self.table.side_output("watermarks")
-        if marks is None:
-            return None
-        return marks.where(F.col("seq") < F.lit(seq)).agg(F.max("max_event")).first()[0]
+    def _earlier_events(self, seq: int) -> DataFrame | None:
+        """The greatest event time of each load time, over the batches before ``seq``."""
+        marks = self.table.side_output("event_marks")
+        return None if marks is None else marks.where(F.col("seq") < F.lit(seq)).select(self.load_col, self.event_col)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch; a batch already committed is skipped."""
         key = f"{batch_id:012d}"
-        if key in set(self.table.committed_batches()):
+        if self.table.is_committed(key):
             return
         batch = batch.persist()
         try:
@@ -104,9 +105,9 @@ class LiveExtract:
             accepted = batch
             flagged = None
             if self.event_col is not None:
-                flagged = flag_late(batch, self.event_col, self.load_col, self._carried_watermark(batch_id)).persist()
+                flagged = flag_late(batch, self.event_col, self.load_col, self._earlier_events(batch_id)).persist()
                 accepted = flagged.where(~F.col("late")).select(*columns)
-                side["watermarks"] = batch.agg(F.max(self.event_col).alias("max_event"))
+                side["event_marks"] = batch.groupBy(self.load_col).agg(F.max(self.event_col).alias(self.event_col))
                 if self.audit_late:
                     side["late_rows"] = flagged.where("late").groupBy(
                         "store_id", F.to_date(self.load_col).alias("load_date")
@@ -144,7 +145,7 @@ def live_orders(spark: SparkSession, root: str, block_size: int = 100_000) -> Li
     """Live order table: accepted versions per (store_id, order_id), sale day summaries, late-row audit."""
     return LiveExtract(
         spark, root, ["store_id", "order_id"], "loaded_at", order_block(block_size),
-        event_col="issued_at", summaries={"sale_days": sales_day_summary}, audit_late=True,
+        event_col="issued_at", summaries={"sale_days": sales_day_summary}, audit_late=True, schema=ORDERS,
     )
 
 
@@ -152,7 +153,7 @@ def live_movements(spark: SparkSession, root: str, block_size: int = 100_000, la
     """Live movement table: latest version per document, return day summaries."""
     return LiveExtract(
         spark, root, ["movement_id"], "updated_at", movement_block(block_size),
-        event_col="documented_at" if lateness else None, summaries={"return_days": return_day_summary},
+        event_col="documented_at" if lateness else None, summaries={"return_days": return_day_summary}, schema=MOVEMENTS,
     )
 
 
@@ -201,29 +202,32 @@ def stream_extract(spark: SparkSession, path: str, schema: T.StructType, max_fil
     return reader.parquet(path)
 
 
-def dedup_orders(spark: SparkSession, source: DataFrame, out_path: str, checkpoint: str,
-                 delay: str = "7 days") -> None:
-    """Append each distinct order row once; copies share (store_id, order_id, loaded_at).
+def dedup_orders(spark: SparkSession, source: DataFrame, root: str, checkpoint: str) -> None:
+    """Publish each distinct order row once; copies share (store_id, order_id, loaded_at).
 
-    Deduplication state is kept per key until the load-time watermark passes
-    it, and the file sink's log makes the appends exactly-once across
-    restarts.
+    A batch's rows are held against the published rows of its own span of load
+    times, so a copy is known however late it comes and no first arrival is lost.  A
+    batch that runs again after a stop replaces what it had published.
     """
-    # Watermarks need a zoned timestamp; the load time is local, so it is
-    # read in the session zone only to drive state eviction.
-    timed = source.withColumn("_load_time", F.col("loaded_at").cast("timestamp")).withWatermark("_load_time", delay)
-    deduped = timed.dropDuplicates(["store_id", "order_id", "loaded_at", "_load_time"]).drop("_load_time")
-    query = (
-        deduped.writeStream.format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    keys = ["store_id", "order_id", "loaded_at"]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(keys)
+        if batch_id:
+            first, last = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+            known = read_published(spark, root, "orders", before=f"batch-{batch_id:012d}").where(F.col("loaded_at").between(first, last))
+            rows = rows.join(known.select(keys), keys, "left_anti")
+        publish(spark, root, f"batch-{batch_id:012d}", {"orders": rows.select(batch.columns)})
+
+    query = source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
+def deduplicated_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The rows that ``dedup_orders`` has published so far."""
+    return read_published(spark, root, "orders", schema=ORDERS)
+
+
 # Independent DuckDB statements of the final results of the live jobs.
 # {accepted_orders} / {accepted_movements} expand to the rows the lateness
 # rule keeps; placeholders {start} and {end} bound the month-to-date period.

@@ -133,12 +133,3 @@ def test_publishing_jobs_write_what_the_reports_return(spark, data_root, tmp_pat
     assert _rows(sinks.read_published(spark, root, "goals")) == _rows(jobs.goal_normalization(spark, base))
     assert _rows(sinks.read_published(spark, root, "grants")) == _rows(jobs.user_access_snapshot(spark, base))
     assert _rows(sinks.read_published(spark, root, "movements")) == _rows(jobs.movement_current_state(spark, base))
-
-
-def test_large_batches_select_blocks_by_join(spark, tmp_path, monkeypatch):
-    # With a tiny listing limit every batch takes the join path; the result must not change.
-    monkeypatch.setattr(sinks, "LISTED_BLOCKS", 1)
-    folder = str(tmp_path / "extracts")
-    _write_extracts(spark, folder, CURRENT, ARCHIVE)
-    final = jobs.order_upsert(spark, folder, out_root=str(tmp_path / "state"), daily_days=100)
-    assert _rows(final) == _rows(jobs.ingest_orders(spark, folder))

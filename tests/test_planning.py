@@ -46,12 +46,23 @@ def test_forecast_beats_flat_average_on_held_out_year(spark):
     assert err_fc < 0.08 and err_fc < err_flat / 2
 
 
-def test_outlier_month_is_clipped(spark):
-    rows = [(1, dt.date(2023, m, 1), Decimal(100 + m), "target_met") for m in range(1, 13)]
-    rows[7] = (1, dt.date(2023, 8, 1), Decimal(10_000_000), "target_met")
-    history = spark.createDataFrame(rows, "store_id int, month date, net_sales decimal(29,2), band string")
-    clipped = {r["month"].month: float(r["net_sales"]) for r in planning.clip_outlier_months(history).collect()}
-    assert clipped[8] < 200 and clipped[3] == pytest.approx(103.0)
+def test_planning_history_counts_orders_once_and_drops_mistakes(spark):
+    from storepulse.plans.history import planning_history
+    from tests import builders as b
+
+    rows = [(1, i, "2023-12-05 10:00:00", 100, "MA", "VM") for i in range(300)]
+    wrong = (1, 900, "2023-12-06 10:00:00", 5_000_000, "MA", "VM")
+    history = planning_history(b.orders(spark, [*rows, wrong]), b.orders(spark, rows[:50]), b.movements(spark, []), b.goals(spark, []))
+    assert [(r["order_count"], int(r["net_sales"])) for r in history.collect()] == [(300, 30_000)]
+
+
+def test_targets_cover_the_next_year(spark):
+    from tests import builders as b
+
+    history = _history(spark, [1], years=(2022, 2023)).where("month < date'2023-11-01' and month <> date'2023-05-01'")
+    rows = planning.target_proposal(history, b.goals(spark, [])).collect()
+    assert sorted(r["month"] for r in rows) == [dt.date(2024, m, 1) for m in range(1, 13)]
+    assert all(r["proposed_target"] > 0 for r in rows)
 
 
 def test_target_proposal_follows_growth_and_stretch_ratio(spark):

@@ -6,6 +6,7 @@ import pytest
 
 from storepulse.plans import sales
 from storepulse.sources.schemas import MOVEMENTS, ORDERS
+from storepulse import jobs
 from storepulse.streaming import live
 from tests import builders as b
 from tests.compare import assert_same_rows, duck
@@ -109,7 +110,21 @@ def test_dedup_stream_emits_each_row_once(spark, tmp_path):
     live.dedup_orders(spark, _stream(spark, landing), out, ck)
     _land(spark, landing, 2, DELIVERIES[2] + [DELIVERIES[2][0]])
     live.dedup_orders(spark, _stream(spark, landing), out, ck)
-    got = spark.read.schema(ORDERS).parquet(out)
+    got = live.deduplicated_orders(spark, out)
     everything = b.orders(spark, [r for d in DELIVERIES for r in d])
     assert got.count() == everything.distinct().count()
     assert got.exceptAll(everything.distinct()).count() == 0
+
+
+def test_streams_read_folders_and_stand_all_late_and_empty_batches(spark, tmp_path):
+    folder = str(tmp_path / "extracts")
+    rows = [r for d in DELIVERIES for r in d]
+    b.orders(spark, rows).repartition(3).write.parquet(f"{folder}/order_current.parquet")
+    assert jobs.streaming_order_dedup(spark, folder, str(tmp_path / "dedup")).count() == b.orders(spark, rows).distinct().count()
+    jobs.streaming_daily_store_sales(spark, folder, str(tmp_path / "live")).collect()
+    late = str(tmp_path / "late")  # made up: no row has an issue time, so all count as late
+    b.orders(spark, [(1, 1, None, 5, "MA", "VM")]).write.parquet(f"{late}/order_current.parquet")
+    assert jobs.streaming_daily_store_sales(spark, late, str(tmp_path / "late_live")).collect() == []
+    empty = str(tmp_path / "empty")
+    b.orders(spark, []).write.parquet(f"{empty}/order_current.parquet")
+    assert jobs.streaming_order_dedup(spark, empty, str(tmp_path / "empty_dedup")).collect() == []
