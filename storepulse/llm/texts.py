@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import uuid
 from collections.abc import Callable, Sequence
@@ -29,6 +30,13 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _give_memory_back() -> None:
+    """Return freed memory to the system: a worker is used again by later stages, beside the executor's own growing heap."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def utf8(column: str) -> Column:
     return F.col(column).cast("binary")
 
@@ -59,5 +67,6 @@ def map_texts(
                 arrays = [pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *arrays], names=["row", *arrow.names])
                 del part, columns, arrays
+        _give_memory_back()
 
     return rows.mapInArrow(run, StructType([StructField("row", rows.schema["row"].dataType), *found.fields]))
