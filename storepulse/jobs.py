@@ -576,7 +576,8 @@ def _live_root(spark: SparkSession, name: str, base_dir: str) -> str:
 
 def extract_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Stream extract ``name``, a file or a folder of parts, in which new parts are picked up as they arrive."""
-    return live.stream_extract(spark, os.path.join(base_dir, f"{name}.parquet"), EXTRACTS[name])
+    # A stream takes a plain path for a folder; a pattern finds a single file as well.
+    return live.stream_extract(spark, os.path.join(base_dir, f"{name}.parque[t]"), EXTRACTS[name])
 
 
 def _run_live_orders(spark: SparkSession, base_dir: str, root: str) -> live.LiveExtract:
