@@ -195,7 +195,7 @@ def write_packages(pages: DataFrame, folder: str | None = None, date: str = "197
 def read_packages(packages: DataFrame, payload: bool = True) -> DataFrame:
     """Every record of the packages at ``path``; without ``payload`` that column is null."""
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
-                        ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
+                        ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
 
     def read(batches):
         for batch in batches:

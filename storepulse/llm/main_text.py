@@ -34,11 +34,11 @@ FRAME_WORDS = {
     "contentinfo", "cookie", "cookies", "consent", "disqus", "footer", "header", "login", "menu", "modal", "nav", "navbar",
     "navigation", "newsletter", "notice", "popup", "promo", "related", "reply", "replies", "search", "share", "sharing",
     "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
-}
+}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
-}
+}
 # Elements whose end is often left out: they never hold a place of their own.
 LOOSE = {"p", "li", "dt", "dd", "td", "th", "tr", "hr", "input", "option", "meta", "link", "source", "col"}
 FEATURES = ["place", "links", "words", "before_links", "before_words", "after_links", "after_words"]

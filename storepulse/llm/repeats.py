@@ -157,7 +157,7 @@ def _compared(docs: DataFrame, units: Units, earlier_only: bool) -> DataFrame:
         return ranges, ids, starts
 
     found = map_texts(docs, F.struct(utf8("text").alias("text"), "settled", "compare"), find,
-                      "ranges array<int>, window array<long>, start array<int>", ["doc_id"])
+                      "ranges array<int>, window array<long>, start array<int>", ["doc_id"])
     return found.select("row.doc_id", "ranges", "window", "start")
 
 

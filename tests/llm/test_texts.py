@@ -122,7 +122,7 @@ def test_archives_read_back(spark, tmp_path):
     assert kinds == {
         1: ("http://a/é\n%", "revisit", 2, 5), 2: (None, "response", None, 5), 3: ("u", "revisit", 4, 0), 4: ("u", "response", None, 0),
         None: ("v", "response", None, 5), 5: ("w", "response", None, 5),
-    }
+    }
     assert {bytes(r["payload"]).decode() for r in found if r["payload"] is not None} == {"<p>é", "", "other"}
 
 
