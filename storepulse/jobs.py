@@ -10,21 +10,22 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.functions.codes import order_rejection
+from storepulse.functions.codes import is_return, order_rejection
 from storepulse.functions.dates import ntz_literal
 from storepulse.operators.filters import month_to_date
+from storepulse.operators.ordering import report_order
 from storepulse.operators.versions import as_of_load
 from storepulse.plans import access, approx, audits, curation, dashboard, history, ledger, planning, sales
 from storepulse.session import shared_dir
 from storepulse.sources import sinks
 from storepulse.sources.extracts import Extracts
 from storepulse.sources.schemas import EXTRACTS
-from storepulse.sources.sinks import KeyedTable
+from storepulse.sources.sinks import MergedTable
 from storepulse.streaming import live
 
 # Default report period: one full month of the live table.
@@ -164,7 +165,7 @@ def ledger_long(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ledger_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Standard ledger rows (the quarantined ones are published by ``publish_ledger_ingest``)."""
+    """Standard ledger rows (the quarantined ones are published by ``publish_ledger``)."""
     return ledger.ledger_ingest(_ledger(spark, base_dir))[0]
 
 
@@ -433,11 +434,19 @@ def period_key(start: dt.date, end: dt.date, store_ids: Iterable[int] | None = N
     return f"{start.isoformat()}_{end.isoformat()}_{stores}"
 
 
-def write_store_scorecard(spark: SparkSession, base_dir: str, out_root: str, start: dt.date = DEFAULT_START,
-                          end: dt.date = DEFAULT_END, store_ids: Iterable[int] | None = None) -> str:
-    """Publish the scorecard of a period, replacing an earlier one for the same period and stores."""
+def _publish(spark: SparkSession, out_root: str, output_key: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Publish ``tables`` together, replacing the earlier ones of ``output_key``, and read back what was written."""
+    refresh_id = sinks.publish(spark, out_root, output_key, tables)
+    return {name: spark.read.schema(df.schema).parquet(sinks.refresh_path(out_root, name, output_key, refresh_id))
+            for name, df in tables.items()}
+
+
+def publish_store_scorecard(spark: SparkSession, base_dir: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
+                            store_ids: Iterable[int] | None = None, out_root: str | None = None) -> DataFrame:
+    """Publish the scorecard of a period, replacing an earlier one for the same period and stores, and return it."""
+    out_root = out_root or _state_root(spark, "scorecards", base_dir)
     card = store_scorecard(spark, base_dir, start, end, store_ids)
-    return sinks.publish(spark, out_root, period_key(start, end, store_ids), {"scorecard": card})
+    return report_order(_publish(spark, out_root, period_key(start, end, store_ids), {"scorecard": card})["scorecard"])
 
 
 def refresh_dashboard(spark: SparkSession, base_dir: str, out_root: str, start: dt.date = DEFAULT_START,
@@ -472,99 +481,108 @@ def dashboard_refresh(spark: SparkSession, base_dir: str, start: dt.date = DEFAU
     return board.orderBy("position")
 
 
-def publish_order_ingest(spark: SparkSession, base_dir: str, out_root: str) -> str:
-    """Publish the curated order table and its quarantine together."""
-    x = Extracts(spark, base_dir)
-    return sinks.publish(spark, out_root, "orders", {
-        "curated_orders": curation.ingest_orders(x.order_current, x.order_archive),
-        "order_quarantine": curation.order_quarantine(x.order_current, x.order_archive),
-    })
+def publish_orders(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Publish the curated order table together with its quarantine, and return the curated rows."""
+    tables = {"orders": ingest_orders(spark, base_dir), "order_quarantine": order_quarantine(spark, base_dir)}
+    return _publish(spark, out_root or _state_root(spark, "curated", base_dir), "orders", tables)["orders"]
 
 
-def publish_ledger_ingest(spark: SparkSession, base_dir: str, out_root: str) -> str:
-    """Publish the standard ledger rows and the quarantined ones together."""
+def publish_ledger(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Publish the standard ledger rows together with the quarantined ones, and return the standard rows."""
     valid, quarantine = ledger.ledger_ingest(_ledger(spark, base_dir))
-    return sinks.publish(spark, out_root, "ledger", {"ledger": valid, "ledger_quarantine": quarantine})
+    out_root = out_root or _state_root(spark, "curated", base_dir)
+    return _publish(spark, out_root, "ledger", {"ledger": valid, "ledger_quarantine": quarantine})["ledger"]
 
 
-def publish_dimension_tables(spark: SparkSession, base_dir: str, out_root: str) -> str:
-    """Publish the normalized goals, the grant snapshot and the movement current state."""
-    x = Extracts(spark, base_dir)
-    return sinks.publish(spark, out_root, "dimensions", {
-        "goals": curation.goal_normalization(x.store_goals),
-        "grants": access.user_access_snapshot(x.app_users, x.user_grants),
-        "movements": curation.movement_current_state(x.stock_movements),
-    })
+def publish_goals(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Publish the normalized goal table and return it."""
+    out_root = out_root or _state_root(spark, "curated", base_dir)
+    return _publish(spark, out_root, "goals", {"goals": goal_normalization(spark, base_dir)})["goals"]
 
 
-# ---------------------------------------------------------------- incremental order table
+def publish_grants(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Publish the curated grant table and return it."""
+    out_root = out_root or _state_root(spark, "curated", base_dir)
+    return _publish(spark, out_root, "grants", {"grants": user_access_snapshot(spark, base_dir)})["grants"]
 
-def order_load_batches(rows: DataFrame, backfill_through: dt.date | None) -> list[tuple[str, int, DataFrame]]:
-    """Batches of extract rows by load day, oldest first: ``(key, sequence, rows)``.
 
-    Days up to ``backfill_through`` form one initial batch; each later load
-    day is its own batch.  Each batch is a half-open ``loaded_at`` range, so
-    the scan reads only the row groups of that day.  The day list is one
-    small row per calendar day.
-    """
-    days = [r[0] for r in rows.select(F.to_date("loaded_at")).distinct().orderBy(F.to_date("loaded_at")).collect()]
-    loaded = F.col("loaded_at")
+def nightly_load(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Load every extract into its curated table, publish all of them together and return their row counts.
 
-    def before(day: dt.date):
-        return loaded < ntz_literal(day + dt.timedelta(days=1))
+    Rejected order and ledger rows go to quarantine tables of the same refresh.  Readers
+    see a run's tables together or, if it stops midway, those of the run before.
+    """
+    x = Extracts(spark, base_dir)
+    valid, rejected = ledger.ledger_ingest(x.finance_ledger)
+    written = _publish(spark, out_root or _state_root(spark, "nightly", base_dir), "nightly", {
+        "orders": ingest_orders(spark, base_dir),
+        "order_quarantine": order_quarantine(spark, base_dir),
+        "movements": movement_current_state(spark, base_dir),
+        "goals": goal_normalization(spark, base_dir),
+        "ledger": valid,
+        "ledger_quarantine": rejected,
+        "grants": user_access_snapshot(spark, base_dir),
+    })
+    return curation.load_counts(
+        read={
+            "orders": curation.tagged_orders(x.order_current, x.order_archive), "movements": x.stock_movements,
+            "goals": x.store_goals, "ledger": x.finance_ledger, "grants": x.user_grants,
+        },
+        rejected={"orders": written["order_quarantine"], "ledger": written["ledger_quarantine"]},
+        loaded={name: df for name, df in written.items() if not name.endswith("_quarantine")},
+    )
 
-    batches = []
-    if backfill_through is not None and days and days[0] <= backfill_through:
-        batches.append((f"through-{backfill_through.isoformat()}", backfill_through.toordinal(),
-                        rows.where(before(backfill_through))))
-        days = [d for d in days if d > backfill_through]
-    for day in days:
-        batches.append((day.isoformat(), day.toordinal(), rows.where((loaded >= ntz_literal(day)) & before(day))))
-    return batches
 
+# ---------------------------------------------------------------- incremental tables
 
-def merge_order_batches(spark: SparkSession, base_dir: str, out_root: str, backfill_through: dt.date | None = None,
-                        block_size: int = 100_000, stop_after: int | None = None) -> KeyedTable:
-    """Merge the order extracts into the keyed table, one load-day batch at a time.
+def _merge_load_days(table: MergedTable, rows: DataFrame, stamp: str, datasets: Callable[[DataFrame], dict[str, DataFrame]],
+                     through: dt.date | None) -> None:
+    """Merge the rows of each load day that is new, or has grown since it was merged.
 
-    Batches already committed are skipped, so a restart resumes at the first
-    uncommitted one.  ``stop_after`` merges at most that many batches.
+    Each night that is one day.  A first run finds all of history and merges its
+    days side by side: the latest stamp of a key decides, not the order of merging.
+    The days merged so far and their row counts are kept beside the data.
     """
-    x = Extracts(spark, base_dir)
-    table = KeyedTable(spark, out_root, curation.order_block(block_size), curation.merge_order_versions)
-    done = set(table.committed_batches())
-    merged = 0
-    for key, seq, rows in order_load_batches(curation.tagged_orders(x.order_current, x.order_archive), backfill_through):
-        if key in done:
-            continue
-        if stop_after is not None and merged >= stop_after:
-            break
-        table.merge_batch(key, rows, seq)
-        merged += 1
+    day = F.to_date(stamp)
+    found = rows.groupBy(day.alias("load_day")).agg(F.count(F.lit(1)).alias("row_count"))
+    if through is not None:
+        found = found.where(F.col("load_day") <= F.lit(through))
+    missing = found.join(table.read("load_days"), ["load_day", "row_count"], "left_anti").persist()
+    first, last = missing.agg(F.min("load_day"), F.max("load_day")).first()
+    if first is not None:
+        # The range reaches the scan; days between that are merged already are left out by the join.
+        near = rows.where((F.col(stamp) >= ntz_literal(first)) & (F.col(stamp) < ntz_literal(last + dt.timedelta(days=1))))
+        fresh = near.join(missing, day == F.col("load_day"), "left_semi")
+        table.merge_batch(table.last_batch() + 1, {**datasets(fresh), "load_days": missing})
+    missing.unpersist()
+
+
+def merge_orders(spark: SparkSession, base_dir: str, out_root: str, through: dt.date | None = None) -> MergedTable:
+    """Merge the load days (up to ``through``) that the maintained order table lacks, with their quarantined rows."""
+    x = Extracts(spark, base_dir)
+    table = MergedTable(spark, out_root, curation.ORDER_PARTS)
+    _merge_load_days(table, curation.tagged_orders(x.order_current, x.order_archive), "loaded_at",
+                     lambda rows: {"orders": rows, "quarantine": curation.rejected_copies(rows)}, through)
     return table
 
 
-def _merged_through(spark: SparkSession, out_root: str) -> dt.date | None:
-    """The last day of the initial batch that an earlier run merged, so that no later run merges history again."""
-    commits = KeyedTable(spark, out_root, curation.order_block(), curation.merge_order_versions).commits()
-    first = commits and commits.where(F.col("batch_key").startswith("through-")).agg(F.min("batch_key")).first()[0]
-    return dt.date.fromisoformat(first.removeprefix("through-")) if first else None
+def order_upsert(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """The curated order table, kept current by merging each load day's rows."""
+    table = merge_orders(spark, base_dir, out_root or _state_root(spark, "order_upsert", base_dir))
+    return curation.curate_orders(table.read("orders").withColumn("valid", order_rejection().isNull()))
 
 
-def order_upsert(spark: SparkSession, base_dir: str, out_root: str | None = None, daily_days: int = 10,
-                 block_size: int = 100_000) -> DataFrame:
-    """The curated order table maintained by daily upserts.
+def merge_movements(spark: SparkSession, base_dir: str, out_root: str, through: dt.date | None = None) -> MergedTable:
+    """Merge the update days (up to ``through``) that the maintained movement table lacks."""
+    table = MergedTable(spark, out_root, curation.MOVEMENT_PARTS)
+    _merge_load_days(table, Extracts(spark, base_dir).stock_movements, "updated_at", lambda rows: {"movements": rows}, through)
+    return table
 
-    History up to ``daily_days`` before the last load day is merged as one
-    initial batch, then every later load day as its own batch.
-    """
-    out_root = out_root or _state_root(spark, "order_upsert", base_dir)
-    x = Extracts(spark, base_dir)
-    last = curation.tagged_orders(x.order_current, x.order_archive).agg(F.max(F.to_date("loaded_at"))).first()[0]
-    through = _merged_through(spark, out_root) or (last and last - dt.timedelta(days=daily_days))
-    table = merge_order_batches(spark, base_dir, out_root, through, block_size)
-    state = table.current()
-    return curation.curate_orders(state.withColumn("valid", order_rejection().isNull()))
+
+def movement_upsert(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """The latest version of every movement document, kept current by merging each update day's rows."""
+    table = merge_movements(spark, base_dir, out_root or _state_root(spark, "movement_upsert", base_dir))
+    return table.read("movements").withColumn("is_return", is_return())
 
 
 # ---------------------------------------------------------------- live streams
@@ -615,13 +633,7 @@ def streaming_month_to_date_scorecard(spark: SparkSession, base_dir: str, as_of:
     movements.run(extract_stream(spark, base_dir, "stock_movements"), os.path.join(root, "movements_checkpoint"))
     start, end = month_to_date(as_of)
     x = Extracts(spark, base_dir)
-    return sales.assemble_scorecard(
-        live.period_sales_by_store(orders, start, end, store_ids),
-        live.period_returns_by_store(movements, start, end, store_ids),
-        x.store_units,
-        x.store_goals,
-        start,
-    )
+    return sales.scorecard_from_current(orders.current(), movements.current(), x.store_units, x.store_goals, start, end, store_ids)
 
 
 def streaming_order_dedup(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
@@ -657,45 +669,23 @@ def store_clustering(spark: SparkSession, base_dir: str, k: int = 4) -> DataFram
 
 # ---------------------------------------------------------------- reports over maintained state
 
-def merge_movement_batches(spark: SparkSession, base_dir: str, out_root: str,
-                           backfill_through: dt.date | None = None, block_size: int = 100_000) -> KeyedTable:
-    """Merge the movement extract into a keyed current-state table, one update day at a time."""
-    movements = Extracts(spark, base_dir).stock_movements
-    table = KeyedTable(spark, out_root, live.movement_block(block_size), curation.merge_movement_versions,
-                       {"return_days": live.return_day_summary})
-    done = set(table.committed_batches())
-    dated = movements.withColumnRenamed("updated_at", "loaded_at")
-    for key, seq, rows in order_load_batches(dated, backfill_through):
-        if key not in done:
-            table.merge_batch(key, rows.withColumnRenamed("loaded_at", "updated_at"), seq)
-    return table
-
-
 def scorecard_from_state(spark: SparkSession, base_dir: str, order_root: str, movement_root: str,
                          start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
-                         store_ids: Iterable[int] | None = None, block_size: int = 100_000) -> DataFrame:
-    """The store scorecard read from maintained current-state tables instead of raw extracts.
+                         store_ids: Iterable[int] | None = None) -> DataFrame:
+    """The store scorecard read from the tables that ``merge_orders`` and ``merge_movements`` maintain.
 
-    ``order_root`` holds the order table kept by ``merge_order_batches`` and
-    ``movement_root`` the movement table kept by ``merge_movement_batches``;
-    their rows are already the latest versions (invalid ones included, as the
-    scorecard counts them), so no version shuffle runs.
+    Invalid rows are included there, as the scorecard counts them.
     """
-    orders = KeyedTable(spark, order_root, curation.order_block(block_size), curation.merge_order_versions).current()
-    movements = KeyedTable(spark, movement_root, live.movement_block(block_size), curation.merge_movement_versions).current()
+    orders = MergedTable(spark, order_root, curation.ORDER_PARTS).read("orders")
+    movements = MergedTable(spark, movement_root, curation.MOVEMENT_PARTS).read("movements")
     x = Extracts(spark, base_dir)
     return sales.scorecard_from_current(orders, movements, x.store_units, x.store_goals, start, end, store_ids)
 
 
-def monthly_history_from_state(spark: SparkSession, base_dir: str, order_root: str, movement_root: str,
-                               block_size: int = 100_000) -> DataFrame:
-    """The monthly store history read from maintained current-state tables (no version shuffle).
-
-    Its result feeds the same follow-on reports as ``monthly_scorecard_history``
-    (streaks, ranks, growth, shares, return rates, planning).
-    """
-    orders = KeyedTable(spark, order_root, curation.order_block(block_size), curation.merge_order_versions).current()
-    movements = KeyedTable(spark, movement_root, live.movement_block(block_size), curation.merge_movement_versions).current()
+def monthly_history_from_state(spark: SparkSession, base_dir: str, order_root: str, movement_root: str) -> DataFrame:
+    """The monthly store history read from maintained tables, for the same follow-on reports as ``monthly_scorecard_history``."""
+    orders = MergedTable(spark, order_root, curation.ORDER_PARTS).read("orders")
+    movements = MergedTable(spark, movement_root, curation.MOVEMENT_PARTS).read("movements")
     return history.monthly_history_from_current(orders, movements, Extracts(spark, base_dir).store_goals)
 
 

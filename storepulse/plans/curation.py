@@ -12,15 +12,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storepulse.functions.codes import is_return, is_sale, order_rejection
 from storepulse.functions.dates import month_start
 from storepulse.operators.versions import current_movements, latest_version
+from storepulse.sources.schemas import MOVEMENTS, ORDERS
+from storepulse.sources.sinks import Part
 
 ORDER_COLUMNS = ["store_id", "order_id", "issued_at", "amount", "status", "nature", "remarks", "loaded_at"]
 CURATED_ORDER_COLUMNS = ["source", *ORDER_COLUMNS, "is_sale"]
+REJECTED_COLUMNS = ["source", "store_id", "order_id", "loaded_at", "status", "nature", "reason"]
 
 
 def tagged_orders(current: DataFrame, archive: DataFrame) -> DataFrame:
@@ -33,9 +39,7 @@ def tagged_orders(current: DataFrame, archive: DataFrame) -> DataFrame:
 def order_quarantine(current: DataFrame, archive: DataFrame) -> DataFrame:
     """Every extract row, versions and copies included, that breaks a rule, with the first rule."""
     tagged = tagged_orders(current, archive).withColumn("reason", order_rejection())
-    return tagged.where(F.col("reason").isNotNull()).select(
-        "source", "store_id", "order_id", "loaded_at", "status", "nature", "reason"
-    )
+    return tagged.where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
 
 
 def latest_order_rows(orders: DataFrame) -> DataFrame:
@@ -90,6 +94,51 @@ def goal_normalization(goals: DataFrame) -> DataFrame:
     )
 
 
+def rejected_copies(orders: DataFrame) -> DataFrame:
+    """The rows of ``order_quarantine`` among ``orders``, equal ones folded into one with their number."""
+    rejected = orders.withColumn("reason", order_rejection()).where(F.col("reason").isNotNull())
+    return rejected.groupBy(*REJECTED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def _most_copies(rejected: DataFrame) -> DataFrame:
+    # A day that is merged again brings its rows again, so the counts of equal rows are not added up.
+    return rejected.groupBy(*REJECTED_COLUMNS).agg(F.max("copies").alias("copies"))
+
+
+def load_counts(read: dict[str, DataFrame], rejected: dict[str, DataFrame], loaded: dict[str, DataFrame]) -> DataFrame:
+    """Per curated table: rows of its extract, rows quarantined and rows loaded."""
+    columns = {"input_rows": read, "rejected_rows": rejected, "output_rows": loaded}
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(name).alias("table_name"), *[(F.col("n") if c == column else F.lit(0).cast("bigint")).alias(c) for c in columns]
+        )
+        for column, tables in columns.items()
+        for name, df in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(*[F.sum(c).alias(c) for c in columns])
+
+
+LOAD_DAYS = T.StructType([T.StructField("load_day", T.DateType()), T.StructField("row_count", T.LongType())])
+_REJECTED = T.StructType([
+    T.StructField("source", T.StringType()),
+    *[ORDERS[c] for c in ("store_id", "order_id", "loaded_at", "status", "nature")],
+    T.StructField("reason", T.StringType()),
+    T.StructField("copies", T.LongType()),
+])
+_DAYS = Part(LOAD_DAYS, lambda days: days.groupBy("load_day").agg(F.max("row_count").alias("row_count")))
+
+# Datasets of the maintained order table.  An invalid latest row stays, as it hides its key.
+ORDER_PARTS = {
+    "orders": Part(
+        T.StructType([T.StructField("source", T.StringType()), *ORDERS.fields]),
+        lambda rows: latest_version(rows, ["source", "store_id", "order_id"], "loaded_at"),
+    ),
+    "quarantine": Part(_REJECTED, _most_copies),
+    "load_days": _DAYS,
+}
+MOVEMENT_PARTS = {"movements": Part(MOVEMENTS, current_movements), "load_days": _DAYS}
+
+
 # Independent DuckDB statements.
 _ORDER_REASON = """CASE WHEN issued_at IS NULL THEN 'null_issued_at' WHEN amount IS NULL THEN 'null_amount'
        WHEN status IS NULL THEN 'null_status' WHEN nature IS NULL THEN 'null_nature'
@@ -136,23 +185,3 @@ SELECT CAST(store_id AS INTEGER) AS store_id, month,
        coalesce(value_sets = 1 AND s < t, false) AS stretch_below_target
 FROM g
 """
-
-
-def order_block(block_size: int = 100_000):
-    """Block of an order key: table, store and a range of order numbers.
-
-    Order numbers run per store, so a day's extract mostly touches the
-    newest block of each store, and a merge rewrites few blocks.
-    """
-    return lambda: F.concat_ws(
-        "-", F.col("source"), F.col("store_id").cast("string"), F.floor(F.col("order_id") / F.lit(block_size)).cast("string")
-    )
-
-
-def merge_order_versions(rows: DataFrame) -> DataFrame:
-    """Keep each key's latest-loaded row, valid or not (an invalid latest row hides the key)."""
-    return latest_version(rows, ["source", "store_id", "order_id"], "loaded_at")
-
-
-def merge_movement_versions(rows: DataFrame) -> DataFrame:
-    return latest_version(rows, ["movement_id"], "updated_at")

@@ -19,16 +19,12 @@ from storepulse.sources.schemas import EXTRACTS
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select and cast ``df``'s columns to ``schema``, matching names case-insensitively."""
+    """Select and cast ``df``'s columns to ``schema``, matching names case-insensitively; a missing one is an error."""
     by_lower = {c.lower(): c for c in df.columns}
-    cols = []
-    for field in schema.fields:
-        source = by_lower.get(field.name.lower())
-        if source is None:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.col(source).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    missing = [f.name for f in schema.fields if f.name.lower() not in by_lower]
+    if missing:
+        raise ValueError(f"missing columns: {', '.join(missing)}")
+    return df.select(*[F.col(f"`{by_lower[f.name.lower()]}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_extract(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Writing results: published refreshes and keyed tables merged batch by batch.
+"""Writing results: published refreshes and current-state tables merged batch by batch.
 
 Both use only appends, so nothing a reader may be using is rewritten and
 nothing is deleted:
@@ -8,12 +8,10 @@ nothing is deleted:
   of the latest marker, so a refresh stopped half-way is never visible, and
   a rerun replaces a period's outputs while leaving other periods alone.
   Spark's commit protocol makes each append atomic.
-* ``KeyedTable`` keeps a current-state table partitioned into blocks of
-  keys.  Each merged batch rewrites only the blocks it touches, as a new
-  version, and a marker row per (batch, block) commits it.  Readers take, per
-  block, its latest committed version.  Replaying a batch merges the same
-  rows again and so changes nothing; a restart resumes after the last
-  committed batch.
+* ``MergedTable`` keeps current-state data.  Each batch appends its rows under
+  a fresh version and one marker commits it; readers merge the committed
+  versions.  From time to time the merged rows are written as a new base, so
+  a read never opens more than the base and the batches since.
 """
 
 from __future__ import annotations
@@ -21,13 +19,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storepulse.sources.extracts import conform
+
 MARKERS = "_published"
 MARKER_SCHEMA = T.StructType([
     T.StructField("output_key", T.StringType()),
@@ -61,14 +62,8 @@ def new_refresh_id() -> str:
 
 
 def stage(root: str, output_key: str, refresh_id: str, table: str, df: DataFrame) -> None:
-    """Append ``df`` as ``table`` of an uncommitted refresh; readers do not see it yet."""
-    (
-        df.withColumn("output_key", F.lit(output_key))
-        .withColumn("refresh_id", F.lit(refresh_id))
-        .write.mode("append")
-        .partitionBy("output_key", "refresh_id")
-        .parquet(os.path.join(root, table))
-    )
+    """Write ``df`` as ``table`` of an uncommitted refresh; readers do not see it yet."""
+    df.write.parquet(refresh_path(root, table, output_key, refresh_id))
 
 
 def commit(spark: SparkSession, root: str, output_key: str, refresh_id: str, tables: Sequence[str]) -> None:
@@ -116,136 +111,71 @@ def read_published(spark: SparkSession, root: str, table: str, output_key: str |
     return rows.join(latest, ["output_key", "refresh_id"], "left_semi").drop("refresh_id", "output_key")
 
 
-COMMIT_SCHEMA = "batch_key string, version string, block string, seq bigint, committed_at timestamp"
+class Part(NamedTuple):
+    """A dataset of a ``MergedTable``: its columns and how its rows are merged.
+
+    ``merge`` must give the same for merged rows and new ones together as for all
+    the rows they came from: the latest version of each key, a sum of sums, a maximum.
+    """
+
+    schema: T.StructType
+    merge: Callable[[DataFrame], DataFrame]
+
+
+MERGE_MARKER = "version string, seq bigint, parts array<string>, committed_at timestamp"
 
 
-class KeyedTable:
-    """A current-state table merged batch by batch, partitioned into blocks of keys.
+class MergedTable:
+    """Datasets kept by appending batches and merging on read, for a single writer at a time.
 
-    ``block`` maps a row to its block (a string column expression); it must
-    depend on the key only, so that a key always lives in one block.
-    ``merge`` reduces the rows of a block (stored rows plus batch rows) to
-    the new current rows.  ``summaries`` are aggregates recomputed per
-    touched block from the merged rows (each must keep the ``block``
-    column), so a report can combine small per-block results instead of
-    rescanning the whole state.  Side outputs are extra tables a batch
-    writes; they count only once the batch commits.
+    A batch's datasets become visible together, when its marker is written.  After
+    ``compact_after`` batches the merged rows are written as a new base.
     """
 
-    def __init__(self, spark: SparkSession, root: str, block: Callable[[], "F.Column"],
-                 merge: Callable[[DataFrame], DataFrame],
-                 summaries: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
-                 schema: T.StructType | None = None):
+    def __init__(self, spark: SparkSession, root: str, parts: Mapping[str, Part], compact_after: int = 50):
         self.spark = spark
-        self.schema = schema
         self.root = root
-        self.block = block
-        self.merge = merge
-        self.summaries = summaries or {}
-
-    def _path(self, name: str) -> str:
-        return os.path.join(self.root, name)
-
-    def commits(self) -> DataFrame | None:
-        """Commit markers: one row per (batch, touched block) and one with a null block per batch."""
-        return _read_if_present(lambda: self.spark.read.schema(COMMIT_SCHEMA).json(self._path("_commits")))
-
-    def is_committed(self, batch_key: str) -> bool:
-        commits = self.commits()
-        return commits is not None and not commits.where(F.col("batch_key") == batch_key).isEmpty()
-
-    def committed_batches(self) -> list[str]:
-        """Keys of committed batches, oldest first (one small row per batch)."""
-        commits = self.commits()
-        if commits is None:
-            return []
-        rows = commits.groupBy("batch_key").agg(F.min("seq").alias("seq")).orderBy("seq").collect()
-        return [r["batch_key"] for r in rows]
-
-    def _latest(self, name: str) -> DataFrame | None:
-        commits = self.commits()
-        if commits is None:
-            return self._without_rows(name)
-        latest = commits.where(F.col("block").isNotNull()).groupBy("block").agg(
-            F.max_by("version", "seq").alias("version")
-        )
-        data = _read_if_present(lambda: self.spark.read.parquet(self._path(name)))
-        if data is None:
-            return self._without_rows(name)
-        return data.join(latest, ["block", "version"], "left_semi").drop("version")
-
-    def _without_rows(self, name: str) -> DataFrame | None:
-        """What committed batches without a row leave: the declared columns, if the table has any."""
-        if self.schema is None:
-            return None
-        rows = self.spark.createDataFrame([], self.schema).withColumn("block", F.lit(""))
-        return self.summaries[name](rows) if name in self.summaries else rows
-
-    def current(self) -> DataFrame | None:
-        """The table as of the last committed batch."""
-        state = self._latest("data")
-        return None if state is None else state.drop("block")
-
-    def summary(self, name: str) -> DataFrame | None:
-        """A per-block summary as of the last committed batch (``block`` kept)."""
-        return self._latest(name)
-
-    def side_output(self, name: str) -> DataFrame | None:
-        """Rows of a side output written by committed batches, with their batch ``seq``."""
-        commits = self.commits()
-        if commits is None:
-            return None
-        done = commits.where(F.col("block").isNull()).select("version", "seq")
-        rows = _read_if_present(lambda: self.spark.read.parquet(self._path(name)))
-        if rows is None:
-            return None
-        return rows.join(done, "version").drop("version")
-
-    def _stored_blocks(self, touched: DataFrame) -> DataFrame | None:
-        """The latest committed rows of the blocks in ``touched``, selected by a join on partition columns."""
-        commits = self.commits()
-        if commits is None:
-            return None
-        latest = (
-            commits.where(F.col("block").isNotNull())
-            .join(touched, "block", "left_semi")
-            .groupBy("block")
-            .agg(F.max_by("version", "seq").alias("version"))
-        )
-        data = _read_if_present(lambda: self.spark.read.parquet(self._path("data")))
-        return None if data is None else data.join(latest, ["block", "version"], "left_semi").drop("version")
-
-    def merge_batch(self, batch_key: str, rows: DataFrame, seq: int,
-                    side_outputs: dict[str, DataFrame] | None = None) -> None:
-        """Merge ``rows`` into the blocks they touch as a new version, then commit the batch.
-
-        The touched block names select the stored partitions by a join, so a merge
-        reads only what it rewrites.
-        """
+        self.parts = dict(parts)
+        self.compact_after = compact_after
+
+    def _path(self, *names: str) -> str:
+        return os.path.join(self.root, *names)
+
+    def _markers(self, *names: str) -> DataFrame | None:
+        return _read_if_present(lambda: self.spark.read.schema(MERGE_MARKER).json(self._path(*names)))
+
+    def _live(self) -> tuple[Row | None, list[Row]]:
+        """The latest base and the batches committed after it: at most ``compact_after`` small rows."""
+        bases = self._markers("_bases")
+        base = None if bases is None else bases.orderBy(F.desc("seq")).first()
+        later = self._markers("_batches", base["version"] if base else "first")
+        return base, [] if later is None else later.orderBy("seq").collect()
+
+    def last_batch(self) -> int:
+        """Number of the latest committed batch, -1 before the first."""
+        base, later = self._live()
+        return max([m["seq"] for m in [base, *later] if m], default=-1)
+
+    def read(self, name: str) -> DataFrame:
+        """The merged rows of a dataset as of the last committed batch."""
+        base, later = self._live()
+        folders = [self._path(name, m["version"]) for m in [base, *later] if m and name in m["parts"]]
+        schema, merge = self.parts[name]
+        return merge(self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema))
+
+    def _write(self, folder: str, seq: int, rows: Mapping[str, DataFrame]) -> None:
         version = _new_id()
-        for name, df in (side_outputs or {}).items():
-            df.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(self._path(name))
-        incoming = rows.withColumn("block", self.block())
-        touched_df = incoming.select("block").distinct()
-        stored = self._stored_blocks(touched_df)
-        if stored is not None:
-            incoming = incoming.unionByName(stored)
-        # One writer per block keeps each block version in one file.
-        merged = self.merge(incoming).repartition("block").withColumn("version", F.lit(version))
-        merged.write.mode("append").partitionBy("block", "version").parquet(self._path("data"))
-        if self.summaries:
-            written = self.spark.read.schema(merged.schema).parquet(self._path("data")).where(F.col("version") == F.lit(version)).drop("version")
-            for name, fn in self.summaries.items():
-                fn(written).repartition("block").withColumn("version", F.lit(version)).write.mode("append").partitionBy(
-                    "block", "version"
-                ).parquet(self._path(name))
-        # Every touched block receives rows, as merging keeps one row per key.
-        batch_row = self.spark.createDataFrame([(None,)], "block string")
-        marker = touched_df.unionByName(batch_row).select(
-            F.lit(batch_key).alias("batch_key"),
-            F.lit(version).alias("version"),
-            "block",
-            F.lit(seq).cast("bigint").alias("seq"),
-            F.lit(_now()).cast("timestamp").alias("committed_at"),
-        )
-        marker.coalesce(1).write.mode("append").json(self._path("_commits"))
+        for name, df in rows.items():
+            conform(df, self.parts[name].schema).write.parquet(self._path(name, version))
+        marker = self.spark.createDataFrame([(version, seq, list(rows), _now())], MERGE_MARKER)
+        marker.coalesce(1).write.mode("append").json(self._path(folder))
+
+    def merge_batch(self, seq: int, rows: Mapping[str, DataFrame]) -> None:
+        """Append batch number ``seq``; one that is committed already changes nothing."""
+        base, later = self._live()
+        if seq <= max([m["seq"] for m in [base, *later] if m], default=-1):
+            return
+        merged = {name: self.parts[name].merge(df) for name, df in rows.items()}
+        self._write(os.path.join("_batches", base["version"] if base else "first"), seq, merged)
+        if len(later) + 1 >= self.compact_after:
+            self._write("_bases", seq, {name: self.read(name) for name in self.parts})

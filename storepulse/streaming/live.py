@@ -1,122 +1,76 @@
 """Live tables maintained from extract rows streaming in load order.
 
 A ``LiveExtract`` runs a Structured Streaming query whose micro-batches are
-merged into a ``KeyedTable``: late rows (see ``lateness``) are set aside,
-the accepted rows replace older versions of their key, per-block day
-summaries are refreshed for the touched blocks, and the batch commits with
-its side outputs under one marker.  A micro-batch replayed after a restart
-is recognised by its batch id and skipped, so nothing is lost or counted
-twice; the streaming checkpoint resumes at the first unprocessed file.
-
-Reports read the small per-block summaries rather than the state itself.
+merged into a ``MergedTable``: late rows (see ``lateness``) are counted and set
+aside, the accepted rows replace older versions of their key, and both commit
+under one marker.  A micro-batch replayed after a restart is recognised by its
+batch id and skipped, so nothing is lost or counted twice; the streaming
+checkpoint resumes at the first unprocessed file.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storepulse.functions.codes import is_return, is_sale
-from storepulse.operators.filters import filter_stores
 from storepulse.operators.versions import latest_version
 from storepulse.sources.schemas import MOVEMENTS, ORDERS
-from storepulse.sources.sinks import KeyedTable, publish, read_published
+from storepulse.sources.sinks import MergedTable, Part, publish, read_published
 from storepulse.streaming.lateness import flag_late
 
 
-def _midnight(c: str):
-    return F.col(c) == F.date_trunc("day", F.col(c))
+LATE_ROWS = T.StructType([
+    T.StructField("store_id", T.IntegerType()),
+    T.StructField("load_date", T.DateType()),
+    T.StructField("late_rows", T.LongType()),
+    T.StructField("max_behind_hours", T.DoubleType()),
+])
 
 
-def sales_day_summary(state: DataFrame) -> DataFrame:
-    """Per block, store, issue day and whether the time is exactly midnight: sale count and amounts."""
-    sales = state.where(is_sale() & F.col("issued_at").isNotNull())
-    return sales.groupBy(
-        "block", "store_id", F.to_date("issued_at").alias("day"), _midnight("issued_at").alias("at_midnight")
-    ).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("amount").alias("amount"),
-        F.count("amount").alias("priced"),
+def _late_totals(late: DataFrame) -> DataFrame:
+    return late.groupBy("store_id", "load_date").agg(
+        F.sum("late_rows").alias("late_rows"), F.max("max_behind_hours").alias("max_behind_hours")
     )
 
 
-def return_day_summary(state: DataFrame) -> DataFrame:
-    """Per block, store, document day and midnight flag: closed customer return amounts."""
-    returns = state.where(is_return() & F.col("documented_at").isNotNull())
-    return returns.groupBy(
-        "block", "store_id", F.to_date("documented_at").alias("day"), _midnight("documented_at").alias("at_midnight")
-    ).agg(F.sum("amount").alias("amount"), F.count("amount").alias("priced"), F.count(F.lit(1)).alias("n"))
-
-
-def in_period_days(summary: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Summary rows inside ``start 00:00 .. end 00:00``: whole days before ``end``, midnight of ``end``."""
-    day = F.col("day")
-    return summary.where((day >= F.lit(start)) & ((day < F.lit(end)) | ((day == F.lit(end)) & F.col("at_midnight"))))
-
-
-def _sum_priced(amount: str = "amount", priced: str = "priced"):
-    return F.when(F.sum(priced) > 0, F.sum(amount))
-
-
 class LiveExtract:
-    """A versioned extract maintained live as a keyed current-state table.
+    """A versioned extract maintained live as current-state rows.
 
-    ``event_col`` enables the lateness rule against ``load_col`` order;
-    ``audit_late`` additionally records late rows per store and load day.
+    ``event_col`` enables the lateness rule against ``load_col`` order; late
+    rows are then counted per store and load day.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        keys: Sequence[str],
-        load_col: str,
-        block: Callable,
-        event_col: str | None = None,
-        summaries: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
-        audit_late: bool = False,
-        schema: T.StructType | None = None,
-    ):
-        self.spark = spark
-        self.keys = list(keys)
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], load_col: str,
+                 event_col: str | None = None, compact_after: int = 50):
         self.load_col = load_col
         self.event_col = event_col
-        self.audit_late = audit_late
-        self.table = KeyedTable(spark, root, block, lambda rows: latest_version(rows, self.keys, load_col), summaries, schema)
-
-    def _earlier_events(self, seq: int) -> DataFrame | None:
-        """The greatest event time of each load time, over the batches before ``seq``."""
-        marks = self.table.side_output("event_marks")
-        return None if marks is None else marks.where(F.col("seq") < F.lit(seq)).select(self.load_col, self.event_col)
+        parts = {"rows": Part(schema, lambda rows: latest_version(rows, keys, load_col))}
+        if event_col is not None:
+            marks = T.StructType([schema[load_col], schema[event_col]])
+            parts["event_marks"] = Part(marks, lambda rows: rows.groupBy(load_col).agg(F.max(event_col).alias(event_col)))
+            parts["late_rows"] = Part(LATE_ROWS, _late_totals)
+        self.table = MergedTable(spark, root, parts, compact_after)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch; a batch already committed is skipped."""
-        key = f"{batch_id:012d}"
-        if self.table.is_committed(key):
+        if batch_id <= self.table.last_batch():
+            return
+        if self.event_col is None:
+            self.table.merge_batch(batch_id, {"rows": batch})
             return
-        batch = batch.persist()
-        try:
-            columns = batch.columns
-            side = {}
-            accepted = batch
-            flagged = None
-            if self.event_col is not None:
-                flagged = flag_late(batch, self.event_col, self.load_col, self._earlier_events(batch_id)).persist()
-                accepted = flagged.where(~F.col("late")).select(*columns)
-                side["event_marks"] = batch.groupBy(self.load_col).agg(F.max(self.event_col).alias(self.event_col))
-                if self.audit_late:
-                    side["late_rows"] = flagged.where("late").groupBy(
-                        "store_id", F.to_date(self.load_col).alias("load_date")
-                    ).agg(F.count(F.lit(1)).alias("late_rows"), F.max("behind_hours").alias("max_behind_hours"))
-            self.table.merge_batch(key, accepted, batch_id, side)
-            if flagged is not None:
-                flagged.unpersist()
-        finally:
-            batch.unpersist()
+        flagged = flag_late(batch, self.event_col, self.load_col, self.table.read("event_marks")).persist()
+        late = flagged.where("late").select(
+            "store_id", F.to_date(self.load_col).alias("load_date"), F.lit(1).alias("late_rows"),
+            F.col("behind_hours").alias("max_behind_hours"),
+        )
+        self.table.merge_batch(batch_id, {
+            "rows": flagged.where(~F.col("late")).select(*batch.columns), "event_marks": batch, "late_rows": late,
+        })
+        flagged.unpersist()
 
     def run(self, source: DataFrame, checkpoint: str) -> None:
         """Process everything available in ``source`` (a streaming DataFrame), then stop."""
@@ -128,70 +82,37 @@ class LiveExtract:
         )
         query.awaitTermination()
 
+    def current(self) -> DataFrame:
+        """The accepted rows, the latest version of each key."""
+        return self.table.read("rows")
 
-def order_block(block_size: int = 100_000):
-    """Block of a live order key: store and a range of order numbers (text, such as ``s12-150000``)."""
-    return lambda: F.concat(
-        F.lit("s"), F.col("store_id").cast("string"), F.lit("-"), F.floor(F.col("order_id") / F.lit(block_size)).cast("string")
-    )
 
+def live_orders(spark: SparkSession, root: str, compact_after: int = 50) -> LiveExtract:
+    """Live order table: accepted versions per (store_id, order_id) and the late-row audit."""
+    return LiveExtract(spark, root, ORDERS, ["store_id", "order_id"], "loaded_at", "issued_at", compact_after)
 
-def movement_block(block_size: int = 100_000):
-    """Block of a movement document: a range of document ids (text, such as ``m100002``)."""
-    return lambda: F.concat(F.lit("m"), F.floor(F.col("movement_id") / F.lit(block_size)).cast("string"))
 
-
-def live_orders(spark: SparkSession, root: str, block_size: int = 100_000) -> LiveExtract:
-    """Live order table: accepted versions per (store_id, order_id), sale day summaries, late-row audit."""
-    return LiveExtract(
-        spark, root, ["store_id", "order_id"], "loaded_at", order_block(block_size),
-        event_col="issued_at", summaries={"sale_days": sales_day_summary}, audit_late=True, schema=ORDERS,
-    )
-
-
-def live_movements(spark: SparkSession, root: str, block_size: int = 100_000, lateness: bool = True) -> LiveExtract:
-    """Live movement table: latest version per document, return day summaries."""
-    return LiveExtract(
-        spark, root, ["movement_id"], "updated_at", movement_block(block_size),
-        event_col="documented_at" if lateness else None, summaries={"return_days": return_day_summary}, schema=MOVEMENTS,
-    )
+def live_movements(spark: SparkSession, root: str, lateness: bool = True) -> LiveExtract:
+    """Live movement table: latest version per document."""
+    return LiveExtract(spark, root, MOVEMENTS, ["movement_id"], "updated_at", "documented_at" if lateness else None)
 
 
 def daily_store_sales(orders: LiveExtract) -> DataFrame:
     """Per store and sale day: sales count and gross over the live order state."""
-    summary = orders.table.summary("sale_days")
-    return summary.groupBy("store_id", F.col("day").alias("sale_date")).agg(
-        F.sum("n").cast("bigint").alias("order_count"), _sum_priced().cast("decimal(28,2)").alias("gross_sales")
+    sales = orders.current().where(is_sale() & F.col("issued_at").isNotNull())
+    return sales.groupBy("store_id", F.to_date("issued_at").alias("sale_date")).agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("amount").cast("decimal(28,2)").alias("gross_sales")
     )
 
 
 def late_row_audit(orders: LiveExtract) -> DataFrame:
     """Per store and load day: late rows ignored by the live stream and how far behind they were."""
-    late = orders.table.side_output("late_rows")
-    schema = "store_id int, load_date date, late_rows bigint, max_behind_hours double"
-    if late is None:
-        return orders.spark.createDataFrame([], schema)
-    return late.groupBy("store_id", "load_date").agg(
-        F.sum("late_rows").cast("bigint").alias("late_rows"), F.max("max_behind_hours").alias("max_behind_hours")
-    )
-
-
-def period_sales_by_store(orders: LiveExtract, start: dt.date, end: dt.date, store_ids: Iterable[int] | None = None) -> DataFrame:
-    days = filter_stores(in_period_days(orders.table.summary("sale_days"), start, end), store_ids)
-    return days.groupBy("store_id").agg(
-        F.sum("n").cast("bigint").alias("order_count"), _sum_priced().cast("decimal(28,2)").alias("gross_sales")
-    )
-
-
-def period_returns_by_store(movements: LiveExtract, start: dt.date, end: dt.date,
-                            store_ids: Iterable[int] | None = None) -> DataFrame:
-    days = filter_stores(in_period_days(movements.table.summary("return_days"), start, end), store_ids)
-    return days.groupBy("store_id").agg(_sum_priced().alias("returned_amount"))
+    return orders.table.read("late_rows")
 
 
 def movement_state(movements: LiveExtract) -> DataFrame:
     """Current state of every movement document with the closed-return flag."""
-    return movements.table.current().withColumn("is_return", is_return())
+    return movements.current().withColumn("is_return", is_return())
 
 
 def stream_extract(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -6,7 +6,9 @@ import os
 from pyspark.sql import functions as F
 
 from storepulse import jobs
+from storepulse.plans import curation
 from storepulse.sources import sinks
+from storepulse.sources.schemas import EXTRACTS
 from tests import builders as b
 
 
@@ -67,33 +69,40 @@ def _rows(df):
     return sorted(map(tuple, df.collect()), key=str)
 
 
-def test_upsert_ends_equal_to_full_load_with_replay_and_restart(spark, tmp_path):
-    folder = str(tmp_path / "extracts")
+def test_upsert_ends_equal_to_full_load_with_restart_replay_and_late_rows(spark, tmp_path):
+    folder, root = str(tmp_path / "extracts"), str(tmp_path / "state")
     _write_extracts(spark, folder, CURRENT, ARCHIVE)
+    # Stopped after two load days, the job goes on at the third.
+    assert jobs.merge_orders(spark, folder, root, through=dt.date(2024, 1, 2)).read("load_days").count() == 2
     expected = _rows(jobs.ingest_orders(spark, folder))
-    root = str(tmp_path / "state")
-    # Stop after two batches, then restart: it resumes at the first uncommitted day.
-    table = jobs.merge_order_batches(spark, folder, root, stop_after=2)
-    assert len(table.committed_batches()) == 2
-    table = jobs.merge_order_batches(spark, folder, root)
-    assert table.committed_batches() == ["2024-01-01", "2024-01-02", "2024-01-03", "2024-01-04", "2024-01-05"]
-    final = jobs.order_upsert(spark, folder, out_root=root, daily_days=100)
-    assert _rows(final) == expected
-    # Replaying an old batch leaves the table unchanged.
-    rows = b.orders(spark, CURRENT).select(F.lit("current").alias("source"), "*")
-    table.merge_batch("replay-2024-01-02", rows.where(F.to_date("loaded_at") == F.lit(dt.date(2024, 1, 2))), 10**9)
-    final = jobs.order_upsert(spark, folder, out_root=root, daily_days=100)
-    assert _rows(final) == expected
+    assert _rows(jobs.order_upsert(spark, folder, root)) == expected
+    table = jobs.merge_orders(spark, folder, root)
+    assert table.read("load_days").count() == 5 and table.last_batch() == 1
     keys = {(r[0], r[1], r[2]) for r in expected}
     assert ("current", 1, 11) not in keys and ("current", 2, 10) not in keys
     assert ("current", 2, 12) in keys and ("archive", 1, 9) in keys
-
-
-def test_backfill_then_daily_batches_match(spark, tmp_path):
-    folder = str(tmp_path / "extracts")
-    _write_extracts(spark, folder, CURRENT, ARCHIVE)
-    final = jobs.order_upsert(spark, folder, out_root=str(tmp_path / "state"), daily_days=2)
-    assert _rows(final) == _rows(jobs.ingest_orders(spark, folder))
+    # An old day merged again changes nothing.
+    rows = b.orders(spark, CURRENT).select(F.lit("current").alias("source"), "*")
+    table.merge_batch(2, {"orders": rows.where(F.to_date("loaded_at") == F.lit(dt.date(2024, 1, 2)))})
+    assert _rows(jobs.order_upsert(spark, folder, root)) == expected
+    # Rows that arrive later for a merged day are picked up.
+    b.orders(spark, [(3, 1, "2024-01-02 08:00:00", 1.00, "MA", "VM", "2024-01-02 23:00:00")]).write.mode("append").parquet(
+        os.path.join(folder, "order_current.parquet"))
+    assert _rows(jobs.order_upsert(spark, folder, root)) == _rows(jobs.ingest_orders(spark, folder)) != expected
+    quarantine = table.read("quarantine").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies", "copy")
+    assert _rows(quarantine) == _rows(jobs.order_quarantine(spark, folder))
+
+
+def test_merged_table_reads_stay_small_over_many_batches(spark, tmp_path):
+    table = sinks.MergedTable(spark, str(tmp_path / "state"), curation.MOVEMENT_PARTS, compact_after=3)
+    for i in range(8):
+        moves = [(1, "2024-01-02 00:00:00", i, "DC", "CL", "N", m, f"2024-01-{i + 1:02d} 05:00:00") for m in (7, 100 + i)]
+        table.merge_batch(i, {"movements": b.movements(spark, moves)})
+        table.merge_batch(i, {"movements": b.movements(spark, moves[:1])})
+    state = table.read("movements")
+    assert len({os.path.dirname(f) for f in state.inputFiles()}) == 3
+    amounts = {r["movement_id"]: int(r["amount"]) for r in state.collect()}
+    assert amounts == {7: 7, **{100 + i: i for i in range(8)}}
 
 
 def test_scorecard_from_maintained_state_equals_raw(spark, tmp_path):
@@ -107,8 +116,8 @@ def test_scorecard_from_maintained_state_equals_raw(spark, tmp_path):
     b.stores(spark, [(1, "One"), (2, "Two")]).write.parquet(os.path.join(folder, "store_units.parquet"))
     b.goals(spark, [(1, "2024-01-01", 20, 30, 5)]).write.parquet(os.path.join(folder, "store_goals.parquet"))
     order_root, movement_root = str(tmp_path / "orders"), str(tmp_path / "movements")
-    jobs.merge_order_batches(spark, folder, order_root)
-    jobs.merge_movement_batches(spark, folder, movement_root)
+    jobs.merge_orders(spark, folder, order_root)
+    jobs.merge_movements(spark, folder, movement_root)
     start, end = dt.date(2024, 1, 1), dt.date(2024, 1, 3)
     from_state = jobs.scorecard_from_state(spark, folder, order_root, movement_root, start, end)
     raw = jobs.store_scorecard(spark, folder, start, end)
@@ -117,19 +126,29 @@ def test_scorecard_from_maintained_state_equals_raw(spark, tmp_path):
     assert _rows(history_state) == _rows(jobs.monthly_scorecard_history(spark, folder))
 
 
-def test_publishing_jobs_write_what_the_reports_return(spark, data_root, tmp_path):
-    base = os.path.join(data_root, "sf0.001")
-    root = str(tmp_path / "published")
-    jobs.write_store_scorecard(spark, base, root)
-    jobs.write_store_scorecard(spark, base, root)
-    card = sinks.read_published(spark, root, "scorecard", jobs.period_key(jobs.DEFAULT_START, jobs.DEFAULT_END))
-    assert _rows(card) == _rows(jobs.store_scorecard(spark, base))
-    jobs.publish_order_ingest(spark, base, root)
-    assert _rows(sinks.read_published(spark, root, "curated_orders")) == _rows(jobs.ingest_orders(spark, base))
+def test_publishing_jobs_return_what_they_write(spark, data_root, tmp_path):
+    base, root = os.path.join(data_root, "sf0.001"), str(tmp_path / "published")
+    for _ in range(2):
+        assert _rows(jobs.publish_store_scorecard(spark, base, out_root=root)) == _rows(jobs.store_scorecard(spark, base))
+        assert _rows(jobs.publish_orders(spark, base, root)) == _rows(jobs.ingest_orders(spark, base))
+        assert _rows(jobs.publish_ledger(spark, base, root)) == _rows(jobs.ledger_ingest(spark, base))
+        assert _rows(jobs.publish_goals(spark, base, root)) == _rows(jobs.goal_normalization(spark, base))
+        assert _rows(jobs.publish_grants(spark, base, root)) == _rows(jobs.user_access_snapshot(spark, base))
+    # A second run leaves one visible result.
+    assert _rows(sinks.read_published(spark, root, "orders")) == _rows(jobs.ingest_orders(spark, base))
     assert sinks.read_published(spark, root, "order_quarantine").count() == jobs.order_quarantine(spark, base).count()
-    jobs.publish_ledger_ingest(spark, base, root)
-    assert _rows(sinks.read_published(spark, root, "ledger")) == _rows(jobs.ledger_ingest(spark, base))
-    jobs.publish_dimension_tables(spark, base, root)
-    assert _rows(sinks.read_published(spark, root, "goals")) == _rows(jobs.goal_normalization(spark, base))
-    assert _rows(sinks.read_published(spark, root, "grants")) == _rows(jobs.user_access_snapshot(spark, base))
-    assert _rows(sinks.read_published(spark, root, "movements")) == _rows(jobs.movement_current_state(spark, base))
+
+
+def test_nightly_load_counts_and_empty_extracts(spark, data_root, tmp_path):
+    base, root = os.path.join(data_root, "odd"), str(tmp_path / "nightly")
+    base = base if os.path.exists(base) else os.path.join(data_root, "sf0.001")
+    first = _rows(jobs.nightly_load(spark, base, root))
+    assert _rows(jobs.nightly_load(spark, base, root)) == first
+    counts = {r[0]: r[1:] for r in first}
+    assert counts["orders"][1:] == (jobs.order_quarantine(spark, base).count(), jobs.ingest_orders(spark, base).count())
+    assert counts["ledger"][0] == counts["ledger"][1] + counts["ledger"][2]
+    empty = str(tmp_path / "empty")
+    for name, schema in EXTRACTS.items():
+        spark.createDataFrame([], schema).write.parquet(os.path.join(empty, f"{name}.parquet"))
+    rows = _rows(jobs.nightly_load(spark, empty, str(tmp_path / "empty_nightly")))
+    assert rows == [(name, 0, 0, 0) for name in ("goals", "grants", "ledger", "movements", "orders")]

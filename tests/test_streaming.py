@@ -54,12 +54,12 @@ def test_live_orders_match_batch_rule_across_restarts(spark, tmp_path):
         _land(spark, landing, i, rows)
     orders = live.live_orders(spark, os.path.join(root, "orders"))
     orders.run(_stream(spark, landing), os.path.join(root, "checkpoint"))
-    assert len(orders.table.committed_batches()) == 2
+    assert orders.table.last_batch() == 1
     # Stop, a new delivery lands, restart from the checkpoint.
     _land(spark, landing, 2, DELIVERIES[2])
     orders = live.live_orders(spark, os.path.join(root, "orders"))
     orders.run(_stream(spark, landing), os.path.join(root, "checkpoint"))
-    assert len(orders.table.committed_batches()) == 3
+    assert orders.table.last_batch() == 2
     con = _expected_con(spark, tmp_path)
     assert_same_rows(live.daily_store_sales(orders), con, live.STREAMING_DAILY_STORE_SALES_SQL)
     assert_same_rows(live.late_row_audit(orders), con, live.STREAMING_LATE_ROW_AUDIT_SQL)
@@ -74,7 +74,7 @@ def test_replayed_batch_is_skipped(spark, tmp_path):
     before = sorted(map(tuple, live.daily_store_sales(orders).collect()))
     orders.process(batch, 0)
     assert sorted(map(tuple, live.daily_store_sales(orders).collect())) == before
-    assert len(orders.table.committed_batches()) == 1
+    assert orders.table.last_batch() == 0
 
 
 def test_live_month_to_date_board(spark, tmp_path):
@@ -92,9 +92,7 @@ def test_live_month_to_date_board(spark, tmp_path):
     import datetime as dt
     start, end = dt.date(2024, 3, 1), dt.date(2024, 3, 4)
     stores, goals = b.stores(spark, [(1, "One")]), b.goals(spark, [(1, "2024-03-01", 50, 60, 10)])
-    board = sales.assemble_scorecard(
-        live.period_sales_by_store(orders, start, end), live.period_returns_by_store(movements, start, end),
-        stores, goals, start)
+    board = sales.scorecard_from_current(orders.current(), movements.current(), stores, goals, start, end)
     got = {r["store_id"]: (r["order_count"], r["net_sales"]) for r in board.collect()}
     # Store 1: orders 2 (25.00 after its later version) and 4 (at end-day midnight); order 1 was cancelled.
     # Store 2: order 5 only (3 has no amount; 6 is late); its return of 7.00 comes off.
