@@ -20,7 +20,7 @@ from storepulse.functions.dates import ntz_literal
 from storepulse.operators.filters import month_to_date
 from storepulse.operators.ordering import report_order
 from storepulse.operators.versions import as_of_load
-from storepulse.plans import access, approx, audits, curation, dashboard, history, ledger, planning, sales
+from storepulse.plans import access, approx, audits, curation, dashboard, history, ledger, planning, reconciliation, sales, targets
 from storepulse.session import shared_dir
 from storepulse.sources import sinks
 from storepulse.sources.extracts import Extracts
@@ -709,3 +709,26 @@ def year_to_date_attainment(spark: SparkSession, base_dir: str, year: int = DEFA
 def store_cohort_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net sales per opening-year cohort of stores and year, with growth on the cohort's previous year."""
     return history.store_cohort_growth(monthly_scorecard_history(spark, base_dir), Extracts(spark, base_dir).store_units)
+
+
+# Default "today" of the target pace, in the month with the highest targets.
+DEFAULT_PACE_DAY = dt.date(2024, 12, 15)
+
+
+def target_pace(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_PACE_DAY) -> DataFrame:
+    """What each store sold per day so far in ``as_of``'s month, and needs per remaining day to reach its target."""
+    x = Extracts(spark, base_dir)
+    return targets.target_pace(x.order_current, x.order_archive, x.stock_movements, x.store_goals, as_of)
+
+
+def target_quality(spark: SparkSession, base_dir: str, max_gap: float = 0.4) -> DataFrame:
+    """Goal rows to correct: a stretch target below the target, or a ticket target far from the actual average."""
+    x = Extracts(spark, base_dir)
+    return targets.target_quality(x.order_current, x.order_archive, x.store_goals, max_gap)
+
+
+def finance_reconciliation(spark: SparkSession, base_dir: str, business_unit: str = "Retail Stores") -> DataFrame:
+    """Booked against actual sales and returns, and store targets against the sales budget, per month."""
+    x = Extracts(spark, base_dir)
+    return reconciliation.finance_reconciliation(
+        x.order_current, x.order_archive, x.stock_movements, x.store_goals, x.finance_ledger, business_unit)

@@ -11,7 +11,7 @@ import datetime as dt
 
 from storepulse import jobs
 from storepulse.functions.dates import first_of_month
-from storepulse.plans import access, audits, curation, dashboard, history, ledger, sales
+from storepulse.plans import access, audits, curation, dashboard, history, ledger, reconciliation, sales, targets
 from storepulse.streaming import live
 
 
@@ -111,6 +111,9 @@ def oracle_sql() -> dict[str, str]:
         "closed_store_sales": audits.CLOSED_STORE_SALES_SQL,
         "store_cohort_growth": history.STORE_COHORT_GROWTH_SQL,
         "year_to_date_attainment": history.YEAR_TO_DATE_ATTAINMENT_SQL.format(year=jobs.DEFAULT_YEAR),
+        "target_pace": targets.TARGET_PACE_SQL.format(as_of=jobs.DEFAULT_PACE_DAY.isoformat()),
+        "target_quality": targets.TARGET_QUALITY_SQL.format(max_gap=0.4),
+        "finance_reconciliation": reconciliation.FINANCE_RECONCILIATION_SQL.format(business_unit="Retail Stores"),
         "streaming_daily_store_sales": live.STREAMING_DAILY_STORE_SALES_SQL,
         "streaming_late_row_audit": live.STREAMING_LATE_ROW_AUDIT_SQL,
         "streaming_movement_state": curation.MOVEMENT_CURRENT_STATE_SQL,

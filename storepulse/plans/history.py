@@ -20,7 +20,7 @@ from storepulse.functions.dates import month_start
 from storepulse.functions.measures import safe_ratio
 from storepulse.operators.quantiles import nearest_rank
 from storepulse.plans.curation import goal_normalization
-from storepulse.plans.sales import all_current_sales, current_returns
+from storepulse.plans.sales import all_current_sales, current_returns, sales_once
 
 
 def _zero(scale: str = "decimal(28,2)"):
@@ -83,10 +83,14 @@ def planning_history(current: DataFrame, archive: DataFrame, movements: DataFram
     ``factor`` times its store's 99th percentile amount is left out as a mistake.
     Months themselves are never cut, so seasons keep their peaks.
     """
-    sales = dated_sales(current, archive).dropDuplicates(["store_id", "order_id"])
-    typical = nearest_rank(sales.where("amount is not null"), ["store_id"], "amount", "0.99", out_col="p99").select("store_id", "p99")
-    usual = sales.join(typical, "store_id", "left").where(F.coalesce(F.col("amount") <= F.col("p99") * F.lit(factor), F.lit(True)))
-    return monthly_history_from_current(usual, current_returns(movements), goals)
+    return monthly_history_from_current(without_outliers(sales_once(current, archive), factor), current_returns(movements), goals)
+
+
+def without_outliers(sales: DataFrame, factor: int = 10) -> DataFrame:
+    """``sales`` without amounts above ``factor`` times their store's 99th percentile; rows without an amount stay."""
+    typical = nearest_rank(sales, ["store_id"], "amount", "0.99", out_col="p99").select("store_id", "p99")
+    usual = F.coalesce(F.col("amount") <= F.col("p99") * F.lit(factor), F.lit(True))
+    return sales.join(typical, "store_id", "left").where(usual).drop("p99")
 
 
 def monthly_history_from_current(sales_rows: DataFrame, return_rows: DataFrame, goals: DataFrame) -> DataFrame:

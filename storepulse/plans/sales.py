@@ -40,7 +40,9 @@ from storepulse.operators.aggregates import returns_by_store, sales_by_store, un
 from storepulse.operators.filters import filter_stores
 from storepulse.operators.joins import attach_month_target, attach_store, deduct_returns
 from storepulse.operators.ordering import report_order
-from storepulse.operators.versions import current_movements, current_orders, latest_in_period, versions_near_period
+from storepulse.operators.versions import (
+    current_movements, current_orders, latest_in_period, latest_version, versions_near_period,
+)
 
 SALE_COLUMNS = ["store_id", "order_id", "issued_at", "amount", "status", "nature", "loaded_at"]
 
@@ -72,6 +74,13 @@ def all_current_sales(current: DataFrame, archive: DataFrame, store_ids: Iterabl
     )
 
 
+def sales_once(current: DataFrame, archive: DataFrame) -> DataFrame:
+    """Sales of both tables, an order in both counted once: its latest-loaded row decides, the live table's on a tie."""
+    both = current.select(*SALE_COLUMNS, F.lit(1).alias("_live")).unionByName(archive.select(*SALE_COLUMNS, F.lit(0).alias("_live")))
+    stamped = both.withColumn("_stamp", F.struct("loaded_at", "_live"))
+    return latest_version(stamped, ["store_id", "order_id"], "_stamp").where(is_sale()).drop("_stamp", "_live")
+
+
 def combined_sales(
     current: DataFrame,
     archive: DataFrame,
