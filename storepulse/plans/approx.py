@@ -34,7 +34,7 @@ def approx_sale_quantiles(current: DataFrame, archive: DataFrame, accuracy: int
     )
 
 
-def approx_distinct_orders(current: DataFrame, archive: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_orders(current: DataFrame, archive: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct orders sold per store and month; an order in both tables counts once."""
     sales = dated_sales(current, archive)
     return sales.groupBy("store_id", month_start("issued_at").alias("month")).agg(
