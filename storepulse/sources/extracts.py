@@ -15,16 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storepulse.sources.schemas import EXTRACTS
+from storepulse.sources.schemas import EXTRACTS, OPTIONAL_COLUMNS
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select and cast ``df``'s columns to ``schema``, matching names case-insensitively; a missing one is an error."""
-    by_lower = {c.lower(): c for c in df.columns}
-    missing = [f.name for f in schema.fields if f.name.lower() not in by_lower]
+    """Select and cast ``df``'s columns to ``schema``, matching names case-insensitively.
+
+    A missing column is an error, except an optional one, which becomes null.
+    """
+    by_lower = {c.lower(): F.col(f"`{c}`") for c in df.columns}
+    missing = [f.name for f in schema.fields if f.name.lower() not in by_lower and f.name not in OPTIONAL_COLUMNS]
     if missing:
         raise ValueError(f"missing columns: {', '.join(missing)}")
-    return df.select(*[F.col(f"`{by_lower[f.name.lower()]}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[by_lower.get(f.name.lower(), F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_extract(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 2)
 
+# Free text that no report computes with.
+OPTIONAL_COLUMNS = {"remarks"}
+
 _ORDER_FIELDS = [
     T.StructField("order_id", T.LongType()),
     T.StructField("store_id", T.IntegerType()),

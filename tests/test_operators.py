@@ -3,9 +3,11 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from storepulse.operators import aggregates, filters, ordering, reshape
 from storepulse.plans import dashboard
-from storepulse.sources.extracts import bound_query, scan_table
+from storepulse.sources.extracts import bound_query, conform, scan_table
 from storepulse.sources.schemas import ORDERS
 from tests import builders as b
 
@@ -30,6 +32,8 @@ def test_scan_table_conforms_parquet(spark, tmp_path):
     df = scan_table(spark, path, ORDERS)
     assert df.schema == ORDERS and df.count() == 4
     assert sorted(r["amount"] for r in df.collect() if r["amount"] is not None)[0] == Decimal("5.00")
+    with pytest.raises(ValueError, match="issued_at"):
+        conform(b.orders(spark, ROWS).drop("issued_at"), ORDERS)
 
 
 def test_filters_and_period_end(spark):
