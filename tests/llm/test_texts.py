@@ -77,6 +77,21 @@ def test_main_text(spark):
     assert found == {1: "Head & line\n\nFirst bold words\n\nSecond part", 2: "", 3: "", 4: "", 5: ""} | {5: found[5]}
 
 
+def test_main_text_without_article():
+    tree = main_text.train_tree(*main_text.labelled_blocks())
+    links = "<ul><li><a href=/a>Other story</a><li><a href=/b>One more</a></ul>"
+    for words in (10, 20, 33, 60, 95):
+        last = " ".join(["word"] * words)
+        for page, kept in (
+            (f"<body><div><p>{last}</p></div>", [last]),
+            (f"<body>{links}<div><p>{last}</p><p>{last}</p></div>{links}", [last, last]),
+            (f"<body><h1>Head line</h1><p>{last}</p><div>(c) nobody</div>", ["Head line", last]),
+        ):
+            blocks = main_text.text_blocks(page)
+            rows = main_text.features(blocks).tolist()
+            assert [b[0] for b, row in zip(blocks, rows, strict=True) if main_text.is_main(tree, row)] == kept, (words, page)
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
     held_out = language.fold("doc_id") == 2
