@@ -14,7 +14,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from storepulse.llm.repeats import Units, repeated_starts, runs, without_repeats
+from storepulse.llm.repeats import Units, runs, without_repeats
 
 LENGTH = 200
 # Places are told apart by their last 24 bits, so anchors are looked for in parts of half as many.
@@ -55,4 +55,4 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, keep: list[str]
     matches nothing; a repeated row counts as another place.
     """
     units = byte_units(length)
-    return without_repeats(docs, repeated_starts(docs, units, False), units, lambda text: text, b"".join, keep)
+    return without_repeats(docs, units, False, lambda text: text, b"".join, keep)

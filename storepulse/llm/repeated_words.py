@@ -13,7 +13,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
 
-from storepulse.llm.repeats import Units, repeated_starts, without_repeats
+from storepulse.llm.repeats import Units, without_repeats
 
 LENGTH = 50
 # The differences of these places are all numbers modulo the period.
@@ -51,4 +51,4 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, keep: list[s
     count against each other.
     """
     units = word_units(length)
-    return without_repeats(docs, repeated_starts(docs, units, True), units, bytes.split, _joined, keep)
+    return without_repeats(docs, units, True, bytes.split, _joined, keep)

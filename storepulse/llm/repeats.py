@@ -18,6 +18,9 @@ have an anchor at the same place, and only anchors travel:
    by one.
 
 Every step is a sum or join by identifier whose groups may be of any size.
+
+Rows with the same doc_id and text have the same result, which is worked out once.
+If a doc_id comes with several texts, their ``version`` tells them apart.
 """
 
 from __future__ import annotations
@@ -29,10 +32,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.sieve import sifted
+from storepulse.llm.sieve import marked, sifted
 from storepulse.llm.texts import map_texts, stored, utf8
 from storepulse.session import shared_dir
 
+KEY = ["doc_id", "version"]
 M1, M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 S1, S2 = np.uint64(32), np.uint64(29)
 
@@ -71,8 +75,18 @@ class Units:
     bucket: int
 
 
+def _with_versions(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``version``: a hash of the text where a doc_id has several texts, and 0, which takes no space, nearly everywhere else."""
+    shared_dir(docs.sparkSession)
+    version = F.xxhash64("text")
+    texts = docs.where("doc_id is not null and text is not null").groupBy("doc_id").agg(F.min(version).alias("a"), F.max(version).alias("b"))
+    several = texts.where("a <> b").select("doc_id").checkpoint()
+    found = marked(docs, "doc_id", several, "_several")
+    return found.select(*docs.columns, F.when(F.col("_several"), version).otherwise(0).alias("version"))
+
+
 def _anchors(docs: DataFrame, units: Units) -> DataFrame:
-    """(doc_id, bucket, around, place) of each anchor."""
+    """(doc_id, version, bucket, around, place) of each anchor."""
 
     def find(texts):
         found = []
@@ -87,18 +101,17 @@ def _anchors(docs: DataFrame, units: Units) -> DataFrame:
             found.append((bucket.view(np.int64), around.view(np.int64), places))
         return [[f and f[k] for f in found] for k in range(3)]
 
-    lists = map_texts(docs, utf8("text"), find, "bucket array<long>, around array<long>, place array<int>", ["doc_id"])
-    return lists.select("row.doc_id", F.inline(F.arrays_zip("bucket", "around", "place")))
+    lists = map_texts(docs, utf8("text"), find, "bucket array<long>, around array<long>, place array<int>", KEY)
+    return lists.select("row.*", F.inline(F.arrays_zip("bucket", "around", "place")))
 
 
-def repeated_starts(docs: DataFrame, units: Units, earlier_only: bool) -> DataFrame:
-    """Where repeated windows start, per doc_id that has any: ``ranges`` of starts and single ``starts``.
+def _repeated_starts(docs: DataFrame, units: Units, earlier_only: bool) -> DataFrame:
+    """Where repeated windows start, one row per doc_id and version that has any: ``ranges`` of starts and single ``starts``.
 
     A window is repeated if it also starts at any other place, or with
     ``earlier_only`` if it also starts in a document with a smaller doc_id.
     """
-    shared_dir(docs.sparkSession)
-    docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
+    docs = docs.select(*KEY, "text").where("doc_id is not null and text is not null")
     anchors = _anchors(docs, units)
     buckets = anchors.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket").checkpoint()
     anchors = stored(sifted(anchors, "bucket", buckets)[0].join(buckets, "bucket"))
@@ -111,28 +124,29 @@ def repeated_starts(docs: DataFrame, units: Units, earlier_only: bool) -> DataFr
     own_first = F.col("origin.doc_id") == F.col("doc_id")
     settled = ~own_first if earlier_only else F.col("n") > 1
     compare = F.col("split") & (own_first if earlier_only else own_first & (F.col("origin.place") == F.col("place")))
-    found = members.select("doc_id", "place", settled.alias("settled"), F.coalesce(compare, F.lit(False)).alias("compare"))
+    found = members.select(*KEY, "place", settled.alias("settled"), F.coalesce(compare, F.lit(False)).alias("compare"))
     places = (
         found.where("settled or compare")
-        .groupBy("doc_id")
+        .groupBy(*KEY)
         .agg(
-            F.collect_list(F.when(F.col("settled"), F.col("place"))).alias("settled"),
-            F.collect_list(F.when(F.col("compare"), F.col("place"))).alias("compare"),
+            F.collect_set(F.when(F.col("settled"), F.col("place"))).alias("settled"),
+            F.collect_set(F.when(F.col("compare"), F.col("place"))).alias("compare"),
         )
         .checkpoint()
     )
-    looked_at = stored(_compared(sifted(docs, "doc_id", places)[0].join(places, "doc_id"), units, earlier_only))
+    once = sifted(docs, "doc_id", places)[0].dropDuplicates(KEY)
+    looked_at = stored(_compared(once.join(places, KEY), units, earlier_only))
 
-    windows = looked_at.select("doc_id", F.inline(F.arrays_zip("window", "start")))
+    windows = looked_at.select(*KEY, F.inline(F.arrays_zip("window", "start")))
     if earlier_only:
         again = windows.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
         again = windows.join(stored(again.where("first_id < last_id")), "window").where("doc_id > first_id")
     else:
         again = windows.groupBy("window").agg(F.count("*").alias("n"))
         again = windows.join(stored(again.where("n > 1").select("window")), "window")
-    starts = again.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
-    ranges = looked_at.where(F.size("ranges") > 0).select("doc_id", "ranges")
-    return ranges.join(starts, "doc_id", "full").checkpoint()
+    starts = again.groupBy(*KEY).agg(F.collect_list("start").alias("starts"))
+    ranges = looked_at.where(F.size("ranges") > 0).select(*KEY, "ranges")
+    return ranges.join(starts, KEY, "full").checkpoint()
 
 
 def _compared(docs: DataFrame, units: Units, earlier_only: bool) -> DataFrame:
@@ -157,8 +171,8 @@ def _compared(docs: DataFrame, units: Units, earlier_only: bool) -> DataFrame:
         return ranges, ids, starts
 
     found = map_texts(docs, F.struct(utf8("text").alias("text"), "settled", "compare"), find,
-                      "ranges array<int>, window array<long>, start array<int>", ["doc_id"])
-    return found.select("row.doc_id", "ranges", "window", "start")
+                      "ranges array<int>, window array<long>, start array<int>", KEY)
+    return found.select("row.*", "ranges", "window", "start")
 
 
 def covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
@@ -173,10 +187,11 @@ def edges(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return change[::2], change[1::2]
 
 
-def without_repeats(docs: DataFrame, starts: DataFrame, units: Units, split, join, keep: list[str] | None = None) -> DataFrame:
+def without_repeats(docs: DataFrame, units: Units, earlier_only: bool, split, join, keep: list[str] | None = None) -> DataFrame:
     """Each document as ``row`` with the text that is ``kept`` and the removed ``spans`` of units.
 
-    Every unit inside a repeated window goes.  ``split(text)`` gives the units that
+    Every unit inside a window that also starts at any other place goes; with
+    ``earlier_only``, if it also starts in a document with a smaller doc_id.  ``split(text)`` gives the units that
     ``join`` puts together again.  Null is taken for an empty text.
     """
 
@@ -194,8 +209,10 @@ def without_repeats(docs: DataFrame, starts: DataFrame, units: Units, split, joi
         return kept, spans
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row"), "doc_id", utf8("text").alias("text"))
+    rows = _with_versions(rows)
+    starts = _repeated_starts(rows, units, earlier_only)
     touched, whole = sifted(rows, "doc_id", starts)
     none = F.lit(None).cast("array<int>")
-    found = touched.join(starts, "doc_id", "left").unionByName(whole.withColumns({"ranges": none, "starts": none}))
+    found = touched.join(starts, KEY, "left").unionByName(whole.withColumns({"ranges": none, "starts": none}))
     outputs = "kept binary, spans array<struct<start:long,end:long>>"
     return map_texts(found, F.struct("text", "ranges", "starts"), cut, outputs, ["row"]).select("row.row", "kept", "spans")

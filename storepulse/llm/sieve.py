@@ -13,11 +13,11 @@ def _place(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(1 << BITS))
 
 
-def sifted(df: DataFrame, column: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``df`` in two parts: rows that may have a ``column`` found in ``ids``, and rows that surely do not.
+def marked(df: DataFrame, column: str, ids: DataFrame, name: str) -> DataFrame:
+    """``df`` with a column ``name`` that is false where ``column`` is surely not found in ``ids``.
 
     Each id marks one bit of a table of fixed size, which is broadcast.  The more ids,
-    the more rows land in the first part by chance, and a join must still decide there.
+    the more rows are true by chance, and a join must still decide there.
     """
     place = _place(column)
     marks = (
@@ -26,5 +26,10 @@ def sifted(df: DataFrame, column: str, ids: DataFrame) -> tuple[DataFrame, DataF
         .agg(F.bit_or(F.expr("shiftleft(1L, int(_place & 63))")).alias("_marks"))
     )
     placed = df.withColumn("_place", place).withColumn("_word", F.shiftright("_place", 6)).join(F.broadcast(marks), "_word", "left")
-    marked = F.expr("coalesce(shiftrightunsigned(_marks, int(_place & 63)) & 1, 0) = 1")
-    return placed.where(marked).select(*df.columns), placed.where(~marked).select(*df.columns)
+    return placed.select(*df.columns, F.expr("coalesce(shiftrightunsigned(_marks, int(_place & 63)) & 1, 0) = 1").alias(name))
+
+
+def sifted(df: DataFrame, column: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: rows that may have a ``column`` found in ``ids``, and rows that surely do not."""
+    found = marked(df, column, ids, "_marked")
+    return found.where("_marked").select(*df.columns), found.where("not _marked").select(*df.columns)

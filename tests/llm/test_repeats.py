@@ -63,6 +63,22 @@ def test_repeated_passages_match_brute_force(spark, seed):
         assert found[i] == b" ".join(w for w, h in zip(u, hit[i], strict=True) if not h), i
 
 
+@pytest.mark.parametrize("remove, window", [(remove_repeated_bytes, 40), (remove_repeated_passages, 50)])
+def test_repeated_rows_and_versions_stay_single(spark, remove, window):
+    """Made-up texts: document 2 comes three times and once more with another text; it shares a passage with document 1."""
+    some = lambda n, name: " ".join(f"{name}{i}" for i in range(n))
+    shared, own, other = some(70, "s"), some(90, "own") + " B", some(120, "x") + " C"
+    first = some(30, "a") + " A"
+    rows = [(1, f"{first} {shared}"), *[(2, f"{own} {shared} end")] * 3, (2, f"{other} {shared}"), (3, some(60, "c"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = sorted((r["doc_id"], r["text"], bytes(r["kept"]).decode().strip()) for r in remove(docs, window).select("row.*", "kept").collect())
+    if remove is remove_repeated_passages:
+        kept = [f"{first} {shared}", *[f"{own} end"] * 3, other, some(60, "c")]
+    else:  # each repeated row is another place, so nothing of it is left
+        kept = [first, "", "", "", other, some(60, "c")]
+    assert found == sorted((i, t, k) for (i, t), k in zip(rows, kept, strict=True))
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, kept string, spans string")
     assert remove_repeated_bytes(docs).collect() == []
