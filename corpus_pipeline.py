@@ -18,9 +18,13 @@ from storepulse.session import shared_dir
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language: those without a letter.  Profiles are learned from the labelled ones."""
+    """Drop documents whose text is in no language: those without a letter.
+
+    Profiles are learned from the labelled ones.  A text with letters stays even if
+    its language cannot be told, as when no document has a label.
+    """
     found = language.predict_language(docs, language.learn_profiles(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
+    return found.where("has_letters").select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

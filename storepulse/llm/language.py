@@ -94,21 +94,21 @@ class ProfileTable:
         for k, lang in enumerate(self.languages):
             self.places[np.searchsorted(self.ngrams, profiles[lang]), k] = np.arange(len(profiles[lang]))
 
-    def nearest(self, text: bytes | None) -> tuple[str, float]:
-        """The language with the least out-of-place distance, and one less that distance's share of the greatest."""
+    def nearest(self, text: bytes | None) -> tuple[str, float, bool]:
+        """The language with the least out-of-place distance, one less that distance's share of the greatest, and if there are letters."""
         own = ranked_ngrams(text)[0][: self.ranks]
         if not len(own) or not self.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, len(own) > 0
         at = np.searchsorted(self.ngrams, own)
         at[self.ngrams[np.minimum(at, len(self.ngrams) - 1)] != own] = len(self.ngrams)
         places = self.places[at]
         distance = np.where(places < 0, self.ranks, np.abs(places - np.arange(len(own))[:, None])).sum(axis=0)
         best = int(distance.argmin())
-        return self.languages[best], 1 - float(distance[best]) / (self.ranks * len(own))
+        return self.languages[best], 1 - float(distance[best]) / (self.ranks * len(own)), True
 
 
 def predict_language(docs: DataFrame, profiles: dict[str, np.ndarray], keep: list[str] | None = None) -> DataFrame:
-    """Each document as ``row`` with ``lang_pred`` and ``score`` (0 to 1, by its whole ``text`` alone).
+    """Each document as ``row`` with ``lang_pred``, ``score`` (0 to 1, by its whole ``text`` alone) and whether it ``has_letters``.
 
     A text that is null, empty or without a letter gets ``und`` and a score of 0;
     so does every text if there are no profiles.  Equal distances go to the first
@@ -117,9 +117,9 @@ def predict_language(docs: DataFrame, profiles: dict[str, np.ndarray], keep: lis
     table = ProfileTable(profiles)
 
     def predict(texts):
-        return tuple(zip(*[table.nearest(t) for t in texts], strict=True)) or ([], [])
+        return tuple(zip(*[table.nearest(t) for t in texts], strict=True)) or ([], [], [])
 
-    return map_texts(docs, utf8("text"), predict, "lang_pred string, score double", keep)
+    return map_texts(docs, utf8("text"), predict, "lang_pred string, score double, has_letters boolean", keep)
 
 
 def fold(column: str, folds: int = 4) -> Column:
