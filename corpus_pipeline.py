@@ -28,9 +28,15 @@ def known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
-    groups = simhash.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep one row of each group of near duplicates: that with the smallest doc_id, or one without a doc_id if none has any.
+
+    A hash of the whole row, nulls included, says which row it is, so that repeated rows count as one.
+    """
+    row = F.xxhash64(*[part for c in docs.columns for part in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))])
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row.alias("_row"))
+    groups = simhash.near_duplicate_groups(docs.select(order.alias("doc_id"), "text"))
+    kept = groups.select("component_id._row").distinct()
+    return docs.withColumn("_row", row).dropDuplicates(["_row"]).join(kept, "_row", "left_semi").select(*[f"`{c}`" for c in docs.columns])
 
 
 def without_repeated_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -16,3 +16,11 @@ def test_texts_with_letters_stay_without_labels(spark):
     labelled = [*rows, (6, "more words of this kind", "und")]
     found = corpus_pipeline.known_languages(spark, _docs(spark, labelled), "")
     assert sorted(r["doc_id"] for r in found.collect()) == [1, 2, 6]
+
+
+def test_one_row_of_each_group_stays(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in ("a", "b", "c"))
+    rows = [(None, one, None), (7, two, "en"), (7, two, "en"), (7, two, "de"), (None, two, "en"), (9, two, "en"), (None, three, "en"), (None, three, "en")]
+    found = corpus_pipeline.one_of_each_group(spark, _docs(spark, rows).repartition(3), "")
+    assert found.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+    assert sorted((r["text"], r["doc_id"]) for r in found.collect()) == [(one, None), (two, 7), (three, None)]
