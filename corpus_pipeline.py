@@ -59,9 +59,10 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Each document's id and the ids of its pieces."""
+    """Each document's id, the ids of its pieces, and whether decoding them gives its text back."""
     vocabulary = unigram.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return unigram.encode(docs, vocabulary, ["doc_id"]).select("row.doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"))
+    tokens = unigram.encode(docs, vocabulary, ["doc_id"], read_back=True)
+    return tokens.select("row.doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "exact")
 
 
 STAGES = [

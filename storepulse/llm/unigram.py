@@ -229,17 +229,29 @@ class Encoder:
         return np.array(path[::-1], np.int32).tobytes()
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, keep: list[str] | None = None) -> DataFrame:
-    """Each document as ``row`` with the ``token_ids`` of its whole text: none for an empty text, null for null."""
+def encode(docs: DataFrame, vocabulary: Vocabulary, keep: list[str] | None = None, read_back: bool = False) -> DataFrame:
+    """Each document as ``row`` with the ``token_ids`` of its whole text: none for an empty text, null for null.
+
+    With ``read_back`` they are also decoded, at once so that no other worker needs memory for it,
+    and ``exact`` says whether that gives the text back.
+    """
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, Trie(dict(_split_into(vocabulary)))))
     encoders = []
 
     def run(texts):
         if not encoders:
             encoders.append(Encoder(*shared.value))
-        return [encoders[0].encode(texts)]
+        found = encoders[0].encode(texts)
+        if not read_back:
+            return [found]
+        pieces = encoders[0].vocabulary.pieces
+        return [found, [t is None if i is None else _decoded(i.tolist(), pieces) == t for i, t in zip(found, texts, strict=True)]]
+
+    return map_texts(docs, utf8("text"), run, "token_ids array<int>" + ", exact boolean" * read_back, keep)
+
 
-    return map_texts(docs, utf8("text"), run, "token_ids array<int>", keep)
+def _decoded(ids: list[int], pieces: list[bytes]) -> bytes:
+    return b"".join(map(pieces.__getitem__, ids))[1:]
 
 
 def _split_into(vocabulary: Vocabulary):
@@ -256,7 +268,6 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary, keep: list[str] | None = N
     shared = tokens.sparkSession.sparkContext.broadcast(vocabulary.pieces)
 
     def run(ids):
-        piece = shared.value.__getitem__
-        return [[None if i is None else b"".join(map(piece, i))[1:].decode("utf-8", "replace") for i in ids]]
+        return [[None if i is None else _decoded(i, shared.value).decode("utf-8", "replace") for i in ids]]
 
     return map_texts(tokens, F.col("token_ids"), run, "text string", keep)

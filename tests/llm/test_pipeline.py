@@ -24,3 +24,9 @@ def test_one_row_of_each_group_stays(spark):
     found = corpus_pipeline.one_of_each_group(spark, _docs(spark, rows).repartition(3), "")
     assert found.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert sorted((r["text"], r["doc_id"]) for r in found.collect()) == [(one, None), (two, 7), (three, None)]
+
+
+def test_tokens_give_the_text_back(spark):
+    rows = [(1, "some  words\n", "en"), (2, "", "en"), (3, None, None), (4, "日本 ▁", None)]
+    found = corpus_pipeline.as_tokens(spark, _docs(spark, rows), "")
+    assert {r["doc_id"]: r["exact"] for r in found.collect()} == dict.fromkeys([1, 2, 3, 4], True)
