@@ -1,12 +1,9 @@
-"""Remove text that occurs twice anywhere in a corpus, as a suffix array of all documents would show it.
+"""Remove text that occurs twice anywhere in a corpus: the strings that a suffix array of all documents would show.
 
-Suffixes that share their first ``length`` bytes are neighbours in a suffix array.
-To find them, suffixes are bucketed by their first bytes and buckets are refined by
-the bucket identifiers at later offsets, each refinement using the identifiers of the
-one before: 1, 2, 4, ... ``length`` bytes.  A bucket of one suffix is done.
-
-Only suffixes that start at an anchor are sorted across documents: of all runs of a
-quarter of ``length`` bytes within a window, the one with the least identifier.
+No suffixes are sorted.  Each string of ``length`` bytes has an anchor: of all runs of a
+quarter of ``length`` bytes in it, the one with the least hash.  Anchors are grouped by
+that hash and by a hash of the strings around them; strings that this leaves open are
+compared by their own hashes.
 """
 
 from __future__ import annotations
