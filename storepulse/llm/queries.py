@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import archive, contamination, language, main_text, repeated_bytes, repeated_words, simhash, unigram
+from storepulse.llm import archive, contamination, language, main_text, periodic, repeated_bytes, repeated_words, simhash, unigram
 from storepulse.llm.texts import read_table
 
 
@@ -86,6 +86,23 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("row.doc_id", (removed + kept).cast("long").alias("n_words"), removed, digest)
 
 
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, the longest one, and digests of all runs and of the words kept."""
+    found = periodic.collapse_runs(docs, keep=["doc_id"])
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "row.doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.col2")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.col3")).alias("period"),
+        F.expr("1000 * longest.length div -longest.col3").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("kept", 256).alias("collapsed_sha256"),
+    )
+
+
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What the archives of all pages hold for each page, read back from the archives."""
     packages = archive.write_packages(read_table(spark, base_dir, "pages"))

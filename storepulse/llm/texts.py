@@ -5,7 +5,7 @@ from __future__ import annotations
 import ctypes
 import os
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from storepulse.session import shared_dir
 
 # Texts that a function gets at once: a part of an Arrow batch, as results can be many times as large.
-ROWS_AT_ONCE = 500
+ROWS_AT_ONCE, BYTES_AT_ONCE = 500, 4_000_000
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -37,6 +37,17 @@ def _give_memory_back() -> None:
         library.malloc_trim(0)
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts that keep to both bounds, or hold one text that is longer."""
+    start = 0
+    while start < batch.num_rows:
+        rows = min(ROWS_AT_ONCE, batch.num_rows - start)
+        while rows > 1 and batch.column(1).slice(start, rows).nbytes > BYTES_AT_ONCE:
+            rows //= 2
+        yield batch.slice(start, rows)
+        start += rows
+
+
 def utf8(column: str) -> Column:
     return F.col(column).cast("binary")
 
@@ -61,8 +72,7 @@ def map_texts(
 
     def run(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
+            for part in _parts(batch):
                 columns = function(part.column(1).to_pylist())
                 arrays = [pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *arrays], names=["row", *arrow.names])
