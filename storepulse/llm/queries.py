@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import archive, contamination, language, main_text, periodic, repeated_bytes, repeated_words, simhash, unigram
+from storepulse.llm import archive, contamination, language, main_text, periodic, repeated_bytes, repeated_words, simhash, unigram, url_filter
 from storepulse.llm.texts import read_table
 
 
@@ -86,6 +86,12 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("row.doc_id", (removed + kept).cast("long").alias("n_words"), removed, digest)
 
 
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether every page's address is allowed or blocked, and by which rule."""
+    found = url_filter.judge_urls(read_table(spark, base_dir, "pages"), keep=["page_id"])
+    return found.select("row.page_id", "host", "path", "rule", "verdict")
+
+
 def run_digests(docs: DataFrame) -> DataFrame:
     """How many periodic runs each document has, the longest one, and digests of all runs and of the words kept."""
     found = periodic.collapse_runs(docs, keep=["doc_id"])
