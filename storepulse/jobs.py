@@ -20,7 +20,7 @@ from storepulse.functions.dates import ntz_literal
 from storepulse.operators.filters import month_to_date
 from storepulse.operators.ordering import report_order
 from storepulse.operators.versions import as_of_load
-from storepulse.plans import access, approx, audits, curation, dashboard, history, ledger, planning, reconciliation, sales, targets
+from storepulse.plans import access, approx, audits, curation, dashboard, forecasting, history, ledger, planning, reconciliation, sales, targets
 from storepulse.session import shared_dir
 from storepulse.sources import sinks
 from storepulse.sources.extracts import Extracts
@@ -654,7 +654,26 @@ def _planning_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sales_forecast(spark: SparkSession, base_dir: str, horizon: int = 6) -> DataFrame:
     """Monthly net sales forecast per store for the next ``horizon`` months."""
-    return planning.sales_forecast(_planning_history(spark, base_dir), horizon)
+    x = Extracts(spark, base_dir)
+    amounts = _monthly_amounts(spark, sales.sales_once(x.order_current, x.order_archive).withColumn("listed", F.lit(False)), x)
+    last = planning.last_month(amounts) or DEFAULT_AS_OF.replace(day=1)
+    known = forecasting.known_history(amounts, last, planning.year_before(last)).checkpoint()
+    return planning.next_months(known, last, horizon)
+
+
+def forecast_accuracy(spark: SparkSession, base_dir: str, horizon: int = 12) -> DataFrame:
+    """How far the forecasts made at the end of every past month lay from what each store then sold."""
+    x = Extracts(spark, base_dir)
+    once = history.mark_outliers(sales.sales_once(x.order_current, x.order_archive), sales.all_current_sales(x.order_current, x.order_archive))
+    amounts = _monthly_amounts(spark, once, x)
+    last = planning.last_month(amounts) or DEFAULT_AS_OF.replace(day=1)
+    return forecasting.forecast_accuracy(amounts, forecasting.known_history(amounts, last).checkpoint(), last, horizon)
+
+
+def _monthly_amounts(spark: SparkSession, sales_rows: DataFrame, x: Extracts) -> DataFrame:
+    """Sums per store, month and size class, worked out once: all that forecasts need."""
+    shared_dir(spark)
+    return forecasting.monthly_amounts(sales_rows, sales.current_returns(x.stock_movements)).checkpoint()
 
 
 def target_proposal(spark: SparkSession, base_dir: str, year: int | None = None) -> DataFrame:

@@ -93,6 +93,13 @@ def without_outliers(sales: DataFrame, factor: int = 10) -> DataFrame:
     return sales.join(typical, "store_id", "left").where(usual).drop("p99")
 
 
+def mark_outliers(sales: DataFrame, all_sales: DataFrame, factor: int = 10) -> DataFrame:
+    """``sales`` with ``listed``: whether ``large_order_outliers`` lists an amount like this, going by the store's ``all_sales``."""
+    typical = nearest_rank(all_sales, ["store_id"], "amount", "0.99", out_col="p99").select("store_id", "p99")
+    listed = F.coalesce(F.col("amount") > F.col("p99") * F.lit(factor), F.lit(False))
+    return sales.join(typical, "store_id", "left").withColumn("listed", listed).drop("p99")
+
+
 def monthly_history_from_current(sales_rows: DataFrame, return_rows: DataFrame, goals: DataFrame) -> DataFrame:
     """The monthly history over rows that are already current (latest versions).
 

@@ -12,6 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.functions.dates import first_of_month
+from storepulse.functions.measures import safe_ratio
+from storepulse.plans import forecasting
 from storepulse.plans.curation import goal_normalization
 
 
@@ -24,93 +27,59 @@ def last_month(history: DataFrame) -> dt.date | None:
     return history.agg(F.max("month")).first()[0]
 
 
-def trailing_growth(history: DataFrame, through: dt.date) -> DataFrame:
-    """Per store: net of the 12 months through ``through`` and its growth on the year before.
-
-    Growth compares the calendar months that have results in both years, so a store
-    that opened in between is not taken to have grown from nothing; without
-    such months, or if the earlier ones are not positive, it is 0.
-    """
-    age = _months_between(F.lit(through), F.col("month"))
-    months = history.where((age >= 0) & (age < 24)).groupBy("store_id", F.month("month").alias("m")).agg(
-        F.sum(F.when(age < 12, F.col("net_sales"))).alias("last"), F.sum(F.when(age >= 12, F.col("net_sales"))).alias("prior")
-    )
-    both = F.col("last").isNotNull() & F.col("prior").isNotNull()
-    sums = months.groupBy("store_id").agg(
-        F.sum("last").alias("last_12"),
-        F.avg("last").alias("avg_month"),
-        F.sum(F.when(both, F.col("last"))).cast("double").alias("_last"),
-        F.sum(F.when(both, F.col("prior"))).cast("double").alias("_prior"),
-    )
-    growth = F.when(F.col("_prior") > 0, F.col("_last") / F.col("_prior") - 1.0).otherwise(F.lit(0.0))
-    return sums.withColumn("growth", growth).drop("_last", "_prior")
+def next_months(known: DataFrame, through: dt.date, horizon: int) -> DataFrame:
+    """The forecasts made at the end of ``through``, over a history as known then and in the year before."""
+    made = forecasting.forecasts(known, through, horizon).where(F.col("made_at") == F.lit(through))
+    return made.select("store_id", "month", "step", F.col("forecast").alias("forecast_net"), "base_net", "growth", "method")
 
 
 def sales_forecast(history: DataFrame, horizon: int = 6, through: dt.date | None = None) -> DataFrame:
-    """Monthly net sales forecast per store for the ``horizon`` months after ``through``.
+    """Monthly net sales forecast per store for the ``horizon`` months after ``through`` (default: the history's last month).
 
-    Seasonal naive with trend: the same calendar month one year earlier,
-    scaled by the store's trailing twelve-month growth.  When that month has
-    no history the store's average month of the last year is used instead.
+    See ``storepulse.plans.forecasting`` for the two methods.  ``base_net`` is the same
+    calendar month of the year up to ``through``, null if the store has none.
     """
-    through = through or last_month(history)
-    net = history.select("store_id", "month", "net_sales")
-    growth = trailing_growth(net, through)
-    steps = growth.select(
-        "store_id", "growth", "avg_month",
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"),
-    ).withColumn("month", F.add_months(F.lit(through), F.col("step")))
-    base = net.select("store_id", F.add_months("month", 12).alias("month"), F.col("net_sales").alias("base_net"))
-    joined = steps.join(base, ["store_id", "month"], "left")
-    method = F.when(F.col("base_net").isNotNull(), F.lit("seasonal_naive_growth")).otherwise(F.lit("trailing_average"))
-    level = F.coalesce(F.col("base_net").cast("double"), F.col("avg_month").cast("double"))
-    return joined.select(
-        "store_id",
-        "month",
-        "step",
-        (level * (F.lit(1.0) + F.col("growth"))).cast("decimal(29,2)").alias("forecast_net"),
-        F.col("base_net").cast("decimal(29,2)").alias("base_net"),
-        "growth",
-        method.alias("method"),
-    )
+    through = through or last_month(history) or first_of_month(dt.date.today())
+    return next_months(forecasting.known_at_all_times(history, through, year_before(through)), through, horizon)
+
+
+def year_before(month: dt.date) -> dt.date:
+    return month.replace(year=month.year - 1)
 
 
 def target_proposal(history: DataFrame, goals: DataFrame, year: int | None = None) -> DataFrame:
     """Proposed target and stretch target of every month of ``year`` (default: the one after the history's last month).
 
-    The base is the store's latest net of the same calendar month within the last
-    twelve months of history before ``year``, or its average month there if it has
-    none.  The target is the base raised by the store's yearly growth, and by a further
-    5% if it met its targets in at least three judged months of four.  The stretch
-    target keeps the store's usual ratio to the target (median of its goal rows
-    of those months, 1.2 without one).
+    The target is the forecast of the month's net sales, plus 5% of the store's latest
+    net of that calendar month (or of its average month) if it met its targets in at
+    least three judged months of four.  The stretch target keeps the store's usual
+    ratio to the target (median of its goal rows of the last year, 1.2 without one).
     """
     last = last_month(history)
     year = year or (last.year + 1 if last else dt.date.today().year)
     through = min(last or dt.date(year - 1, 12, 1), dt.date(year - 1, 12, 1))
     age = _months_between(F.lit(through), F.col("month"))
-    recent = history.where((age >= 0) & (age < 12))
-    judged = recent.groupBy("store_id").agg(
-        (F.count_if(F.col("band").isin("target_met", "stretch_met")) / F.nullif(F.count("band"), F.lit(0))).alias("attainment_rate")
+    stores = history.where((age >= 0) & (age < 12)).groupBy("store_id").agg(
+        F.avg("net_sales").alias("average"),
+        (F.count_if(F.col("band").isin("target_met", "stretch_met")) / F.nullif(F.count("band"), F.lit(0))).alias("attainment_rate"),
     )
-    bonus = F.when(F.col("attainment_rate") >= 0.75, F.lit(0.05)).otherwise(F.lit(0.0))
     ratio = (
         goal_normalization(goals)
         .where((age >= 0) & (age < 12) & (F.col("target") > 0) & F.col("stretch_target").isNotNull())
         .groupBy("store_id")
         .agg(F.median(F.col("stretch_target").cast("double") / F.col("target").cast("double")).alias("stretch_ratio"))
     )
-    stores = trailing_growth(history, through).where("last_12 is not null").join(judged, "store_id").join(ratio, "store_id", "left")
-    months = stores.withColumn("raise", F.col("growth") + bonus).withColumn("m", F.explode(F.sequence(F.lit(1), F.lit(12))))
-    base = recent.select("store_id", F.month("month").alias("m"), "net_sales")
-    joined = months.join(base, ["store_id", "m"], "left").withColumn("base_net", F.coalesce("net_sales", "avg_month"))
-    target = F.greatest(F.col("base_net").cast("double"), F.lit(0.0)) * F.greatest(F.lit(1.0) + F.col("raise"), F.lit(0.0))
+    horizon = (year - through.year) * 12 + 12 - through.month
+    months = sales_forecast(history, horizon, through).where(F.year("month") == year).join(stores, "store_id").join(ratio, "store_id", "left")
+    base = F.coalesce("base_net", "average").cast("double")
+    bonus = F.when(F.col("attainment_rate") >= 0.75, 0.05).otherwise(0.0) * F.greatest(base, F.lit(0.0))
+    target = F.greatest(F.col("forecast_net").cast("double") + bonus, F.lit(0.0))
     stretch = target * F.coalesce(F.greatest(F.col("stretch_ratio"), F.lit(1.0)), F.lit(1.2))
-    return joined.select(
+    return months.select(
         "store_id",
-        F.make_date(F.lit(year), F.col("m"), F.lit(1)).alias("month"),
-        F.col("base_net").cast("decimal(29,2)").alias("base_net"),
-        "raise",
+        "month",
+        base.cast("decimal(29,2)").alias("base_net"),
+        (safe_ratio(target, base) - 1).alias("raise"),
         "attainment_rate",
         target.cast("decimal(18,2)").alias("proposed_target"),
         stretch.cast("decimal(18,2)").alias("proposed_stretch"),
