@@ -11,6 +11,7 @@ import datetime as dt
 import hashlib
 import os
 from collections.abc import Callable, Iterable
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -535,25 +536,29 @@ def nightly_load(spark: SparkSession, base_dir: str, out_root: str | None = None
 
 # ---------------------------------------------------------------- incremental tables
 
+# Load days that one write of a first run merges.
+DAYS_AT_ONCE = 180
+
 def _merge_load_days(table: MergedTable, rows: DataFrame, stamp: str, datasets: Callable[[DataFrame], dict[str, DataFrame]],
                      through: dt.date | None) -> None:
     """Merge the rows of each load day that is new, or has grown since it was merged.
 
-    Each night that is one day.  A first run finds all of history and merges its
-    days side by side: the latest stamp of a key decides, not the order of merging.
-    The days merged so far and their row counts are kept beside the data.
+    Each night that is one day.  A first run finds all of history and merges it oldest
+    first, ``DAYS_AT_ONCE`` in each write; if it is stopped, the next run goes on with the
+    first day that was not committed.  The days merged so far and their row counts are
+    kept beside the data.
     """
     day = F.to_date(stamp)
     found = rows.groupBy(day.alias("load_day")).agg(F.count(F.lit(1)).alias("row_count"))
     if through is not None:
         found = found.where(F.col("load_day") <= F.lit(through))
     missing = found.join(table.read("load_days"), ["load_day", "row_count"], "left_anti").persist()
-    first, last = missing.agg(F.min("load_day"), F.max("load_day")).first()
-    if first is not None:
+    for days in batched((r["load_day"] for r in missing.select("load_day").sort("load_day").collect()), DAYS_AT_ONCE):
         # The range reaches the scan; days between that are merged already are left out by the join.
-        near = rows.where((F.col(stamp) >= ntz_literal(first)) & (F.col(stamp) < ntz_literal(last + dt.timedelta(days=1))))
-        fresh = near.join(missing, day == F.col("load_day"), "left_semi")
-        table.merge_batch(table.last_batch() + 1, {**datasets(fresh), "load_days": missing})
+        near = rows.where((F.col(stamp) >= ntz_literal(days[0])) & (F.col(stamp) < ntz_literal(days[-1] + dt.timedelta(days=1))))
+        own = missing.where(F.col("load_day").between(days[0], days[-1]))
+        fresh = near.join(own, day == F.col("load_day"), "left_semi")
+        table.merge_batch(table.last_batch() + 1, {**datasets(fresh), "load_days": own})
     missing.unpersist()
 
 

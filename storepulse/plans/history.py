@@ -21,6 +21,7 @@ from storepulse.functions.measures import safe_ratio
 from storepulse.operators.quantiles import nearest_rank
 from storepulse.plans.curation import goal_normalization
 from storepulse.plans.sales import all_current_sales, current_returns, sales_once
+from storepulse.session import worked_out_once
 
 
 def _zero(scale: str = "decimal(28,2)"):
@@ -289,7 +290,7 @@ def weekday_hour_profile(current: DataFrame, archive: DataFrame) -> DataFrame:
 
 def large_order_outliers(current: DataFrame, archive: DataFrame, factor: int = 10, q: str = "0.99") -> DataFrame:
     """Sales above ``factor`` times their store's nearest-rank ``q`` percentile amount."""
-    sales = all_current_sales(current, archive).where(F.col("amount").isNotNull())
+    sales = worked_out_once(all_current_sales(current, archive).where(F.col("amount").isNotNull()))
     p = nearest_rank(sales, ["store_id"], "amount", q, out_col="p99").select("store_id", "p99")
     flagged = sales.join(p, "store_id").where(F.col("amount") > F.col("p99") * F.lit(factor))
     return flagged.select("source", "store_id", "order_id", "issued_at", "amount", F.col("p99").cast("decimal(18,2)").alias("p99"))

@@ -12,6 +12,7 @@ from storepulse.functions.dates import first_of_month, in_month, month_start, nt
 from storepulse.plans.curation import goal_normalization
 from storepulse.plans.history import without_outliers
 from storepulse.plans.sales import all_current_sales, current_returns
+from storepulse.session import worked_out_once
 
 
 def target_pace(current: DataFrame, archive: DataFrame, movements: DataFrame, goals: DataFrame, as_of: dt.date) -> DataFrame:
@@ -50,7 +51,8 @@ def target_quality(current: DataFrame, archive: DataFrame, goals: DataFrame, max
     The actual average ticket is taken over the store's latest twelve months with sales
     up to the goal's month, without single orders far above the store's usual amounts.
     """
-    priced = without_outliers(all_current_sales(current, archive).where("amount is not null")).where("issued_at is not null")
+    sold = worked_out_once(all_current_sales(current, archive).where("amount is not null").select("store_id", "issued_at", "amount"))
+    priced = without_outliers(sold).where("issued_at is not null")
     months = priced.groupBy("store_id", month_start("issued_at").alias("month")).agg(
         F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n")
     )

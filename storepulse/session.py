@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI arithmetic, adaptive execution with
 # skew-join splitting and partition coalescing, and naive local timestamps.
@@ -51,3 +51,9 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         sc.setCheckpointDir(base or tempfile.mkdtemp(prefix="storepulse-"))
     return os.path.join(base or sc.getCheckpointDir(), *parts)
+
+
+def worked_out_once(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared folder, for results that are used several times."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

@@ -92,22 +92,12 @@ def latest_refreshes(spark: SparkSession, root: str) -> DataFrame:
     return markers.groupBy("output_key").agg(F.max_by("refresh_id", "committed_at").alias("refresh_id"))
 
 
-def read_published(spark: SparkSession, root: str, table: str, output_key: str | None = None, before: str | None = None,
-                   schema: T.StructType | None = None) -> DataFrame:
-    """The committed rows of ``table``: the latest refresh of each key, of ``output_key`` only, or of keys ``before`` one.
-
-    With ``schema`` a table that has nothing published yet has no rows.
-    """
-    latest = _read_if_present(lambda: latest_refreshes(spark, root)) if schema is not None else latest_refreshes(spark, root)
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    if before is not None:
-        latest = latest.where(F.col("output_key") < F.lit(before))
+def read_published(spark: SparkSession, root: str, table: str, output_key: str | None = None) -> DataFrame:
+    """The committed rows of ``table``: the latest refresh of each key, or of ``output_key`` only."""
+    latest = latest_refreshes(spark, root)
     if output_key is not None:
         latest = latest.where(F.col("output_key") == F.lit(output_key))
-    keys = [T.StructField("output_key", T.StringType()), T.StructField("refresh_id", T.StringType())]
-    reader = spark.read if schema is None else spark.read.schema(T.StructType([*schema.fields, *keys]))
-    rows = reader.parquet(os.path.join(root, table))
+    rows = spark.read.parquet(os.path.join(root, table))
     return rows.join(latest, ["output_key", "refresh_id"], "left_semi").drop("refresh_id", "output_key")
 
 
@@ -116,10 +106,12 @@ class Part(NamedTuple):
 
     ``merge`` must give the same for merged rows and new ones together as for all
     the rows they came from: the latest version of each key, a sum of sums, a maximum.
+    Files are written in the order of ``sorted_by``, so that a reader of a range opens few of them.
     """
 
     schema: T.StructType
     merge: Callable[[DataFrame], DataFrame]
+    sorted_by: str | None = None
 
 
 MERGE_MARKER = "version string, seq bigint, parts array<string>, committed_at timestamp"
@@ -160,13 +152,15 @@ class MergedTable:
         """The merged rows of a dataset as of the last committed batch."""
         base, later = self._live()
         folders = [self._path(name, m["version"]) for m in [base, *later] if m and name in m["parts"]]
-        schema, merge = self.parts[name]
+        schema, merge, _ = self.parts[name]
         return merge(self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema))
 
     def _write(self, folder: str, seq: int, rows: Mapping[str, DataFrame]) -> None:
         version = _new_id()
         for name, df in rows.items():
-            conform(df, self.parts[name].schema).write.parquet(self._path(name, version))
+            part = self.parts[name]
+            df = df.sort(part.sorted_by) if part.sorted_by else df
+            conform(df, part.schema).write.parquet(self._path(name, version))
         marker = self.spark.createDataFrame([(version, seq, list(rows), _now())], MERGE_MARKER)
         marker.coalesce(1).write.mode("append").json(self._path(folder))
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from storepulse.functions.codes import is_return, is_sale
 from storepulse.operators.versions import latest_version
 from storepulse.sources.schemas import MOVEMENTS, ORDERS
-from storepulse.sources.sinks import MergedTable, Part, publish, read_published
+from storepulse.sources.sinks import MergedTable, Part
 from storepulse.streaming.lateness import flag_late
 
 
@@ -50,8 +50,9 @@ class LiveExtract:
         self.event_col = event_col
         parts = {"rows": Part(schema, lambda rows: latest_version(rows, keys, load_col))}
         if event_col is not None:
-            marks = T.StructType([schema[load_col], schema[event_col]])
-            parts["event_marks"] = Part(marks, lambda rows: rows.groupBy(load_col).agg(F.max(event_col).alias(event_col)))
+            marks = lambda by: lambda rows: rows.groupBy(by).agg(F.max(event_col).alias(event_col))
+            parts["event_marks"] = Part(T.StructType([schema[load_col], schema[event_col]]), marks(load_col), load_col)
+            parts["day_marks"] = Part(T.StructType([T.StructField("load_day", T.DateType()), schema[event_col]]), marks("load_day"))
             parts["late_rows"] = Part(LATE_ROWS, _late_totals)
         self.table = MergedTable(spark, root, parts, compact_after)
 
@@ -62,16 +63,25 @@ class LiveExtract:
         if self.event_col is None:
             self.table.merge_batch(batch_id, {"rows": batch})
             return
-        flagged = flag_late(batch, self.event_col, self.load_col, self.table.read("event_marks")).persist()
+        flagged = flag_late(batch, self.event_col, self.load_col, self._earlier_marks(batch)).persist()
         late = flagged.where("late").select(
             "store_id", F.to_date(self.load_col).alias("load_date"), F.lit(1).alias("late_rows"),
             F.col("behind_hours").alias("max_behind_hours"),
         )
         self.table.merge_batch(batch_id, {
-            "rows": flagged.where(~F.col("late")).select(*batch.columns), "event_marks": batch, "late_rows": late,
+            "rows": flagged.where(~F.col("late")).select(*batch.columns), "event_marks": batch,
+            "day_marks": batch.withColumn("load_day", F.to_date(self.load_col)), "late_rows": late,
         })
         flagged.unpersist()
 
+    def _earlier_marks(self, batch: DataFrame) -> DataFrame:
+        """The greatest event time by load time, as far as the batch needs it: one mark for all days before its own."""
+        first = F.lit(batch.agg(F.min(F.to_date(self.load_col))).first()[0]).cast("date")
+        own_days = self.table.read("event_marks").where(F.col(self.load_col) >= first.cast("timestamp_ntz"))
+        before = self.table.read("day_marks").where(F.col("load_day") < first).agg(F.max(self.event_col).alias(self.event_col))
+        day_before = F.date_sub(first, 1).cast("timestamp_ntz").alias(self.load_col)
+        return own_days.unionByName(before.where(F.col(self.event_col).isNotNull()).select(day_before, self.event_col))
+
     def run(self, source: DataFrame, checkpoint: str) -> None:
         """Process everything available in ``source`` (a streaming DataFrame), then stop."""
         query = (
@@ -123,30 +133,34 @@ def stream_extract(spark: SparkSession, path: str, schema: T.StructType, max_fil
     return reader.parquet(path)
 
 
+ORDER_COPY = ["store_id", "order_id", "loaded_at"]
+
+
+def _distinct_orders(spark: SparkSession, root: str) -> MergedTable:
+    return MergedTable(spark, root, {"orders": Part(ORDERS, lambda rows: latest_version(rows, ORDER_COPY, "loaded_at"), "loaded_at")})
+
+
 def dedup_orders(spark: SparkSession, source: DataFrame, root: str, checkpoint: str) -> None:
-    """Publish each distinct order row once; copies share (store_id, order_id, loaded_at).
+    """Append each distinct order row once; copies share (store_id, order_id, loaded_at).
 
-    A batch's rows are held against the published rows of its own span of load
-    times, so a copy is known however late it comes and no first arrival is lost.  A
-    batch that runs again after a stop replaces what it had published.
+    A batch's rows are held against the stored rows of its own span of load times, so
+    a copy is known however late it comes and no first arrival is lost.  A batch
+    that runs again after it was committed changes nothing.
     """
-    keys = ["store_id", "order_id", "loaded_at"]
+    table = _distinct_orders(spark, root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(keys)
-        if batch_id:
-            first, last = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-            known = read_published(spark, root, "orders", before=f"batch-{batch_id:012d}").where(F.col("loaded_at").between(first, last))
-            rows = rows.join(known.select(keys), keys, "left_anti")
-        publish(spark, root, f"batch-{batch_id:012d}", {"orders": rows.select(batch.columns)})
+        first, last = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+        known = table.read("orders").where(F.col("loaded_at").between(first, last)).select(ORDER_COPY)
+        table.merge_batch(batch_id, {"orders": batch.join(known, ORDER_COPY, "left_anti")})
 
     query = source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
 def deduplicated_orders(spark: SparkSession, root: str) -> DataFrame:
-    """The rows that ``dedup_orders`` has published so far."""
-    return read_published(spark, root, "orders", schema=ORDERS)
+    """The rows that ``dedup_orders`` has stored so far."""
+    return _distinct_orders(spark, root).read("orders")
 
 
 # Independent DuckDB statements of the final results of the live jobs.

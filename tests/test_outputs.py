@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from storepulse import jobs
@@ -93,6 +94,27 @@ def test_upsert_ends_equal_to_full_load_with_restart_replay_and_late_rows(spark,
     assert _rows(quarantine) == _rows(jobs.order_quarantine(spark, folder))
 
 
+def test_first_upsert_stopped_midway_goes_on_at_the_next_day(spark, tmp_path, monkeypatch):
+    folder, root = str(tmp_path / "extracts"), str(tmp_path / "state")
+    _write_extracts(spark, folder, CURRENT, ARCHIVE)
+    monkeypatch.setattr(jobs, "DAYS_AT_ONCE", 2)
+    merge = sinks.MergedTable.merge_batch
+
+    def stop_at_second(self, seq, rows):
+        if seq == 1:
+            raise InterruptedError
+        merge(self, seq, rows)
+
+    monkeypatch.setattr(sinks.MergedTable, "merge_batch", stop_at_second)
+    with pytest.raises(InterruptedError):
+        jobs.order_upsert(spark, folder, root)
+    monkeypatch.setattr(sinks.MergedTable, "merge_batch", merge)
+    days = sinks.MergedTable(spark, root, curation.ORDER_PARTS).read("load_days").select("load_day").collect()
+    assert {r[0].day for r in days} == {1, 2}
+    assert _rows(jobs.order_upsert(spark, folder, root)) == _rows(jobs.ingest_orders(spark, folder))
+    assert jobs.merge_orders(spark, folder, root).last_batch() == 2
+
+
 def test_merged_table_reads_stay_small_over_many_batches(spark, tmp_path):
     table = sinks.MergedTable(spark, str(tmp_path / "state"), curation.MOVEMENT_PARTS, compact_after=3)
     for i in range(8):

@@ -126,3 +126,21 @@ def test_streams_read_folders_and_stand_all_late_and_empty_batches(spark, tmp_pa
     empty = str(tmp_path / "empty")
     b.orders(spark, []).write.parquet(f"{empty}/order_current.parquet")
     assert jobs.streaming_order_dedup(spark, empty, str(tmp_path / "empty_dedup")).collect() == []
+
+
+def test_a_batch_reads_few_marks(spark, tmp_path):
+    orders = live.live_orders(spark, str(tmp_path / "orders"), compact_after=3)
+    day = lambda k, hour: f"2024-03-{k:02d} {hour:02d}:00:00"
+    everything = []
+    for k in range(1, 8):
+        rows = [(1, 100 * k + h, day(k, h), 5, "MA", "VM", day(k, h + 1)) for h in range(12)]
+        rows.append((1, 100 * k + 50, day(max(1, k - 3), 0), 5, "MA", "VM", day(k, 14)))  # late from the fourth day on
+        batch = b.orders(spark, rows)
+        assert orders._earlier_marks(batch).count() <= 1
+        orders.process(batch, k)
+        everything += rows
+    again = b.orders(spark, everything[-13:])
+    assert orders._earlier_marks(again).count() == 14  # the marks of the batch's own day, and one for all days before
+    folder = str(tmp_path / "all")
+    b.orders(spark, everything).write.parquet(f"{folder}/order_current.parquet")
+    assert_same_rows(live.late_row_audit(orders), duck(folder, ["order_current"]), live.STREAMING_LATE_ROW_AUDIT_SQL)
