@@ -1,10 +1,13 @@
 """Extract the main text of web pages.
 
 A page becomes a flat list of text blocks.  Each is described by its number of
-words, the share of them inside links, the same of its neighbours, and its place:
-inside an article, inside something that frames or interrupts one (menus, forms,
-adverts, comments, ...), or neither.  A decision tree trained on a small table of
-labelled blocks says which blocks are main text.
+words, the share of them inside links and the same of its neighbours.  A decision tree
+trained on a small table of labelled blocks says which blocks are main text.
+
+Many pages also say what a block is: part of an article, or of something that frames or
+interrupts one (menus, forms, adverts, comments, ...).  The tree takes this as one more
+feature, ``place``.  It is 0 where a page says nothing, and words and links alone decide;
+a last block of few words then passes for a footer.
 """
 
 from __future__ import annotations
@@ -27,14 +30,15 @@ MARKUP = re.compile(
     re.S | re.I,
 )
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-ARTICLE, FRAME = {"article", "main"}, {"head", "nav", "header", "footer", "aside", "form", "dialog", "menu", "button"}
-# Class, id and role words of what is not main text.
+ARTICLE, FRAME = {"article", "main"}, {"head", "nav", "header", "footer", "aside", "dialog", "menu", "button"}
+# Class, id and role words of what is not main text, and words that may stand beside them in a name.
 FRAME_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
     "contentinfo", "cookie", "cookies", "consent", "disqus", "footer", "header", "login", "menu", "modal", "nav", "navbar",
     "navigation", "newsletter", "notice", "popup", "promo", "related", "reply", "replies", "search", "share", "sharing",
     "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+BESIDE = {"", "area", "bar", "block", "bottom", "box", "container", "inner", "item", "items", "left", "list", "main", "page", "right", "section", "site", "top", "wrapper"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -47,16 +51,20 @@ FEATURES = ["place", "links", "words", "before_links", "before_words", "after_li
 def _place_of(name: str, more: str, outer: int) -> int:
     if outer < 0 or name in FRAME:
         return -1
-    if more:
-        words = {w for m in NAMED.finditer(more) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-        if words & FRAME_WORDS:
-            return -1
+    for m in NAMED.finditer(more or ""):
+        for given in (m[1] or m[2] or m[3] or "").lower().split():
+            words = set(re.split(r"[^a-z]+", given))
+            if words & FRAME_WORDS and words <= FRAME_WORDS | BESIDE:
+                return -1
     return 1 if name in ARTICLE else outer
 
 
 def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
-    """The page's blocks of text in order: (text, words, share of words in links, place)."""
-    blocks, parts, linked, link, open_elements = [], [], [], False, [("", 0)]
+    """The page's blocks of text in order: (text, words, share of words in links, place).
+
+    Forms frame the main text, unless they hold most of the page's words.
+    """
+    blocks, in_forms, parts, linked, link, open_elements = [], [], [], [], False, [("", 0)]
 
     def close():
         text = " ".join(html.unescape("".join(parts)).split())
@@ -64,6 +72,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
             words = text.count(" ") + 1
             in_links = len(html.unescape("".join(linked)).split())
             blocks.append((text, words, min(1.0, in_links / words), open_elements[-1][1]))
+            in_forms.append(any(opened == "form" for opened, _ in open_elements))
         parts.clear()
         linked.clear()
 
@@ -100,7 +109,9 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
                 pass
     add(page[at:])
     close()
-    return blocks
+    if 2 * sum(b[1] for b, inside in zip(blocks, in_forms, strict=True) if inside) > sum(b[1] for b in blocks):
+        return blocks
+    return [(*b[:3], -1) if inside else b for b, inside in zip(blocks, in_forms, strict=True)]
 
 
 def features(blocks: list[tuple[str, int, float, int]]) -> np.ndarray:
@@ -110,7 +121,7 @@ def features(blocks: list[tuple[str, int, float, int]]) -> np.ndarray:
     return np.hstack([np.array([b[3] for b in blocks], float).reshape(-1, 1), own, before, after])
 
 
-def train_tree(rows: np.ndarray, main: np.ndarray, depth: int = 6) -> tuple | float:
+def train_tree(rows: np.ndarray, main: np.ndarray, depth: int = 8) -> tuple | float:
     """A tree of (feature, threshold, tree up to it, tree above it); leaves are the share of main text.
 
     Each node takes the split of least Gini impurity, ties by feature and threshold.

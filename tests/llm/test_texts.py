@@ -1,11 +1,13 @@
 """Operators on single texts, against plain versions and exact round trips over small made-up rows."""
 
 import gzip
+import html
 import os
 import random
 import re
 import zipfile
 
+import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +94,33 @@ def test_main_text_without_article():
             assert [b[0] for b, row in zip(blocks, rows, strict=True) if main_text.is_main(tree, row)] == kept, (words, page)
 
 
+def test_main_text_keeps_what_only_looks_like_a_frame(spark):
+    """Made-up pages: a paragraph that is all link, telling words inside other names, and a page inside one form."""
+    text = "Some words of a paragraph that is long enough to be read by someone who came here for it and not for the menu"
+    pages = [
+        f"<article><p>{text}</p><p><a href=/a>{text}</a></p><ul><li><a href=/b>One</a></ul></article>",
+        f"<article><div class='market-share'>{text}</div><p class=search-engine-history>{text}</p><div class='share-bar'>Share</div></article>",
+        f"<form action=/><div><h1>Head</h1><p>{text}</p><p>{text}</p></div></form>",
+        f"<article><p>{text}</p><form><label>Your name</label></form></article>",
+    ]
+    docs = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "page_id long, html string")
+    found = {r["page_id"]: r["text"].split("\n\n") for r in main_text.extract_main_text(docs).select("row.page_id", "text").collect()}
+    assert found == {0: [text, text, "One"], 1: [text, text], 2: ["Head", text, text], 3: [text]}
+
+
+def test_words_and_links_tell_the_main_text_of_unmarked_pages(data_root):
+    pages = pyarrow.parquet.read_table(os.path.join(data_root, "sf0.01", "pages.parquet"), columns=["html"])["html"].to_pylist()
+    tree, n, right = main_text.train_tree(*main_text.labelled_blocks()), 0, 0
+    for page in filter(None, pages):
+        unmarked = re.sub(r"<(/?)(?:article|nav|footer)\b[^>]*>", r"<\1div>", re.sub(r' class="[^"]*"', "", page))
+        expected = [b[0] for b in main_text.text_blocks(page) if b[3] > 0]
+        blocks = main_text.text_blocks(unmarked)
+        assert all(b[3] == 0 for b in blocks if b[0] != html.unescape(page.partition("<title>")[2].partition("</title>")[0]))
+        rows = main_text.features(blocks).tolist()
+        n, right = n + 1, right + ([b[0] for b, row in zip(blocks, rows, strict=True) if main_text.is_main(tree, row)] == expected)
+    assert n > 200 and right >= 0.99 * n
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
     held_out = language.fold("doc_id") == 2
