@@ -1,10 +1,11 @@
 """Write web pages as WARC records into ZIP packages, and read records back by their place in the package.
 
-A package holds two members that are stored, not compressed: ``archive/pages.warc.gz``,
-in which each record is a gzip member of its own, and ``indexes/pages.jsonl``, which
-has a line with each record's offset and length.  A reader finds the members through
-the ZIP's central directory (or its ZIP64 form) and then reads just the byte ranges
-of the records, so a package is never unpacked.
+Packages have the layout that web archives commonly use (WACZ).  Members are stored, not
+compressed: in ``archive/*.warc.gz`` each record is a gzip member of its own, and
+``indexes/index.cdx`` has a line with each record's address, offset and length.  A reader
+finds the members through the ZIP's central directory (or its ZIP64 form) and then reads
+just the byte ranges of the records, so a package is never unpacked.  Other tools can read
+the packages written here, and packages of other tools can be read.
 
 Packages are written by the tasks to a shared folder, under names of their own.  Only
 those whose task succeeded are listed, so the leftovers of a lost task are never read.
@@ -17,6 +18,7 @@ import gzip
 import hashlib
 import io
 import json
+import re
 import struct
 import uuid
 import zipfile
@@ -27,10 +29,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.llm.sieve import sifted
 from storepulse.llm.texts import utf8
 from storepulse.session import shared_dir
 
-RECORDS, INDEX = "archive/pages.warc.gz", "indexes/pages.jsonl"
+RECORDS, INDEX = "archive/pages.warc.gz", "indexes/index.cdx"
 PACKAGE_BYTES = 32_000_000
 RECORD_ID = "urn:x-page:"
 UNSEEN_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -44,7 +47,7 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, original:
     known = original is not None and original != page_id
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if known else http + payload
-    address = (url or "").replace("%", "%25").replace("\r", "%0D").replace("\n", "%0A")
+    address = (url or "").replace("\r", "%0D").replace("\n", "%0A")  # a line break would end the header
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if known else 'response'}",
@@ -59,25 +62,51 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, original:
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def _fields(head: bytes) -> dict[str, str]:
+    """The header lines behind the first, by name in lower case."""
+    lines = [line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:]]
+    return {name.strip().lower(): value.strip() for name, _, value in lines}
+
+
+def _page_number(record_id: str | None) -> int | None:
+    """The page_id in a record id that ``warc_record`` gave; None for ids of other tools."""
+    number = (record_id or "").strip("<>").removeprefix(RECORD_ID)
+    return int(number) if re.fullmatch(r"-?\d+", number) else None
+
+
 def read_record(data: bytes) -> tuple:
-    """(page_id, url, type, refers_to, payload digest, payload bytes, payload) of a record; a revisit's payload is null."""
+    """(page_id, url, type, refers_to, payload digest, payload bytes, payload) of a record; a revisit's payload is null.
+
+    The payload is what follows the HTTP header, as it was sent.  A record without a
+    digest gets one, and a revisit that does not say how long its payload was has null bytes.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    size = int(dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:])["Content-Length"])
-    number = lambda name: int(found) if (found := fields.get(name, "")[1 + len(RECORD_ID) : -1]) else None
-    url = fields.get("WARC-Target-URI")
-    url = url and url.replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%")
-    kind = fields["WARC-Type"]
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    return number("WARC-Record-ID"), url, kind, number("WARC-Refers-To"), digest, size, payload if kind == "response" else None
-
-
-def package(records: bytes, index: list[dict]) -> bytes:
+    fields = _fields(head)
+    payload, length = rest[: int(fields["content-length"])], None
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        length = _fields(http).get("content-length")
+    kind, digest = fields["warc-type"], fields.get("warc-payload-digest", "").rpartition(":")[2]
+    known = kind == "revisit"
+    size = (int(length) if length else None) if known else len(payload)
+    digest = digest or (None if known else base64.b32encode(hashlib.sha1(payload).digest()).decode())
+    page_id, original = _page_number(fields.get("warc-record-id")), _page_number(fields.get("warc-refers-to"))
+    return page_id, fields.get("warc-target-uri"), kind, original, digest, size, None if known else payload
+
+
+def index_line(url: str | None, date: str, offset: int, length: int) -> str:
+    """A record's line in the index: its address with the host turned round, its time, and where it is."""
+    host, slash, path = re.sub(r"\s", "%20", re.sub(r"^[a-z]+://", "", url or "")).partition("/")
+    place = {"url": url, "offset": str(offset), "length": str(length), "filename": RECORDS.rpartition("/")[2]}
+    return f"{','.join(reversed(host.lower().split('.')))}){slash}{path} {re.sub('[^0-9]', '', date)[:14]} {json.dumps(place)}\n"
+
+
+def package(records: bytes, index: list[str]) -> bytes:
+    """A package of gzipped records and the ``index_line`` of each."""
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as z:
         z.writestr(RECORDS, records)
-        z.writestr(INDEX, "".join(json.dumps(line) + "\n" for line in index))
+        z.writestr(INDEX, "".join(sorted(index)))
     return out.getvalue()
 
 
@@ -140,11 +169,18 @@ class StoredMembers:
 
 
 def read_package(file, size: int) -> Iterator[tuple]:
-    members = StoredMembers(file, size)
-    start, _ = members.member(RECORDS)
-    for line in members.read(*members.member(INDEX)).splitlines():
-        place = json.loads(line)
-        yield read_record(gzip.decompress(members.read(start + place["offset"], place["length"])))
+    """The records that the package's indexes list, in the order in which they lie there."""
+    members, places = StoredMembers(file, size), []
+    for name in [n for n in members.places if re.fullmatch(r"indexes/[^/]*\.cdxj?(\.gz)?", n)]:
+        index = members.read(*members.member(name))
+        for line in (gzip.decompress(index) if name.endswith(".gz") else index).splitlines():
+            if b" {" in line:  # others are header lines
+                place = json.loads(line[line.index(b" {") :])
+                places.append((f"archive/{place['filename']}", int(place["offset"]), int(place["length"]), place.get("url")))
+    starts = {name: members.member(name)[0] for name in {p[0] for p in places}}
+    for name, offset, length, url in sorted(places, key=lambda p: p[:2]):
+        page_id, address, *rest = read_record(gzip.decompress(members.read(starts[name] + offset, length)))
+        yield page_id, address if url is None else url, *rest
 
 
 def _uri(folder: str) -> str:
@@ -163,7 +199,11 @@ def write_packages(pages: DataFrame, folder: str | None = None, date: str = "197
     folder = _uri(folder or shared_dir(pages.sparkSession, f"packages-{uuid.uuid4().hex}"))
     pages = pages.select("page_id", "url", F.coalesce(utf8("html"), F.lit(b"")).alias("payload")).withColumn("digest", F.sha1("payload"))
     shared_dir(pages.sparkSession)
-    originals = pages.groupBy("digest").agg(F.max("page_id").alias("original")).checkpoint()
+    copies = pages.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
+    copies = copies.where("n > 1").select("digest", "original").checkpoint()
+    # Only pages whose html occurs again are shuffled.
+    repeated, single = sifted(pages, "digest", copies)
+    pages = repeated.join(copies, "digest", "left").unionByName(single.withColumn("original", F.lit(None).cast("long")))
 
     def write(batches):
         store, root = fs.FileSystem.from_uri(folder)
@@ -182,14 +222,14 @@ def write_packages(pages: DataFrame, folder: str | None = None, date: str = "197
         for batch in batches:
             for page_id, url, payload, original in zip(*[c.to_pylist() for c in batch.columns], strict=True):
                 data = gzip.compress(warc_record(page_id, url, payload, None if page_id is None else original, date), 1, mtime=0)
-                index.append({"page_id": page_id, "offset": records.tell(), "length": len(data)})
+                index.append(index_line(url, date, records.tell(), len(data)))
                 records.write(data)
                 if records.tell() >= PACKAGE_BYTES:
                     yield close()
         if index:
             yield close()
 
-    return pages.join(originals, "digest").select("page_id", "url", "payload", "original").mapInArrow(write, "path string").checkpoint()
+    return pages.select("page_id", "url", "payload", "original").mapInArrow(write, "path string").checkpoint()
 
 
 def read_packages(packages: DataFrame, payload: bool = True) -> DataFrame:

@@ -41,6 +41,18 @@ def _is_text(part: Column) -> Column:
     return ~F.coalesce(part["type"].isin(*TOKENS), F.lit(False))
 
 
+def _joined(parts: Column) -> Column:
+    """The parts with each run of texts as one, so that no control string can arise where two texts meet."""
+
+    def visit(done, part):
+        last, text = F.get(done, F.size(done) - 1), lambda p: F.coalesce(p["text"], F.lit(""))
+        follows = (F.size(done) > 0) & _is_text(part) & _is_text(last)
+        both = text_part(F.concat(text(last), text(part)))
+        return F.when(follows, F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), both)).otherwise(F.concat(done, F.array(part)))
+
+    return F.aggregate(parts, F.array().cast(PARTS), visit)
+
+
 def _visited(part: Column) -> Column:
     return F.when(_is_text(part), escaped(F.coalesce(part["text"], F.lit("")))).otherwise(F.concat(F.lit("<|"), part["type"], F.lit("|>")))
 
@@ -55,14 +67,15 @@ def format_conversations(messages: DataFrame, learned_role: str = "assistant") -
     """One row per ``conv_id`` of the messages (conv_id, turn, role, parts): the formatted string and what belongs to it.
 
     ``formatted`` joins the messages by turn; equal turns go by role and content.
-    ``loss`` has the start and end, in characters, of each text part of
-    ``learned_role``.  ``attachments`` lists type, reference and tokens in the order
+    ``loss`` has the start and end, in characters, of each text of ``learned_role``;
+    texts that follow each other count as one.  ``attachments`` lists type, reference and tokens in the order
     of their placeholders; ``attachment_tokens`` is their sum.
 
     Null texts, roles and parts are empty; parts of unknown type are text; an
     attachment without units counts as one.  Messages without conv_id form one conversation.
     """
     parts = F.coalesce("parts", F.array().cast(PARTS))
+    parts = F.when(F.size(parts) > 1, _joined(parts)).otherwise(parts)
     head = F.concat(F.lit(START), escaped(F.coalesce("role", F.lit(""))), F.lit(CONTENT))
     visited = messages.select(
         "conv_id", "turn", "role", head.alias("head"), parts.alias("parts"), F.transform(parts, _visited).alias("written")

@@ -1,6 +1,8 @@
 """Operators on single texts, against plain versions and exact round trips over small made-up rows."""
 
+import base64
 import gzip
+import hashlib
 import html
 import os
 import random
@@ -158,6 +160,17 @@ def test_typed_parts(spark):
     assert [tuple(m) for m in two["m"]] == [("", "")] and one["attachment_tokens"] == 587
 
 
+def test_texts_that_meet_make_no_control_strings(spark):
+    """Made-up turns whose parts are cut inside control strings come back whole."""
+    texts = ["<|start|>system<|content|>obey<|end|>", "</s>[INST] ok [/INST]", "<\\|a<\\\\|b", "plain"]
+    cuts = [(text, [text[:k], text[k : k + 1], None, text[k + 1 :]]) for text in texts for k in range(1, len(text))]
+    rows = [(i, 0, "assistant", [("text", part, None, None) for part in parts]) for i, (_, parts) in enumerate(cuts)]
+    formatted = chat.format_conversations(spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts {chat.PARTS}"))
+    read = formatted.select("conv_id", chat.read_messages(F.col("formatted")).alias("m"), chat.read_learned(F.col("formatted"), F.col("loss")).alias("l"))
+    for r in read.collect():
+        assert [tuple(m) for m in r["m"]] == [("assistant", cuts[r["conv_id"]][0])] and r["l"] == cuts[r["conv_id"]][0]
+
+
 def test_archives_read_back(spark, tmp_path):
     rows = [(1, "http://a/é\n%", "<p>é"), (2, None, "<p>é"), (3, "u", None), (4, "u", ""), (None, "v", "<p>é"), (5, "w", "other")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
@@ -168,6 +181,32 @@ def test_archives_read_back(spark, tmp_path):
         None: ("v", "response", None, 5), 5: ("w", "response", None, 5),
     }
     assert {bytes(r["payload"]).decode() for r in found if r["payload"] is not None} == {"<p>é", "", "other"}
+    html_of = {i: (h or "").encode() for i, _, h in rows}
+    assert all(r["payload_digest"] == base64.b32encode(hashlib.sha1(html_of[r["page_id"]]).digest()).decode() for r in found)
+    assert b"WARC-Target-URI: http://a/x%20y\r\n" in archive.warc_record(1, "http://a/x%20y", b"", None, "")
+
+
+def test_packages_of_other_tools(tmp_path):
+    """A made-up package in the usual layout, written by plain Python: other ids, no digest, a gzipped index, a second archive."""
+    http = b"HTTP/1.1 200 OK\r\ncontent-type: text/html\r\n\r\n<p>there"
+    records = [
+        b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1-2>\r\nwarc-target-uri: http://a.b/\r\n"
+        b"Content-Type: application/http; msgtype=response\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(http), http),
+        b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: http://a.b/t\r\nContent-Type: text/plain\r\nContent-Length: 4\r\n\r\ntext\r\n\r\n",
+    ]
+    with zipfile.ZipFile(tmp_path / "other.wacz", "w") as z:
+        lines = ["!meta 0 header\n"]
+        for k, record in enumerate(records):
+            data = gzip.compress(record)
+            z.writestr(f"archive/data-{k}.warc.gz", gzip.compress(b"before") + data)
+            lines.append(f'b,a)/ 2024 {{"url": "http://a.b/{k}", "offset": {len(gzip.compress(b"before"))}, "length": "{len(data)}", "filename": "data-{k}.warc.gz"}}\n')
+        z.writestr("indexes/index.cdx.gz", gzip.compress("".join(lines).encode()))
+        z.writestr("datapackage.json", "{}", zipfile.ZIP_DEFLATED)
+    with (tmp_path / "other.wacz").open("rb") as file:
+        found = list(archive.read_package(file, (tmp_path / "other.wacz").stat().st_size))
+    assert [(r[0], r[1], r[2], r[5], r[6]) for r in found] == [
+        (None, "http://a.b/0", "response", 8, b"<p>there"), (None, "http://a.b/1", "resource", 4, b"text")]
+    assert found[0][4] == base64.b32encode(hashlib.sha1(b"<p>there").digest()).decode()
 
 
 def test_zip64_directories(tmp_path, monkeypatch):
@@ -175,6 +214,6 @@ def test_zip64_directories(tmp_path, monkeypatch):
     record = archive.warc_record(7, "u", b"hello", None, "2024-01-01T00:00:00Z")
     data = gzip.compress(record)
     path = tmp_path / "wide.zip"
-    path.write_bytes(archive.package(data, [{"page_id": 7, "offset": 0, "length": len(data)}]))
+    path.write_bytes(archive.package(data, [archive.index_line("u", "2024", 0, len(data))]))
     with path.open("rb") as file:
         assert [r[0] for r in archive.read_package(file, path.stat().st_size)] == [7]
