@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm import contamination, language, repeated_bytes, simhash, unigram
-from storepulse.llm.texts import read_table
+from storepulse.llm.sieve import sifted
+from storepulse.llm.texts import read_table, stored
 from storepulse.session import shared_dir
 
 
@@ -32,18 +33,29 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
     A hash of the whole row, nulls included, says which row it is, so that repeated rows count as one.
     """
-    row = F.xxhash64(*[part for c in docs.columns for part in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))])
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row.alias("_row"))
-    groups = simhash.near_duplicate_groups(docs.select(order.alias("doc_id"), "text"))
-    kept = groups.select("component_id._row").distinct()
-    return docs.withColumn("_row", row).dropDuplicates(["_row"]).join(kept, "_row", "left_semi").select(*[f"`{c}`" for c in docs.columns])
+    key = F.xxhash64(*[part for c in docs.columns for part in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))])
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key.alias("key"))
+    groups = simhash.near_duplicate_groups(docs.select(order.alias("doc_id"), "text")).select("doc_id.key", F.col("component_id.key").alias("kept"))
+    dropped = groups.where("key <> kept").select("key").distinct()
+    repeated = groups.where("key = kept").groupBy("key").count().where("count > 1").select("key")
+    touched = stored(dropped.withColumn("goes", F.lit(True)).unionByName(repeated.withColumn("goes", F.lit(False))))
+    # Only rows that may go are shuffled.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key.alias("key"))
+    found, untouched = sifted(rows, "key", touched)
+    once = found.join(touched.where("goes"), "key", "left_anti").dropDuplicates(["key"])
+    return once.select("row").unionByName(untouched.select("row")).select("row.*")
 
 
 def without_repeated_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Take strings of 200 bytes that occur again anywhere out of the texts.  A character that is cut in two becomes U+FFFD."""
-    found = repeated_bytes.remove_repeated_bytes(docs)
-    text = F.when(F.size("spans") == 0, F.col("row.text")).otherwise(F.make_valid_utf8(F.col("kept").cast("string")))
-    return found.select("row", text.alias("text")).select(*[_column(c) for c in docs.columns])
+    """Take strings of 200 bytes that occur again anywhere out of the texts.  A character that is cut in two becomes U+FFFD.
+
+    Rows without a doc_id are treated like any others: a hash of their text stands for it.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    named = docs.select(row, F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"), "text")
+    found = repeated_bytes.remove_repeated_bytes(named, keep=["row"])
+    text = F.when(F.size("spans") == 0, F.col("row.row.text")).otherwise(F.make_valid_utf8(F.col("kept").cast("string")))
+    return found.select("row.row", text.alias("text")).select(*[_column(c) for c in docs.columns])
 
 
 def _column(name: str):

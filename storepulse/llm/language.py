@@ -17,7 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.llm.texts import map_texts, utf8
+from storepulse.llm.sieve import sifted
+from storepulse.llm.texts import map_texts, stored, utf8
 
 UNKNOWN = "und"
 RANKS = 400
@@ -53,22 +54,18 @@ def ranked_ngrams(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     return found[order], counts[order]
 
 
-def learn_profiles(
-    labelled: DataFrame, per_language: int = 400, ranks: int = RANKS, languages: int = 200
-) -> dict[str, np.ndarray]:
+def learn_profiles(labelled: DataFrame, per_language: int = 400, ranks: int = RANKS) -> dict[str, np.ndarray]:
     """Each language's ``ranks`` most frequent n-grams, learned from rows of (doc_id, text, lang).
 
-    It learns from the whole texts of ``per_language`` rows of each of the
-    ``languages`` most frequent labels, picked by a hash of doc_id: bounds that
-    keep the picked ids small enough to broadcast.  Rows without a label or a
-    text teach nothing; no rows give no profiles.
+    Every label is learned, from the whole texts of ``per_language`` of its rows, picked
+    by a hash of doc_id.  Rows without a label or a text teach nothing; no rows give no
+    profiles.
     """
-    named = labelled.where("lang is not null")
-    common = named.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).select("lang")
+    named = labelled.where("lang is not null").select("doc_id", "lang", "text")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    rows = named.select("lang", "doc_id").join(F.broadcast(common), "lang", "left_semi")
-    picked = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
-    texts = named.select("doc_id", "lang", "text").join(F.broadcast(picked.select("doc_id", "lang")), ["doc_id", "lang"], "left_semi")
+    picked = named.select("lang", "doc_id").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    picked = stored(picked.select("doc_id", "lang"))
+    texts = sifted(named, "doc_id", picked)[0].join(picked, ["doc_id", "lang"], "left_semi")
 
     def count(values):
         ranked = [ranked_ngrams(v) for v in values]
@@ -85,24 +82,28 @@ def learn_profiles(
 
 
 class ProfileTable:
-    """The profiles as one sorted table of n-grams with their rank in each language."""
+    """The profiles as one list of (n-gram, language, rank), sorted by n-gram."""
 
     def __init__(self, profiles: dict[str, np.ndarray], ranks: int = RANKS):
         self.languages, self.ranks = sorted(profiles), ranks
-        self.ngrams = np.unique(np.concatenate([np.empty(0, np.int64), *profiles.values()]))
-        self.places = np.full((len(self.ngrams) + 1, len(profiles)), -1, np.int64)
-        for k, lang in enumerate(self.languages):
-            self.places[np.searchsorted(self.ngrams, profiles[lang]), k] = np.arange(len(profiles[lang]))
+        own = [profiles[lang] for lang in self.languages]
+        ngrams = np.concatenate([np.empty(0, np.int64), *own])
+        order = np.argsort(ngrams, kind="stable")
+        self.ngrams = ngrams[order]
+        self.language = np.repeat(np.arange(len(own)), [len(p) for p in own])[order]
+        self.rank = np.concatenate([np.empty(0, np.int64), *[np.arange(len(p)) for p in own]])[order]
 
     def nearest(self, text: bytes | None) -> tuple[str, float, bool]:
         """The language with the least out-of-place distance, one less that distance's share of the greatest, and if there are letters."""
         own = ranked_ngrams(text)[0][: self.ranks]
         if not len(own) or not self.languages:
             return UNKNOWN, 0.0, len(own) > 0
-        at = np.searchsorted(self.ngrams, own)
-        at[self.ngrams[np.minimum(at, len(self.ngrams) - 1)] != own] = len(self.ngrams)
-        places = self.places[at]
-        distance = np.where(places < 0, self.ranks, np.abs(places - np.arange(len(own))[:, None])).sum(axis=0)
+        first, after = (np.searchsorted(self.ngrams, own, side) for side in ("left", "right"))
+        found = after - first
+        place = np.repeat(np.arange(len(own)), found)
+        at = np.arange(len(place)) + np.repeat(first - np.cumsum(found) + found, found)
+        nearer = self.ranks - np.abs(self.rank[at] - place)
+        distance = self.ranks * len(own) - np.bincount(self.language[at], nearer, len(self.languages))
         best = int(distance.argmin())
         return self.languages[best], 1 - float(distance[best]) / (self.ranks * len(own)), True
 

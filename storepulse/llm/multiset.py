@@ -5,8 +5,8 @@ its paragraphs' vectors modulo powers of two.  So the order of paragraphs does n
 matter, and adding or removing one is adding or subtracting its vector.
 
 The vector has two parts.  Four numbers modulo 2**62 tell different multisets apart.
-63 counters modulo 2**20 count, bit by bit, the hashes of the paragraph's clauses;
-documents that share clauses have similar counts, which gives their likeness.
+63 counters modulo 2**20 count, bit by bit, the hashes of the paragraph's runs of three
+words; documents that share such runs have similar counts, which gives their likeness.
 """
 
 from __future__ import annotations
@@ -39,22 +39,22 @@ def _number(paragraphs: Column, salt: int) -> Column:
     return _total(paragraphs, lambda p: F.xxhash64(F.lit(salt), p).bitwiseAND(F.lit(NUMBER_BITS)), NUMBER_BITS)
 
 
-def _counters(clauses: Column, shift: int) -> Column:
-    return _total(clauses, lambda h: F.shiftrightunsigned(h, shift).bitwiseAND(F.lit(ONES)), COUNTER_BITS)
+def _counters(word_runs: Column, shift: int) -> Column:
+    return _total(word_runs, lambda h: F.shiftrightunsigned(h, shift).bitwiseAND(F.lit(ONES)), COUNTER_BITS)
 
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text as an array of longs; that of a null or empty text is all zero.
 
-    Paragraphs are the text's lines that are not empty; clauses end at a line
-    break, stop, comma, colon, semicolon, question or exclamation mark.
+    Paragraphs are the text's lines that are not empty.  Near a paragraph's end, runs are shorter.
     """
     text = F.coalesce(text, F.lit(""))
     paragraphs = F.filter(F.split(text, "\n"), lambda p: p != "")
-    clauses = F.transform(F.filter(F.split(text, r"[\n.,:;?!]\s*"), lambda c: c != ""), lambda c: F.xxhash64(c))
+    hashed = lambda words: F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
+    word_runs = F.flatten(F.transform(paragraphs, lambda p: _let(F.split(p, r"\s+"), hashed)))
     numbers = _let(paragraphs, lambda p: F.array(*[_number(p, k) for k in range(NUMBERS)]))
     counters = _let(
-        clauses, lambda c: F.array(*[_counters(c, k) for k in range(SHIFTS)], F.size(c).cast("long").bitwiseAND(F.lit(COUNTER)))
+        word_runs, lambda c: F.array(*[_counters(c, k) for k in range(SHIFTS)], F.size(c).cast("long").bitwiseAND(F.lit(COUNTER)))
     )
     return F.concat(numbers, counters)
 
@@ -71,11 +71,11 @@ def removed(document: Column, part: Column) -> Column:
 
 
 def centred_counts(document: Column) -> Column:
-    """The counters as numbers around 0: how many clause hashes have a bit, less how many lack it."""
+    """The counters as numbers around 0: how many hashes of word runs have a bit, less how many lack it."""
     longs = F.slice(document, NUMBERS + 1, SHIFTS)
-    clauses = document[NUMBERS + SHIFTS]
+    n_runs = document[NUMBERS + SHIFTS]
     count = lambda x, lane: F.shiftrightunsigned(x, 21 * lane).bitwiseAND(F.lit(COUNTER))
-    return F.flatten(F.transform(longs, lambda x: F.array(*[(2 * count(x, lane) - clauses).cast("double") for lane in range(3)])))
+    return F.flatten(F.transform(longs, lambda x: F.array(*[(2 * count(x, lane) - n_runs).cast("double") for lane in range(3)])))
 
 
 def likeness(a: Column, b: Column, a_counts: Column, b_counts: Column) -> Column:

@@ -31,7 +31,8 @@ ACROSS_WORDS = re.compile(rb"[^ ] |\n")
 UNKNOWN_PENALTY = 10.0
 # Words solved in step fill a table of this many cells; longer words are solved one by one.
 CELLS, LONG_WORD = 1_000_000, 500
-KNOWN_WORDS = 300_000
+# Bytes of remembered words and their ids, with some 200 for each word's objects.
+KNOWN_BYTES, WORD_BYTES = 100_000_000, 200
 GROUP_BYTES = 1_000_000
 
 
@@ -85,11 +86,12 @@ class Vocabulary:
     bytes_at: np.ndarray
 
     @classmethod
-    def load(cls, path: str, merge_ranks: bool = True) -> Vocabulary:
+    def load(cls, path: str) -> Vocabulary:
         """Read a SentencePiece model file.
 
-        Models built by merging hold the rank of each merge for a score.  With
-        ``merge_ranks`` ranks become the log probabilities that Zipf's law gives them.
+        A unigram model has its own log scores.  Models built by merging hold the rank of
+        each merge instead, a whole number; ranks become the log probabilities that
+        Zipf's law gives them.
         """
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         numbers = range(model.get_piece_size())
@@ -100,7 +102,7 @@ class Vocabulary:
             pieces[i] = bytes([byte])
         normal = np.array([not special[i] and not model.is_byte(i) for i in numbers])
         scores = np.array([model.get_score(i) for i in numbers], np.float32)
-        if merge_ranks:
+        if (scores[normal] == np.round(scores[normal])).all():
             order = np.argsort(-scores[normal], kind="stable")
             ranks = np.empty(len(order), np.float32)
             ranks[order] = np.arange(len(order))
@@ -112,7 +114,7 @@ class Encoder:
     """Splits texts into pieces of a vocabulary, remembering the words that it has solved."""
 
     def __init__(self, vocabulary: Vocabulary, trie: Trie):
-        self.vocabulary, self.trie, self.known = vocabulary, trie, {}
+        self.vocabulary, self.trie, self.known, self.held = vocabulary, trie, {}, 0
         self.scores = vocabulary.scores
         self.unknown = self.scores[vocabulary.normal].min(initial=0) - np.float32(UNKNOWN_PENALTY)
         own = [p for p, normal in zip(vocabulary.pieces, vocabulary.normal, strict=True) if normal]
@@ -131,11 +133,13 @@ class Encoder:
 
     def _group(self, texts: list[bytes | None]) -> list[np.ndarray | None]:
         split = [[] if not t else [b" " + t] if self.whole else WORDS.findall(b" " + t) for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
+        if self.held > KNOWN_BYTES:
+            self.known, self.held = {}, 0
         new = set().union(*split).difference(self.known)
         for words in self._in_step(sorted(new, key=len)):
-            self.known.update(zip(words, self.solve(words), strict=True))
+            solved = self.solve(words)
+            self.known.update(zip(words, solved, strict=True))
+            self.held += sum(map(len, words)) + sum(map(len, solved)) + WORD_BYTES * len(words)
         ids = self.known.__getitem__
         return [None if t is None else np.frombuffer(b"".join(map(ids, s)), np.int32) for t, s in zip(texts, split, strict=True)]
 
