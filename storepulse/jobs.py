@@ -22,7 +22,7 @@ from storepulse.operators.filters import month_to_date
 from storepulse.operators.ordering import report_order
 from storepulse.operators.versions import as_of_load
 from storepulse.plans import access, approx, audits, curation, dashboard, forecasting, history, ledger, planning, reconciliation, sales, targets
-from storepulse.session import shared_dir
+from storepulse.session import shared_dir, worked_out_once
 from storepulse.sources import sinks
 from storepulse.sources.extracts import Extracts
 from storepulse.sources.schemas import EXTRACTS
@@ -34,6 +34,9 @@ DEFAULT_START = dt.date(2024, 8, 1)
 DEFAULT_END = dt.date(2024, 8, 31)
 # Default "today" of the month-to-date view.
 DEFAULT_AS_OF = dt.date(2024, 8, 20)
+# Default date of the administrators' own scorecards, and last closed month of the finance outlook.
+DEFAULT_PERSONAL_AS_OF = dt.date(2024, 12, 15)
+DEFAULT_CLOSED_THROUGH = dt.date(2025, 6, 1)
 # Default extraction cutoffs for as-of-load and restatement reports.
 DEFAULT_CUTOFF = dt.datetime(2024, 9, 5)
 DEFAULT_LATE_CUTOFF = dt.datetime(2024, 11, 1)
@@ -175,6 +178,11 @@ def ledger_scenario_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.ledger_scenario_pivot(_ledger(spark, base_dir))
 
 
+def year_end_outlook(spark: SparkSession, base_dir: str, closed_through: dt.date = DEFAULT_CLOSED_THROUGH) -> DataFrame:
+    """What each unit's accounts will end the year at: closed months as booked, the others as forecast, against the budget."""
+    return ledger.year_end_outlook(_ledger(spark, base_dir), closed_through)
+
+
 def ledger_quarterly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ledger amounts per calendar quarter."""
     return ledger.ledger_quarterly_totals(_ledger(spark, base_dir))
@@ -450,6 +458,16 @@ def publish_store_scorecard(spark: SparkSession, base_dir: str, start: dt.date =
     return report_order(_publish(spark, out_root, period_key(start, end, store_ids), {"scorecard": card})["scorecard"])
 
 
+def personal_scorecards(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_PERSONAL_AS_OF, out_root: str | None = None) -> DataFrame:
+    """Publish the month-to-date scorecard rows that each administrator may see, replacing those of an earlier run for the same date."""
+    x = Extracts(spark, base_dir)
+    card = worked_out_once(month_to_date_scorecard(spark, base_dir, as_of))
+    stores = [r["store_id"] for r in card.select("store_id").distinct().collect()]  # as few as there are stores
+    seen = access.visible_stores(x.app_users, x.user_grants, stores).join(card, "store_id").select("user_id", *card.columns)
+    out_root = out_root or _state_root(spark, "personal_scorecards", base_dir)
+    return _publish(spark, out_root, as_of.isoformat(), {"scorecards": seen})["scorecards"]
+
+
 def refresh_dashboard(spark: SparkSession, base_dir: str, out_root: str, start: dt.date = DEFAULT_START,
                       end: dt.date = DEFAULT_END, store_ids: Iterable[int] | None = None) -> str:
     """One dashboard refresh: the scorecard computed once, then headline, leaderboard and gauges.

@@ -73,6 +73,10 @@ def oracle_sql() -> dict[str, str]:
         "ledger_missing_cells": ledger.LEDGER_MISSING_CELLS_SQL,
         "ledger_duplicate_keys": ledger.LEDGER_DUPLICATE_KEYS_SQL,
         "ledger_account_share": ledger.LEDGER_ACCOUNT_SHARE_SQL,
+        "year_end_outlook": ledger.YEAR_END_OUTLOOK_SQL.format(
+            year=jobs.DEFAULT_CLOSED_THROUGH.year, closed=jobs.DEFAULT_CLOSED_THROUGH.month),
+        "personal_scorecards": access.PERSONAL_SCORECARDS_SQL.format(
+            scorecard=scorecard_sql(first_of_month(jobs.DEFAULT_PERSONAL_AS_OF), jobs.DEFAULT_PERSONAL_AS_OF)),
         "entitled_users": access.ENTITLED_USERS_SQL.format(menu_item=access.DAILY_SALES_REPORT, store_id=access.HEAD_OFFICE),
         "login_entitlement": access.LOGIN_ENTITLEMENT_SQL.format(
             user_id=jobs.DEFAULT_LOGIN_USER, menu_item=access.DAILY_SALES_REPORT, store_id=access.HEAD_OFFICE

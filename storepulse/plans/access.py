@@ -8,6 +8,8 @@ some name users missing from the user table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,13 @@ def entitled_users(users: DataFrame, grants: DataFrame, menu_item: str = DAILY_S
     ).transform(lambda df: key_order(df, "user_id"))
 
 
+def visible_stores(users: DataFrame, grants: DataFrame, stores: Sequence[int]) -> DataFrame:
+    """Each (user_id, store_id) of ``stores`` that an administrator may see: those of their daily sales grants, or all with one at the head office."""
+    held = grants.where(F.col("menu_item") == F.lit(DAILY_SALES_REPORT)).join(_admins(users), "user_id", "left_semi")
+    own = F.when(F.col("store_id") == F.lit(HEAD_OFFICE), F.lit(list(stores)).cast("array<int>")).otherwise(F.array("store_id"))
+    return held.select("user_id", F.explode(own).alias("store_id")).distinct()
+
+
 def login_entitlement(users: DataFrame, grants: DataFrame, user_id: int, menu_item: str = DAILY_SALES_REPORT,
                       store_id: int = HEAD_OFFICE) -> DataFrame:
     """Exactly one row telling whether ``user_id`` may open the dashboard.
@@ -146,3 +155,12 @@ SELECT g.menu_item, g.store_id, count(DISTINCT g.user_id) AS users,
 FROM user_grants g LEFT JOIN app_users u ON u.user_id = g.user_id
 GROUP BY g.menu_item, g.store_id
 """
+
+# {scorecard} is the month-to-date scorecard of all stores.
+PERSONAL_SCORECARDS_SQL = """
+WITH card AS ({scorecard}),
+held AS (SELECT user_id, g.store_id FROM user_grants g JOIN app_users u USING (user_id)
+         WHERE u.is_admin = 'S' AND g.menu_item = 'REP_DAILY_SALES')
+SELECT u.user_id, card.* FROM (SELECT DISTINCT user_id FROM held) u, card
+WHERE EXISTS (FROM held h WHERE h.user_id = u.user_id AND h.store_id IN (1, card.store_id))
+"""

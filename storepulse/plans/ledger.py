@@ -11,6 +11,8 @@ out of filters, and repeated ledger rows all count.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,6 +97,24 @@ def ledger_scenario_pivot(ledger: DataFrame) -> DataFrame:
     )
 
 
+def year_end_outlook(ledger: DataFrame, closed_through: dt.date) -> DataFrame:
+    """Per (unit, account): booked actuals through the last closed month plus the forecast of the year's later months, against the budget."""
+    closed = closed_through.month
+    rows = ledger.where(code_filter(fiscal_year=f"{closed_through.year:04d}") & F.col("scenario").isin(*SCENARIOS))
+    cells = {"Actuals": MONTH_COLUMNS[:closed], "Forecast": MONTH_COLUMNS[closed:], "Budget": MONTH_COLUMNS}
+    amount = lambda s: row_total(cells[s]) if cells[s] else F.lit(None).cast("decimal(18,2)")
+    sums = rows.groupBy("business_unit", "account").agg(
+        *[_sum38(F.when(F.col("scenario") == s, amount(s))).alias(name)
+          for s, name in (("Actuals", "actual_to_date"), ("Forecast", "forecast_rest"), ("Budget", "budget"))]
+    )
+    both = F.coalesce("actual_to_date", F.lit(0)) + F.coalesce("forecast_rest", F.lit(0))
+    outlook = F.when(F.coalesce("actual_to_date", "forecast_rest").isNotNull(), both).cast("decimal(38,2)")
+    return sums.withColumn("outlook", outlook).select(
+        "business_unit", "account", "actual_to_date", "forecast_rest", "outlook", "budget",
+        (F.col("outlook") - F.col("budget")).cast("decimal(38,2)").alias("budget_variance"),
+    )
+
+
 def ledger_quarterly_totals(ledger: DataFrame) -> DataFrame:
     """Amount and booked-cell count per (year, scenario, unit, account, calendar quarter)."""
     long = ledger_long(ledger).withColumn("quarter", (F.floor((F.col("month_number") - 1) / 3) + 1).cast("int"))
@@ -283,3 +303,18 @@ SELECT fiscal_year, scenario, business_unit, account, CAST(account_volume AS DEC
                  / CAST(sum(account_volume) OVER (PARTITION BY fiscal_year, scenario, business_unit) AS DOUBLE) END AS share
 FROM v
 """
+
+# {year} is the four-digit year and {closed} the number of the last closed month.
+YEAR_END_OUTLOOK_SQL = """
+WITH cells AS (
+  SELECT business_unit, account, scenario, unnest(range(1, 13)) AS m,
+         unnest([m01, m02, m03, m04, m05, m06, m07, m08, m09, m10, m11, m12]) AS amount
+  FROM finance_ledger WHERE fiscal_year = '{year}' AND scenario IN ('Actuals', 'Forecast', 'Budget')),
+sums AS (
+  SELECT business_unit, account,
+         sum(amount) FILTER (scenario = 'Actuals' AND m <= {closed}) AS a,
+         sum(amount) FILTER (scenario = 'Forecast' AND m > {closed}) AS f,
+         sum(amount) FILTER (scenario = 'Budget') AS b
+  FROM cells GROUP BY ALL)
+SELECT business_unit, account, a, f, coalesce(a + f, a, f), b, coalesce(a + f, a, f) - b FROM sums
+"""
