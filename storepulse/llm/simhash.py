@@ -77,8 +77,9 @@ def near_links(points: DataFrame, bits: int = 4) -> DataFrame:
     a, b = cells.alias("a"), cells.alias("b")
     apart = F.col("a.counts").bitwiseXOR(F.col("b.counts"))
     skipped = F.array(*[F.array(*[F.lit(m) for m in masks]).cast("array<bigint>") for _, masks in choices])
+    # Spark takes the cells to be as few as the points, and would broadcast all of them.
     return a.join(
-        b,
+        b.hint("merge"),
         (F.col("a.choice") == F.col("b.choice"))
         & (F.col("a.cell") == F.col("b.cell"))
         & (F.col("a.fingerprint") < F.col("b.fingerprint"))

@@ -3,6 +3,7 @@
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
 from storepulse.llm.simhash import fingerprint, near_duplicate_groups, near_links
 
@@ -46,3 +47,10 @@ def test_links_match_all_pairs(spark):
 
 def test_no_documents(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_search_broadcasts_no_points(spark):
+    # Each point is written 70 times for the search, which Spark's size estimate leaves out.
+    links = near_links(spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).distinct())
+    links.collect()
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
