@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.operators.prefix import max_before
+from storepulse.session import worked_out_once
 
 ALLOWED_LATENESS = dt.timedelta(hours=48)
 
@@ -39,3 +40,32 @@ def flag_late(
     late = F.col(event_col).isNull() | F.coalesce(F.col(event_col) < limit, F.lit(False))
     behind = F.timestamp_diff("MICROSECOND", F.col(event_col), F.col("watermark")).cast("double") / F.lit(3_600_000_000.0)
     return tagged.withColumn("late", late).withColumn("behind_hours", behind)
+
+
+def split_by_hour(
+    rows: DataFrame,
+    event_col: str,
+    load_col: str,
+    earlier: DataFrame,
+    allowed: dt.timedelta = ALLOWED_LATENESS,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``rows`` that are surely not late, the others, and all marks (load and event time) that ``W`` depends on.
+
+    Load hours are few, so their greatest event times are broadcast, and no row is
+    shuffled.  A row is in time if even ``W`` at the end of its hour lets it pass.  One
+    that is no later than the events of earlier hours cannot raise ``W``, so only the
+    others leave a mark, and the greatest of each hour.
+    """
+    hour = F.unix_date(F.to_date(load_col)) * 24 + F.hour(load_col)
+    seen = rows.select(load_col, event_col).unionByName(earlier)
+    hours = worked_out_once(seen.groupBy(hour.alias("_hour")).agg(F.max(event_col).alias("_greatest")))
+    bounds = hours.join(max_before(hours, "_hour", "_greatest", "_before"), "_hour", "left")
+    bounded = rows.withColumn("_hour", hour).join(F.broadcast(bounds), "_hour", "left")
+    event = F.col(event_col)
+    in_time = F.coalesce(event >= F.greatest("_before", "_greatest") - F.lit(allowed), F.lit(False))
+    raises = F.coalesce(event > F.col("_before"), F.lit(True)) | (event == F.col("_greatest"))
+    return (
+        bounded.where(in_time).select(*rows.columns),
+        bounded.where(~in_time).select(*rows.columns),
+        bounded.where(event.isNotNull() & raises).select(load_col, event_col),
+    )

@@ -20,7 +20,7 @@ from storepulse.functions.codes import is_return, is_sale
 from storepulse.operators.versions import latest_version
 from storepulse.sources.schemas import MOVEMENTS, ORDERS
 from storepulse.sources.sinks import MergedTable, Part
-from storepulse.streaming.lateness import flag_late
+from storepulse.streaming.lateness import flag_late, split_by_hour
 
 
 LATE_ROWS = T.StructType([
@@ -63,13 +63,15 @@ class LiveExtract:
         if self.event_col is None:
             self.table.merge_batch(batch_id, {"rows": batch})
             return
-        flagged = flag_late(batch, self.event_col, self.load_col, self._earlier_marks(batch)).persist()
+        earlier = self._earlier_marks(batch)
+        in_time, others, marks = split_by_hour(batch, self.event_col, self.load_col, earlier)
+        flagged = flag_late(others, self.event_col, self.load_col, earlier.unionByName(marks)).persist()
         late = flagged.where("late").select(
             "store_id", F.to_date(self.load_col).alias("load_date"), F.lit(1).alias("late_rows"),
             F.col("behind_hours").alias("max_behind_hours"),
         )
         self.table.merge_batch(batch_id, {
-            "rows": flagged.where(~F.col("late")).select(*batch.columns), "event_marks": batch,
+            "rows": in_time.unionByName(flagged.where(~F.col("late")).select(*batch.columns)), "event_marks": marks,
             "day_marks": batch.withColumn("load_day", F.to_date(self.load_col)), "late_rows": late,
         })
         flagged.unpersist()

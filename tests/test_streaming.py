@@ -1,6 +1,8 @@
 """Live streams over extract files arriving one by one, with restarts (all rows made up)."""
 
+import datetime as dt
 import os
+import random
 
 import pytest
 
@@ -144,3 +146,21 @@ def test_a_batch_reads_few_marks(spark, tmp_path):
     folder = str(tmp_path / "all")
     b.orders(spark, everything).write.parquet(f"{folder}/order_current.parquet")
     assert_same_rows(live.late_row_audit(orders), duck(folder, ["order_current"]), live.STREAMING_LATE_ROW_AUDIT_SQL)
+
+
+def test_lateness_keeps_few_marks_and_is_exact_within_hours(spark, tmp_path):
+    rng, rows, start = random.Random(5), [], dt.datetime(2024, 3, 1)
+    for k in range(600):  # 50 rows an hour, each issued up to five hours, or days, before it was loaded
+        loaded = start + dt.timedelta(seconds=72 * k)
+        issued = loaded - dt.timedelta(hours=rng.choice([1, 2, 5, 47, 48, 49, 50]), minutes=rng.randrange(60))
+        rows.append((k % 3, k, None if k % 97 == 0 else str(issued), 5, "MA", "VM", str(loaded)))
+    orders = live.live_orders(spark, str(tmp_path / "orders"))
+    for k, (first, last) in enumerate([(0, 220), (220, 230), (230, 600)]):  # batches end within an hour
+        orders.process(b.orders(spark, rows[first:last]), k)
+    folder = str(tmp_path / "all")
+    b.orders(spark, rows).write.parquet(f"{folder}/order_current.parquet")
+    con = duck(folder, ["order_current"])
+    assert_same_rows(live.late_row_audit(orders), con, live.STREAMING_LATE_ROW_AUDIT_SQL)
+    assert_same_rows(live.daily_store_sales(orders), con, live.STREAMING_DAILY_STORE_SALES_SQL)
+    assert live.late_row_audit(orders).count() > 0
+    assert orders.table.read("event_marks").count() < 300
