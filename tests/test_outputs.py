@@ -115,6 +115,21 @@ def test_first_upsert_stopped_midway_goes_on_at_the_next_day(spark, tmp_path, mo
     assert jobs.merge_orders(spark, folder, root).last_batch() == 2
 
 
+def test_first_upsert_reads_the_extracts_once_for_all_writes(spark, tmp_path, monkeypatch):
+    folder, root, read = str(tmp_path / "extracts"), str(tmp_path / "state"), []
+    _write_extracts(spark, folder, CURRENT, ARCHIVE)
+    monkeypatch.setattr(jobs, "DAYS_AT_ONCE", 2)
+    merge = sinks.MergedTable.merge_batch
+
+    def noted(self, seq, rows):
+        read.append(set(rows["orders"].inputFiles()))
+        merge(self, seq, rows)
+
+    monkeypatch.setattr(sinks.MergedTable, "merge_batch", noted)
+    assert _rows(jobs.order_upsert(spark, folder, root)) == _rows(jobs.ingest_orders(spark, folder))
+    assert len(read) == 3 and all(read) and len(set().union(*read)) == sum(map(len, read))
+
+
 def test_merged_table_reads_stay_small_over_many_batches(spark, tmp_path):
     table = sinks.MergedTable(spark, str(tmp_path / "state"), curation.MOVEMENT_PARTS, compact_after=3)
     for i in range(8):
