@@ -48,6 +48,14 @@ def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         start += rows
 
 
+def _values(column: pa.Array) -> list:
+    """The values as a list, None for null.  Lists of whole numbers stay arrays, as an object for each number would take most of the time."""
+    if not (pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type)):
+        return column.to_pylist()
+    numbers, edges = column.values.to_numpy(zero_copy_only=False), column.offsets.to_pylist()
+    return [numbers[a:b] if valid else None for a, b, valid in zip(edges, edges[1:], column.is_valid().to_pylist(), strict=False)]
+
+
 def utf8(column: str) -> Column:
     return F.col(column).cast("binary")
 
@@ -61,8 +69,9 @@ def map_texts(
 ) -> DataFrame:
     """``df`` as one struct column ``row``, beside what ``function`` returns for each value of ``text``.
 
-    ``function`` gets a batch of values as a list (None for null) and returns one
-    sequence of values per column of the DDL string ``outputs``.
+    ``function`` gets a batch of values as a list (None for null, an array for a list
+    of whole numbers) and returns one sequence of values per column of the DDL string
+    ``outputs``.
     ``keep`` names the columns that ``row`` carries; without it, all.  As the
     input's columns stay inside ``row``, none of their names can clash.
     """
@@ -73,7 +82,7 @@ def map_texts(
     def run(batches):
         for batch in batches:
             for part in _parts(batch):
-                columns = function(part.column(1).to_pylist())
+                columns = function(_values(part.column(1)))
                 arrays = [pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *arrays], names=["row", *arrow.names])
                 del part, columns, arrays

@@ -182,7 +182,7 @@ class Encoder:
                 more = lengths[rows] > end
                 rows, state = rows[more], state[more]
             bare = starts[~covered[starts]]
-            for n in range(1, 5 if len(bare) else 1):  # a path through single bytes, scored at the character's end
+            for n in range(1, 1 + width[bare].max(initial=0)):  # a path through single bytes, scored at the character's end
                 rows = bare[width[bare] >= n]
                 last = width[rows] == n
                 total = score[at, rows] + self.unknown
@@ -249,13 +249,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: list[str] | None = Non
         if not read_back:
             return [found]
         pieces = encoders[0].vocabulary.pieces
-        return [found, [t is None if i is None else _decoded(i.tolist(), pieces) == t for i, t in zip(found, texts, strict=True)]]
+        return [found, [t is None if i is None else _decoded(i, pieces) == t for i, t in zip(found, texts, strict=True)]]
 
     return map_texts(docs, utf8("text"), run, "token_ids array<int>" + ", exact boolean" * read_back, keep)
 
 
-def _decoded(ids: list[int], pieces: list[bytes]) -> bytes:
-    return b"".join(map(pieces.__getitem__, ids))[1:]
+def _decoded(ids: np.ndarray, pieces: list[bytes]) -> bytes:
+    return b"".join(map(pieces.__getitem__, ids.tolist()))[1:]
 
 
 def _split_into(vocabulary: Vocabulary):

@@ -9,11 +9,13 @@ import random
 import re
 import zipfile
 
+import numpy as np
 import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
 from storepulse.llm import archive, chat, contamination, language, main_text, multiset, unigram
+from storepulse.llm.texts import map_texts
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -45,6 +47,23 @@ def test_words_solved_in_step_take_the_best_path(vocabulary):
         assert b"".join(path) == word and sum(score[p] for p in path) == pytest.approx(best[-1], rel=1e-5)
 
 
+def test_a_word_may_end_in_a_character_without_a_piece():
+    pieces = [b" ", b"a", *(bytes([b]) for b in range(256))]
+    normal = np.arange(len(pieces)) < 2
+    small = unigram.Vocabulary(pieces, np.where(normal, -1, 0).astype(np.float32), normal, np.arange(2, 258, dtype=np.int32))
+    encoder = unigram.Encoder(small, unigram.Trie(dict(unigram._split_into(small))))
+    for text in ("b", "aé", "a日", "a😀"):
+        ids = encoder.encode([text.encode()])[0]
+        assert unigram._decoded(ids, pieces) == text.encode() and ids.tobytes() == encoder._solve_long(f" {text}".encode())
+
+
+def test_lists_of_numbers_are_not_made_into_objects(spark):
+    lists = [[1, 2, 3], None, [], [4], [5, 6]]
+    rows = spark.createDataFrame(list(enumerate(lists)), "id int, ids array<int>").coalesce(1)
+    found = map_texts(rows, F.col("ids"), lambda values: [[v is None or type(v) is np.ndarray for v in values], values], "array boolean, same array<int>")
+    assert [(r["array"], r["same"]) for r in found.orderBy("row.id").collect()] == [(True, ids) for ids in lists]
+
+
 def test_passages_match_brute_force(spark):
     rng = random.Random(7)
     some = lambda n: " ".join(rng.choice(["one", "Two", "3", "vier,", "é"]) for _ in range(n))
